@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 STORE_CONF = "castdesk.store.dir"
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
+    """Hadoop file system and path object for ``path`` (any scheme Spark reads)."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
@@ -75,7 +76,7 @@ class TableStore:
         self.root = root.rstrip("/")
 
     def _versions(self, name: str) -> list[int]:
-        fs, base = _hadoop_fs(self.spark, f"{self.root}/{name}")
+        fs, base = hadoop_fs(self.spark, f"{self.root}/{name}")
         if not fs.exists(base):
             return []
         found = []
