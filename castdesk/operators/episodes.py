@@ -59,10 +59,21 @@ def aired_after(eps: DataFrame, since: dt.date = DEFAULT_SINCE) -> DataFrame:
     return eps.filter(F.col("date") > F.lit(since))
 
 
+def recent_episodes(podcasts: DataFrame, since: dt.date = DEFAULT_SINCE) -> DataFrame:
+    """Deduplicated episodes aired strictly after ``since``.
+
+    The cutoff is applied to the raw rows before deduplication, so it reaches
+    the Parquet scan.  This is exact: a key's greatest date is after
+    ``since`` exactly when one of its rows is, and the rows that tie for
+    that greatest date all pass the filter.
+    """
+    return episodes(podcasts.filter(F.col("date") > F.lit(since)))
+
+
 def recent_pending(podcasts: DataFrame, articles: DataFrame,
                    since: dt.date = DEFAULT_SINCE) -> DataFrame:
     """Work list of a normal run, unnumbered: recent episodes not yet done."""
-    return not_done(aired_after(episodes(podcasts), since), articles)
+    return not_done(recent_episodes(podcasts, since), articles)
 
 
 def numbered_newest_first(eps: DataFrame) -> DataFrame:

@@ -50,7 +50,7 @@ def combine(summaries: DataFrame) -> DataFrame:
     """``(podcast, combined, sections, failed)``: each summary plus one space,
     concatenated in ascending ``section_no``."""
     return summaries.groupBy("podcast").agg(
-        F.expr("listagg(concat(summary, ' '), '') WITHIN GROUP (ORDER BY section_no)")
+        F.expr("listagg(concat(summary, ' '), '') WITHIN GROUP (ORDER BY section_no NULLS LAST)")
         .alias("combined"),
         F.count(F.lit(1)).cast("int").alias("sections"),
         F.sum(F.col("failed").cast("int")).cast("int").alias("failed"))

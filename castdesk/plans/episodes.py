@@ -86,7 +86,7 @@ FROM ep WHERE date > DATE '2024-02-16' AND podcast NOT IN (SELECT podcast FROM d
 def redo_worklist(spark: SparkSession, tables_dir: str,
                   since: dt.date = DEFAULT_SINCE) -> DataFrame:
     """Work list of a redo run: every recent episode, finished or not."""
-    eps = ops.aired_after(ops.episodes(Tables(spark, tables_dir).podcasts), since)
+    eps = ops.recent_episodes(Tables(spark, tables_dir).podcasts, since)
     return ops.numbered_newest_first(eps)
 
 
@@ -102,7 +102,7 @@ def pending_count(spark: SparkSession, tables_dir: str,
                   since: dt.date = DEFAULT_SINCE) -> DataFrame:
     """Number of episodes the next normal run processes, and a redo run would."""
     t = Tables(spark, tables_dir)
-    recent = ops.aired_after(ops.episodes(t.podcasts), since)
+    recent = ops.recent_episodes(t.podcasts, since)
     done = ops.done_episodes(t.articles).select("podcast", F.lit(True).alias("_done"))
     return (recent.join(done, "podcast", "left")
             .agg(F.count(F.when(F.col("_done").isNull(), F.lit(1))).alias("pending"),

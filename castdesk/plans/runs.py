@@ -133,34 +133,45 @@ def write_articles(run: Run, combined: DataFrame) -> DataFrame:
     return out.select("podcast", F.col("output").alias("article"), "error")
 
 
-def headlines_and_sentiment(run: Run, articles: DataFrame, combined: DataFrame) -> DataFrame:
-    """Headline from each article and sentiment from each combined summary, in
-    one inference pass.  Returns the staged results."""
+def article_followups(run: Run, articles: DataFrame, combined: DataFrame) -> DataFrame:
+    """Headline and first image query from each article, and sentiment from
+    each combined summary, in one inference pass.  Returns the staged results."""
     p = run.settings.prompts
     reqs = (requests(articles, "headline", "article", prompts=p)
+            .unionByName(requests(articles, "image_query", "article", attempt=1, prompts=p))
             .unionByName(requests(combined, "sentiment", "combined", prompts=p)))
-    return run.call(reqs, "headline_sentiment")
+    return run.call(reqs, "followups")
 
 
-def find_images_with_model(run: Run, articles: DataFrame, catalog: DataFrame) -> DataFrame:
+def _round_hits(out: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``(podcast, attempt, url)`` of one image-query round; url NULL on a miss."""
+    q = out.filter(F.col("output").isNotNull()).select(
+        "reply_id", "podcast", F.col("output").alias("reply"))
+    top = img_ops.search(q, catalog, candidates=1).select("reply_id", "url")
+    return (out.select("reply_id", "podcast", "attempt").join(top, "reply_id", "left")
+            .select("podcast", "attempt", "url"))
+
+
+def find_images_with_model(run: Run, articles: DataFrame, catalog: DataFrame,
+                           first_round: DataFrame | None = None) -> DataFrame:
     """``(podcast, image, attempt, attempts)`` by the image-query retry loop.
 
     Round ``k`` generates a fresh query for every article still without a
     hit and searches the catalog; a failed query uses up its attempt.  After
-    ``max_image_attempts`` rounds the rest get ''.
+    ``max_image_attempts`` rounds the rest get ''.  ``first_round`` may hold
+    the staged attempt-1 replies when they were generated together with
+    other tasks.
     """
     p = run.settings.prompts
     pending = articles.select("podcast", "article")
     tried = None
     for k in range(1, run.settings.max_image_attempts + 1):
-        out = run.call(requests(pending, "image_query", "article", attempt=k, prompts=p),
-                       f"image_query_{k}")
-        q = out.filter(F.col("output").isNotNull()).select(
-            "reply_id", "podcast", F.col("output").alias("reply"))
-        top = img_ops.search(q, catalog, candidates=1).select("reply_id", "url")
-        rows = out.select("podcast", "attempt", F.col("reply_id").alias("key"))
-        hits = top.withColumnRenamed("reply_id", "key")
-        round_rows = rows.join(hits, "key", "left").select("podcast", "attempt", "url")
+        if k == 1 and first_round is not None:
+            out = first_round
+        else:
+            out = run.call(requests(pending, "image_query", "article", attempt=k, prompts=p),
+                           f"image_query_{k}")
+        round_rows = _round_hits(out, catalog)
         tried = round_rows if tried is None else tried.unionByName(round_rows)
         found = round_rows.filter(F.col("url").isNotNull()).select("podcast")
         pending = pending.join(found, "podcast", "left_anti")
@@ -194,16 +205,21 @@ def summarize(run: Run, work: DataFrame) -> EpisodeResults:
     blank = combined.filter(F.col("combined").rlike(r"^\s*$")).select("podcast")
     arts = write_articles(run, combined)
     ok_arts = arts.filter(F.col("article").isNotNull()).select("podcast", "article")
-    hs = headlines_and_sentiment(run, ok_arts, combined.join(blank, "podcast", "left_anti"))
+    hs = article_followups(run, ok_arts,
+                           combined.join(ok_arts.select("podcast"), "podcast", "left_semi"))
     heads = hs.filter((F.col("task") == "headline") & F.col("output").isNotNull()) \
         .select("podcast", F.col("output").alias("headline"))
+    first_queries = hs.filter(F.col("task") == "image_query").join(heads, "podcast",
+                                                                   "left_semi")
     parsed = (hs.filter(F.col("task") == "sentiment")
               .select("podcast", parse_reply("output").alias("_p"))
               .filter(F.col("_p.valid")))
     sentiment = parsed.select("podcast", *[F.col(f"_p.{c}").cast("string").alias(c)
                                            for c in ("positive", "negative", "neutral")])
     ready = ok_arts.join(heads, "podcast")
-    images = find_images_with_model(run, ready, t.image_catalog).select("podcast", "image")
+    sentiment = sentiment.join(ready.select("podcast"), "podcast", "left_semi")
+    images = find_images_with_model(run, ready, t.image_catalog,
+                                    first_queries).select("podcast", "image")
     articles = (ready.join(images, "podcast", "left").join(work, "podcast")
                 .select("podcast", "headline", "article",
                         F.coalesce("image", F.lit("")).alias("image"), "episode"))
@@ -230,8 +246,8 @@ def store_results(run: Run, res: EpisodeResults) -> DataFrame:
     batch = t.store.write("article_batch", res.articles)
     t.overwrite("run_errors", res.errors)
     t.overwrite("blank_episodes", res.blank)
-    t.upsert("sentiment", res.sentiment, ["podcast"])
-    t.upsert("podcastsummaries", res.summaries, ["podcast", "type"])
+    t.upsert("sentiment", res.sentiment, ["podcast"], check_unique=False)
+    t.upsert("podcastsummaries", res.summaries, ["podcast", "type"], check_unique=False)
     t.upsert("articles", batch, ["podcast"])
     return batch
 
@@ -383,7 +399,7 @@ def summarize_recent_episodes(spark: SparkSession, tables_dir: str, backend=None
     run = Run(spark, tables_dir, backend, store_dir, settings,
               label="redo_recent_episodes" if redo else "summarize_recent_episodes")
     t, s = run.tables, run.settings
-    eps = eps_ops.aired_after(eps_ops.episodes(t.podcasts), s.since)
+    eps = eps_ops.recent_episodes(t.podcasts, s.since)
     if not redo:
         eps = eps_ops.not_done(eps, t.articles)
     res = summarize(run, _work_with_labels(t, eps))

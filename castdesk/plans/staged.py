@@ -101,7 +101,7 @@ def combine_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
 COMBINED_CTE = """
 ss AS (SELECT podcast, section_no, arg_max(reply, reply_id) FILTER (WHERE reply IS NOT NULL) AS r
        FROM model_replies WHERE task = 'section' GROUP BY podcast, section_no),
-comb AS (SELECT podcast, string_agg(coalesce(r, '') || ' ', '' ORDER BY section_no) AS combined,
+comb AS (SELECT podcast, string_agg(coalesce(r, '') || ' ', '' ORDER BY section_no NULLS LAST) AS combined,
                 CAST(count(*) AS INTEGER) AS sections,
                 CAST(count(*) FILTER (WHERE r IS NULL) AS INTEGER) AS failed
          FROM ss GROUP BY podcast)"""
