@@ -178,6 +178,18 @@ def find_images_with_model(run: Run, articles: DataFrame, catalog: DataFrame,
     return img_ops.first_hits(tried, articles.select("podcast"), run.settings.max_image_attempts)
 
 
+def summary_rows(combined: DataFrame, articles: DataFrame) -> DataFrame:
+    """``(podcast, type, text)`` intermediate texts of the episodes in ``articles``."""
+    full = (combined.join(articles.select("podcast"), "podcast", "left_semi")
+            .select("podcast", F.lit("full_summary").alias("type"),
+                    F.col("combined").alias("text")))
+    texts = (articles.select("podcast", F.explode(F.array(
+        *[F.struct(F.lit(c).alias("type"), F.col(c).alias("text"))
+          for c in ("article", "headline", "image")])).alias("_t"))
+        .select("podcast", "_t.type", "_t.text"))
+    return full.unionByName(texts)
+
+
 @dataclass
 class EpisodeResults:
     """Tables produced for a set of episodes."""
@@ -198,10 +210,12 @@ def summarize(run: Run, work: DataFrame) -> EpisodeResults:
     a failed article or headline get no article and stay pending.
     """
     t, s = run.tables, run.settings
-    segs = tr_ops.current_segments(t.transcripts).join(work.select("podcast"), "podcast",
-                                                       "left_semi")
-    secs = tr_ops.split_sections(tr_ops.assemble(segs), s.section_limit, s.summary_total)
-    combined = condense(run, secs)
+    rows = t.transcripts.join(work.select("podcast"), "podcast", "left_semi")
+    # Sections and combined summaries feed several later stages; staging them
+    # once keeps the transcripts from being assembled and cut again.
+    secs = t.store.write("sections", tr_ops.split_sections(tr_ops.assemble_current(rows),
+                                                           s.section_limit, s.summary_total))
+    combined = t.store.write("combined", condense(run, secs))
     blank = combined.filter(F.col("combined").rlike(r"^\s*$")).select("podcast")
     arts = write_articles(run, combined)
     ok_arts = arts.filter(F.col("article").isNotNull()).select("podcast", "article")
@@ -223,13 +237,7 @@ def summarize(run: Run, work: DataFrame) -> EpisodeResults:
     articles = (ready.join(images, "podcast", "left").join(work, "podcast")
                 .select("podcast", "headline", "article",
                         F.coalesce("image", F.lit("")).alias("image"), "episode"))
-    summaries = (combined.join(ready.select("podcast"), "podcast", "left_semi")
-                 .select("podcast", F.lit("full_summary").alias("type"),
-                         F.col("combined").alias("text"))
-                 .unionByName(articles.select("podcast", F.explode(F.array(
-                     *[F.struct(F.lit(c).alias("type"), F.col(c).alias("text"))
-                       for c in ("article", "headline", "image")])).alias("_t"))
-                     .select("podcast", "_t.type", "_t.text")))
+    summaries = summary_rows(combined, articles)
     errors = rep_ops.error_report(run.replies())
     return EpisodeResults(articles, sentiment, summaries, errors, blank)
 
@@ -244,6 +252,7 @@ def store_results(run: Run, res: EpisodeResults) -> DataFrame:
     """Persist a run's results; articles last, since they mark episodes done."""
     t = run.tables
     batch = t.store.write("article_batch", res.articles)
+    res.summaries = summary_rows(t.store.read("combined"), batch)
     t.overwrite("run_errors", res.errors)
     t.overwrite("blank_episodes", res.blank)
     t.upsert("sentiment", res.sentiment, ["podcast"], check_unique=False)
@@ -256,7 +265,7 @@ def summarize_sections(spark: SparkSession, tables_dir: str, backend=None,
                        store_dir: str | None = None) -> DataFrame:
     """Summary of every section of every transcript in about its budget."""
     run = Run(spark, tables_dir, backend, store_dir, label="summarize_sections")
-    secs = tr_ops.split_sections(tr_ops.assemble(tr_ops.current_segments(run.tables.transcripts)))
+    secs = tr_ops.split_sections(tr_ops.assemble_current(run.tables.transcripts))
     return section_summaries(run, secs)
 
 
@@ -264,7 +273,7 @@ def condense_transcripts(spark: SparkSession, tables_dir: str, backend=None,
                          store_dir: str | None = None) -> DataFrame:
     """Every transcript shrunk to about 3000 characters of section summaries."""
     run = Run(spark, tables_dir, backend, store_dir, label="condense_transcripts")
-    secs = tr_ops.split_sections(tr_ops.assemble(tr_ops.current_segments(run.tables.transcripts)))
+    secs = tr_ops.split_sections(tr_ops.assemble_current(run.tables.transcripts))
     return condense(run, secs)
 
 
@@ -285,7 +294,7 @@ def build_requests(spark: SparkSession, tables_dir: str,
     requests from the staged articles.
     """
     t = WorkingTables(spark, tables_dir, label="build_requests")
-    secs = tr_ops.split_sections(tr_ops.assemble(tr_ops.current_segments(t.transcripts)))
+    secs = tr_ops.split_sections(tr_ops.assemble_current(t.transcripts))
     combined = _staged_combined(t)
     arts = _staged_articles(t)
     return (requests(secs.filter(F.col("chars") > 0), "section", "section", budget="budget",

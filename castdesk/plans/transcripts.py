@@ -19,7 +19,7 @@ DEFAULT_SINCE = eps_ops.DEFAULT_SINCE
 
 
 def _assembled(t: Tables) -> DataFrame:
-    return ops.assemble(ops.current_segments(t.transcripts))
+    return ops.assemble_current(t.transcripts)
 
 
 def assemble_transcripts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,9 +71,8 @@ def worklist_sections(t: Tables, since: dt.date = DEFAULT_SINCE,
     work = eps_ops.episode_programs(eps_ops.recent_pending(t.podcasts, t.articles, since),
                                     t.programs)
     labels = work.select("podcast", episode_label("name", "podcast").alias("episode"))
-    segs = ops.current_segments(t.transcripts).join(work.select("podcast"), "podcast",
-                                                    "left_semi")
-    cut = ops.split_sections(ops.assemble(segs), limit, total)
+    rows = t.transcripts.join(work.select("podcast"), "podcast", "left_semi")
+    cut = ops.split_sections(ops.assemble_current(rows), limit, total)
     return cut.join(labels, "podcast")
 
 
