@@ -330,3 +330,26 @@ WITH cur AS (
 SELECT podcast, id, text_en, ingested_at, deliveries FROM cur
 WHERE text_en IS NOT NULL AND podcast IN (SELECT podcast FROM podcasts)
 """
+
+
+def episode_size_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per episode its current segments, characters and share of all segments.
+
+    Shows before a run which episodes dominate the work (one episode can
+    hold a large part of all segments), to size partitions and model
+    concurrency.  The total is one number, fetched by a global aggregate
+    over the current segments before the per-episode pass.
+    """
+    t = Tables(spark, tables_dir)
+    total = ops.current_segments(t.transcripts).agg(F.count(F.lit(1))).first()[0] or 0
+    asm = _assembled(t)
+    return asm.select("podcast", "segments", F.length("transcript").cast("bigint").alias("chars"),
+                      (F.col("segments") / F.lit(max(total, 1))).alias("share"))
+
+
+EPISODE_SIZE_SHARE_SQL = f"""
+WITH {ASSEMBLED_CTE.strip()}
+SELECT podcast, segments, CAST(length(transcript) AS BIGINT) AS chars,
+       segments / sum(segments) OVER () AS share
+FROM asm
+"""
