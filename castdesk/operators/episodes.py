@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from castdesk.functions.text import episode_label
@@ -124,5 +124,11 @@ def article_flags(articles: DataFrame) -> DataFrame:
 
 
 def count_rows_per_key(df: DataFrame, key: str, name: str) -> DataFrame:
-    """Add ``name``: number of rows sharing ``key`` (window over the key)."""
-    return df.withColumn(name, F.count(F.lit(1)).over(Window.partitionBy(key)))
+    """Add ``name``: number of rows sharing ``key``.
+
+    Counted by a partial aggregation and joined back on the key, so a key
+    holding a large share of the rows is split by AQE's skew-join handling
+    instead of landing in one window partition.
+    """
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias(name))
+    return df.join(counts, df[key].eqNullSafe(counts[key]), "inner").drop(counts[key])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from castdesk.functions.sentiment import parse_reply
@@ -86,12 +86,20 @@ def error_report(replies: DataFrame) -> DataFrame:
     A failure is a NULL reply, or a sentiment reply that does not parse
     (error ``'unparseable sentiment'``).  It counts as retried when a later
     success exists for the same podcast, task, section and attempt; the
-    latest success per call slot comes from a window over that slot.
+    latest success per call slot is aggregated and joined back null-safely
+    on the slot.
     """
-    slot = Window.partitionBy("podcast", "task", "section_no", "attempt")
-    marked = (usable(replies)
-              .withColumn("_last_ok", F.max(F.when(F.col("usable"), F.col("reply_id"))).over(slot))
-              .filter(~F.col("usable"))
+    slot = ["podcast", "task", "section_no", "attempt"]
+    rows = usable(replies)
+    last_ok = (rows.filter(F.col("usable")).groupBy(*slot)
+               .agg(F.max("reply_id").alias("_last_ok")))
+    failed = rows.filter(~F.col("usable"))
+    same_slot = None
+    for c in slot:
+        term = failed[c].eqNullSafe(last_ok[c])
+        same_slot = term if same_slot is None else same_slot & term
+    marked = (failed.join(last_ok, same_slot, "left")
+              .select(*[failed[c] for c in failed.columns], last_ok["_last_ok"])
               .withColumn("error", F.when(F.col("reply").isNull(), F.col("error"))
                           .otherwise(F.lit("unparseable sentiment"))))
     return marked.groupBy("podcast", "task", "error").agg(
