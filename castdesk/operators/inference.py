@@ -93,27 +93,35 @@ def ship_package(spark) -> None:
     """Make ``castdesk`` importable in executor Python workers.
 
     Deployments usually install the package on every node or pass it with
-    ``--py-files``; when workers cannot import it, the package is zipped on
-    the driver once and added with ``addPyFile``, which Spark copies to
-    every executor.
+    ``--py-files``; when workers cannot import it, the package is zipped in
+    memory once, written to the session's shared store folder and added with
+    ``addPyFile``, which Spark copies to every executor.
     """
     sc = spark.sparkContext
     if getattr(sc, "_castdesk_shipped", False):
         return
+    import io
     import os
-    import tempfile
     import zipfile
 
     import castdesk
+    from castdesk.sources.store import hadoop_fs, new_run_root
 
     package_dir = os.path.dirname(os.path.abspath(castdesk.__file__))
-    target = os.path.join(tempfile.mkdtemp(prefix="castdesk-pyfiles-"), "castdesk.zip")
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(package_dir):
             for name in files:
                 if name.endswith(".py") or name.endswith(".sql"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    target = new_run_root(spark, "pyfiles") + "/castdesk.zip"
+    fs, path = hadoop_fs(spark, target)
+    out = fs.create(path, False)
+    try:
+        out.write(bytearray(buffer.getvalue()))
+    finally:
+        out.close()
     sc.addPyFile(target)
     sc._castdesk_shipped = True
 
