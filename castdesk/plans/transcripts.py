@@ -353,3 +353,51 @@ SELECT podcast, segments, CAST(length(transcript) AS BIGINT) AS chars,
        segments / sum(segments) OVER () AS share
 FROM asm
 """
+
+
+def rerun_episodes(spark: SparkSession, tables_dir: str, opening: int = ops.RERUN_OPENING,
+                   window: int = ops.RERUN_WINDOW,
+                   min_shared: int = ops.RERUN_MIN_SHARED) -> DataFrame:
+    """Episodes whose opening segments copy an earlier episode's (reruns).
+
+    A rerun can reuse the original's article instead of a new model run.
+    Texts are compared in their comparable form (letters and digits, lower
+    case), so appended emoji, punctuation and shifted segment ids do not
+    hide a copy.  ``original`` is the earliest airing sharing the opening.
+    """
+    t = Tables(spark, tables_dir)
+    windows = ops.opening_windows(ops.current_segments(t.transcripts), opening, window)
+    return ops.rerun_originals(windows, min_shared)
+
+
+RERUN_EPISODES_SQL = f"""
+WITH {SEGMENTS_CTE.strip()},
+vis AS (
+  SELECT podcast, id, trim(regexp_replace(lower(text_en), '[^\\pL\\pN]+', ' ', 'g')) AS norm
+  FROM seg),
+op AS (
+  SELECT podcast, norm, row_number() OVER (PARTITION BY podcast ORDER BY id) AS k
+  FROM vis WHERE norm <> ''),
+lst AS (
+  SELECT podcast, list(norm ORDER BY k) AS o FROM op WHERE k <= 10
+  GROUP BY podcast HAVING count(*) >= 3),
+win AS (
+  SELECT podcast, o[i:i + 2] AS fp, CAST(len(o) - 2 AS INTEGER) AS windows,
+         CAST(try_strptime(right(podcast, 10), '%Y-%m-%d') AS DATE) AS d
+  FROM lst, range(1, len(o) - 1) t(i)),
+heads AS (
+  SELECT fp, podcast AS h, d AS hd FROM (
+    SELECT fp, podcast, d, row_number() OVER (PARTITION BY fp
+                                              ORDER BY d IS NULL, d, podcast) AS rn
+    FROM win) WHERE rn = 1),
+cand AS (
+  SELECT w.podcast, w.d, w.windows, h.h, h.hd, count(DISTINCT w.fp) AS shared
+  FROM win w JOIN heads h USING (fp) WHERE h.h <> w.podcast
+  GROUP BY w.podcast, w.d, w.windows, h.h, h.hd HAVING count(DISTINCT w.fp) >= 4),
+best AS (
+  SELECT *, row_number() OVER (PARTITION BY podcast
+                               ORDER BY shared DESC, hd IS NULL, hd, h) AS rn FROM cand)
+SELECT podcast, d AS air_date, h AS original, hd AS original_date,
+       CAST(shared AS BIGINT) AS shared_windows, windows AS opening_windows
+FROM best WHERE rn = 1
+"""
