@@ -5,6 +5,14 @@ overwrite, so a batch replayed after a restart replaces its own output
 instead of adding to it.  The current value of a key is its row from the
 greatest batch id; ``latest`` compacts the log on read with one
 aggregation per key.
+
+A log that is read on every micro-batch should not be re-read from its
+first batch each time.  ``compact`` writes the latest row per key of all
+batches up to ``n`` as a base snapshot ``<base>/upto=<n>``; ``read_log``
+given that base folder reads the greatest complete snapshot plus only the
+batch folders after it.  Snapshots go to their own folder and no batch
+folder is removed, so a reader that started earlier still sees a complete
+log.
 """
 
 from __future__ import annotations
@@ -12,7 +20,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from castdesk.sources.store import hadoop_fs
+
 BATCH = "batch_id"
+UPTO = "upto"
 
 
 def write_batch(df: DataFrame, log_dir: str, batch_id: int,
@@ -24,22 +35,67 @@ def write_batch(df: DataFrame, log_dir: str, batch_id: int,
     writer.parquet(f"{log_dir.rstrip('/')}/{BATCH}={int(batch_id)}")
 
 
-def read_log(spark: SparkSession, log_dir: str, schema) -> DataFrame:
-    """All rows of the log with their batch id; empty when nothing was written."""
-    from castdesk.sources.store import hadoop_fs
+def base_upto(spark: SparkSession, base_dir: str) -> int | None:
+    """Greatest batch id covered by a complete snapshot in ``base_dir``."""
+    fs, path = hadoop_fs(spark, base_dir)
+    if not fs.exists(path):
+        return None
+    found = None
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if (name.startswith(f"{UPTO}=") and name[len(UPTO) + 1:].isdigit()
+                and fs.exists(status.getPath().suffix("/_SUCCESS"))):
+            n = int(name[len(UPTO) + 1:])
+            found = n if found is None else max(found, n)
+    return found
+
+
+def read_log(spark: SparkSession, log_dir: str, schema,
+             base_dir: str | None = None) -> DataFrame:
+    """All current rows of the log with their batch id; empty when nothing was written.
 
+    With ``base_dir``, rows come from its latest snapshot and from the batch
+    folders after it; older batch folders are pruned by their batch id.
+    """
     fs, path = hadoop_fs(spark, log_dir)
-    if not fs.exists(path):
+    upto = base_upto(spark, base_dir) if base_dir else None
+    parts = []
+    if fs.exists(path):
+        log = spark.read.parquet(log_dir)
+        parts.append(log if upto is None else log.filter(F.col(BATCH) > F.lit(upto)))
+    if upto is not None:
+        parts.append(spark.read.parquet(f"{base_dir.rstrip('/')}/{UPTO}={upto}"))
+    if not parts:
         return spark.createDataFrame([], schema).withColumn(BATCH, F.lit(None).cast("int"))
-    return spark.read.parquet(log_dir)
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
-def latest(log: DataFrame, keys: list[str]) -> DataFrame:
-    """Per key the row of the greatest batch id."""
+def latest(log: DataFrame, keys: list[str], keep_batch: bool = False) -> DataFrame:
+    """Per key the row of the greatest batch id (with that id if ``keep_batch``)."""
     values = [c for c in log.columns if c not in keys and c != BATCH]
+    kept = [BATCH] if keep_batch else []
     best = F.max(F.struct(F.col(BATCH), *[F.col(c) for c in values]))
     return log.groupBy(*keys).agg(best.alias("_l")).select(
-        *keys, *[F.col(f"_l.{c}").alias(c) for c in values])
+        *keys, *[F.col(f"_l.{c}").alias(c) for c in values + kept])
+
+
+def compact(spark: SparkSession, log_dir: str, base_dir: str, keys: list[str], schema,
+            upto: int, partition_by: list[str] | None = None) -> None:
+    """Snapshot the latest row per key of batches ``<= upto`` into ``base_dir``.
+
+    The snapshot is read back like any batch folder: each row keeps the
+    batch id it came from.  A rerun for the same ``upto`` replaces a
+    snapshot left incomplete.
+    """
+    current = latest(read_log(spark, log_dir, schema, base_dir)
+                     .filter(F.col(BATCH) <= F.lit(int(upto))), keys, keep_batch=True)
+    writer = current.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{base_dir.rstrip('/')}/{UPTO}={int(upto)}")
 
 
 def run_available(query_builder, checkpoint: str, name: str):

@@ -57,3 +57,27 @@ def test_transcript_assembly_with_late_redeliveries(spark):
     assert _rows(got) == _rows(want.select("podcast", "transcript", "segments",
                                            "last_ingested_at"))
     assert len(parts) == 3
+
+
+def test_transcript_assembly_compacts_its_logs_across_a_restart(spark):
+    tables = data_dir("sf0.001")
+    segs = load_table(spark, tables, "transcripts")
+    staging = tempfile.mkdtemp(prefix="castdesk-test-stream-")
+    parts = _split_into_files(segs, os.path.join(staging, "parts"), 5, seed=11)
+    source = os.path.join(staging, "source")
+    os.makedirs(source)
+    run_dir = os.path.join(staging, "run")
+    for i, part in enumerate(parts[:3]):
+        os.rename(part, os.path.join(source, f"p{i}"))
+    jobs.stream_transcript_assembly(spark, tables, run_dir, source_path=source + "/*",
+                                    max_files=1, compact_every=2)
+    for i, part in enumerate(parts[3:], start=3):
+        os.rename(part, os.path.join(source, f"p{i}"))
+    got = jobs.stream_transcript_assembly(spark, tables, run_dir, source_path=source + "/*",
+                                          max_files=1, compact_every=2)
+    want = tr.assemble(tr.current_segments(segs)).join(
+        segs.groupBy("podcast").agg(F.max("ingested_at").alias("last_ingested_at")), "podcast")
+    assert _rows(got) == _rows(want.select("podcast", "transcript", "segments",
+                                           "last_ingested_at"))
+    snapshots = sorted(os.listdir(os.path.join(run_dir, "segment_base")))
+    assert snapshots == ["upto=1", "upto=3"]
