@@ -11,6 +11,7 @@ from castdesk.operators import replies as rep
 from castdesk.operators import transcripts as tr
 from castdesk.sources.tables import load_table
 from castdesk.streaming import jobs
+from tests.compare import assert_same, duck
 from tests.conftest import data_dir
 
 
@@ -36,11 +37,12 @@ def test_staged_progress_survives_restart(spark):
     run_dir = os.path.join(staging, "run")
     for i, part in enumerate(parts[:2]):
         os.rename(part, os.path.join(source, f"p{i}"))
-    jobs.stream_staged_progress(spark, tables, run_dir, source_path=source + "/*", max_files=1)
+    jobs.stream_staged_progress(spark, tables, run_dir, source_path=source + "/*", max_files=1,
+                                compact_every=3)
     for i, part in enumerate(parts[2:], start=2):
         os.rename(part, os.path.join(source, f"p{i}"))
     got = jobs.stream_staged_progress(spark, tables, run_dir, source_path=source + "/*",
-                                      max_files=1)
+                                      max_files=1, compact_every=3)
     assert _rows(got) == _rows(rep.progress(replies))
 
 
@@ -81,3 +83,23 @@ def test_transcript_assembly_compacts_its_logs_across_a_restart(spark):
                                            "last_ingested_at"))
     snapshots = sorted(os.listdir(os.path.join(run_dir, "segment_base")))
     assert snapshots == ["upto=1", "upto=3"]
+
+
+def test_pending_worklist_compacts_across_a_restart(spark):
+    tables = data_dir("sf0.01")
+    podcasts = load_table(spark, tables, "podcasts")
+    staging = tempfile.mkdtemp(prefix="castdesk-test-stream-")
+    parts = _split_into_files(podcasts, os.path.join(staging, "parts"), 5, seed=5)
+    source = os.path.join(staging, "source")
+    os.makedirs(source)
+    run_dir = os.path.join(staging, "run")
+    for i, part in enumerate(parts[:3]):
+        os.rename(part, os.path.join(source, f"p{i}"))
+    jobs.stream_pending_worklist(spark, tables, run_dir, source_path=source + "/*",
+                                 max_files=1, compact_every=2)
+    for i, part in enumerate(parts[3:], start=3):
+        os.rename(part, os.path.join(source, f"p{i}"))
+    got = jobs.stream_pending_worklist(spark, tables, run_dir, source_path=source + "/*",
+                                       max_files=1, compact_every=2)
+    assert_same(got, duck(tables), jobs.STREAM_PENDING_WORKLIST_SQL)
+    assert sorted(os.listdir(os.path.join(run_dir, "worklist_base"))) == ["upto=1", "upto=3"]
