@@ -401,3 +401,58 @@ SELECT podcast, d AS air_date, h AS original, hd AS original_date,
        CAST(shared AS BIGINT) AS shared_windows, windows AS opening_windows
 FROM best WHERE rn = 1
 """
+
+
+def reusable_articles(spark: SparkSession, tables_dir: str,
+                      since: dt.date = DEFAULT_SINCE) -> DataFrame:
+    """Finished articles a normal run can reuse for reruns instead of calling the model.
+
+    For every episode on the next run's work list (aired after ``since``,
+    without a finished article, program known) that ``rerun_episodes``
+    marks as a rerun of an episode with a finished article: the original's
+    least finished article row (headline, article, image), the rerun's own
+    label, and the original's least stored sentiment row, NULL when it has
+    none.
+    """
+    t = Tables(spark, tables_dir)
+    work = (eps_ops.episode_programs(eps_ops.recent_pending(t.podcasts, t.articles, since),
+                                     t.programs)
+            .select("podcast", episode_label("name", "podcast").alias("episode")))
+    reruns = rerun_episodes(spark, tables_dir).select("podcast", "original")
+    finished = eps_ops.least_article_rows(t.articles.filter(F.col("headline").isNotNull()))
+    scores = (t.sentiment.groupBy("podcast")
+              .agg(F.min(F.struct("positive", "negative", "neutral")).alias("_s"))
+              .select(F.col("podcast").alias("original"), "_s.*"))
+    return (work.join(reruns, "podcast")
+            .join(finished.select(F.col("podcast").alias("original"), "headline", "article",
+                                  "image"), "original")
+            .join(scores, "original", "left")
+            .select("podcast", "original", "headline", "article", "image", "episode",
+                    "positive", "negative", "neutral"))
+
+
+REUSABLE_ARTICLES_SQL = f"""
+WITH {EPISODES_CTE.strip()}, {DONE_CTE.strip()},
+rr AS ({RERUN_EPISODES_SQL.strip()}),
+work AS (
+  SELECT ep.podcast,
+         p.name || ' ' || CASE WHEN strpos(ep.podcast, '_') > 0
+                               THEN substr(ep.podcast, strpos(ep.podcast, '_') + 1)
+                               ELSE ep.podcast END AS episode
+  FROM ep JOIN programs p USING (program)
+  WHERE ep.date > DATE '2024-02-16' AND ep.podcast NOT IN (SELECT podcast FROM done)),
+fin AS (
+  SELECT podcast, headline, article, image FROM (
+    SELECT *, row_number() OVER (PARTITION BY podcast
+      ORDER BY headline, article NULLS FIRST, image NULLS FIRST, episode NULLS FIRST) AS rn
+    FROM articles WHERE headline IS NOT NULL) WHERE rn = 1),
+sen AS (
+  SELECT podcast, positive, negative, neutral FROM (
+    SELECT *, row_number() OVER (PARTITION BY podcast
+      ORDER BY positive NULLS FIRST, negative NULLS FIRST, neutral NULLS FIRST) AS rn
+    FROM sentiment) WHERE rn = 1)
+SELECT w.podcast, rr.original, fin.headline, fin.article, fin.image, w.episode,
+       sen.positive, sen.negative, sen.neutral
+FROM work w JOIN rr USING (podcast) JOIN fin ON fin.podcast = rr.original
+LEFT JOIN sen ON sen.podcast = rr.original
+"""

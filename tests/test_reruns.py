@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import re
 
 import pytest
@@ -129,3 +130,53 @@ def test_comparable_text(spark):
                                "t string")
     got = [r[0] for r in df.select(tr.comparable_text("t")).collect()]
     assert got == ["hello world", "été 2024", ""]
+
+
+def _write_tables(spark, folder, rows_by_table):
+    from castdesk.sources.tables import SCHEMAS
+    from tests.compare import TABLES
+    for name in TABLES:
+        spark.createDataFrame(rows_by_table.get(name, []), SCHEMAS[name]) \
+            .coalesce(1).write.parquet(os.path.join(folder, f"{name}.parquet"))
+
+
+def test_reusable_articles_equal_their_sql(spark):
+    import tempfile
+
+    from castdesk.plans import transcripts as plans
+    from tests.compare import assert_same, duck
+
+    D = dt.date
+    opening = WORDS
+    transcripts = (_episode("news_2024-03-01", opening)
+                   + _episode("news_2024-03-09", opening, start=5)
+                   + _episode("news_2024-03-10", opening)
+                   + _episode("news_2023-12-01", opening)
+                   + _episode("talk_2024-04-01", ["talk " + w for w in opening])
+                   + _episode("talk_2024-04-02", ["talk " + w for w in opening])
+                   + _episode("lost_2024-04-03", opening))
+    # Reruns of a December episode (one already finished, one of an unknown program), a
+    # rerun whose original has only a draft, and a repeated episode row.
+    podcasts = [("news_2024-03-01", "news", D(2024, 3, 1)),
+                ("news_2024-03-09", "news", D(2024, 3, 9)),
+                ("news_2024-03-10", "news", D(2024, 3, 10)),
+                ("news_2023-12-01", "news", D(2023, 12, 1)),
+                ("talk_2024-04-01", "talk", D(2024, 4, 1)),
+                ("talk_2024-04-02", "talk", D(2024, 4, 2)),
+                ("lost_2024-04-03", "nowhere", D(2024, 4, 3)),
+                ("news_2024-03-09", "news", D(2024, 3, 9))]
+    programs = [("news", "Morning News"), ("talk", None)]
+    # Made-up article texts for the test.
+    articles = [("news_2023-12-01", "Old headline", "Old body", "http://img/1", "Morning News x"),
+                ("news_2023-12-01", "Another headline", "Body two", "", "Morning News y"),
+                ("news_2023-12-01", None, "Draft", None, None),
+                ("news_2024-03-10", "Done already", "Body", "http://img/2", "Morning News z"),
+                ("talk_2024-04-01", None, "Draft only", None, None)]
+    sentiment = [("news_2023-12-01", "70", "20", "10"), ("news_2023-12-01", None, "5", "5")]
+    folder = os.path.join(tempfile.mkdtemp(prefix="castdesk-test-reuse-"), "tables")
+    _write_tables(spark, folder, {"transcripts": transcripts, "podcasts": podcasts,
+                                  "programs": programs, "articles": articles,
+                                  "sentiment": sentiment})
+    got = plans.reusable_articles(spark, folder)
+    assert {r.podcast for r in got.collect()} == {"news_2024-03-01", "news_2024-03-09"}
+    assert_same(got, duck(folder), plans.REUSABLE_ARTICLES_SQL)
