@@ -87,9 +87,14 @@ def compact(spark: SparkSession, log_dir: str, base_dir: str, keys: list[str], s
     """Snapshot the latest row per key of batches ``<= upto`` into ``base_dir``.
 
     The snapshot is read back like any batch folder: each row keeps the
-    batch id it came from.  A rerun for the same ``upto`` replaces a
-    snapshot left incomplete.
+    batch id it came from.  A complete snapshot is fixed by the batches it
+    covers, so a batch replayed after a restart leaves one for the same
+    ``upto`` as it is (and never overwrites the folder it would read); a
+    snapshot left incomplete is not visible and is written again.
     """
+    done = base_upto(spark, base_dir)
+    if done is not None and done >= upto:
+        return
     current = latest(read_log(spark, log_dir, schema, base_dir)
                      .filter(F.col(BATCH) <= F.lit(int(upto))), keys, keep_batch=True)
     writer = current.write.mode("overwrite")

@@ -103,3 +103,21 @@ def test_pending_worklist_compacts_across_a_restart(spark):
                                        max_files=1, compact_every=2)
     assert_same(got, duck(tables), jobs.STREAM_PENDING_WORKLIST_SQL)
     assert sorted(os.listdir(os.path.join(run_dir, "worklist_base"))) == ["upto=1", "upto=3"]
+
+
+def test_compaction_replayed_for_the_same_batch_keeps_the_snapshot(spark):
+    from castdesk.streaming import keyed_log
+
+    root = tempfile.mkdtemp(prefix="castdesk-test-log-")
+    log_dir, base_dir = os.path.join(root, "log"), os.path.join(root, "base")
+    schema = "k string, v int"
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 3), ("b", 4)]]
+    for batch_id, rows in enumerate(batches):
+        keyed_log.write_batch(spark.createDataFrame(rows, schema), log_dir, batch_id)
+        if batch_id == 1:
+            keyed_log.compact(spark, log_dir, base_dir, ["k"], schema, batch_id)
+            # A replay of the same batch after a restart compacts it again.
+            keyed_log.compact(spark, log_dir, base_dir, ["k"], schema, batch_id)
+    current = keyed_log.latest(keyed_log.read_log(spark, log_dir, schema, base_dir), ["k"])
+    assert _rows(current) == [("a", 2), ("b", 4), ("c", 3)]
+    assert keyed_log.base_upto(spark, base_dir) == 1
