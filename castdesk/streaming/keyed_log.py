@@ -10,9 +10,9 @@ A log that is read on every micro-batch should not be re-read from its
 first batch each time.  ``compact`` writes the latest row per key of all
 batches up to ``n`` as a base snapshot ``<base>/upto=<n>``; ``read_log``
 given that base folder reads the greatest complete snapshot plus only the
-batch folders after it.  Snapshots go to their own folder and no batch
-folder is removed, so a reader that started earlier still sees a complete
-log.
+batch folders after it.  A streaming job that made a snapshot may then
+remove the batch folders it wrote itself in the same run and the snapshot
+covers (``remove_batches``); folders from earlier runs are left in place.
 """
 
 from __future__ import annotations
@@ -50,29 +50,56 @@ def base_upto(spark: SparkSession, base_dir: str) -> int | None:
     return found
 
 
-def read_log(spark: SparkSession, log_dir: str, schema,
+def batch_ids(spark: SparkSession, log_dir: str) -> list[int]:
+    """Batch ids with a folder in the log, ascending."""
+    fs, path = hadoop_fs(spark, log_dir)
+    if not fs.exists(path):
+        return []
+    found = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(f"{BATCH}=") and \
+                name[len(BATCH) + 1:].isdigit():
+            found.append(int(name[len(BATCH) + 1:]))
+    return sorted(found)
+
+
+def read_log(spark: SparkSession, log_dir: str, schema: str,
              base_dir: str | None = None) -> DataFrame:
     """All current rows of the log with their batch id; empty when nothing was written.
 
-    With ``base_dir``, rows come from its latest snapshot and from the batch
-    folders after it; older batch folders are pruned by their batch id.
+    ``schema`` is the DDL of the logged rows.  With ``base_dir``, rows come
+    from its latest snapshot and from the batch folders after it; only those
+    folders are listed and read.
     """
-    fs, path = hadoop_fs(spark, log_dir)
+    read_schema = f"{schema}, {BATCH} int"
     upto = base_upto(spark, base_dir) if base_dir else None
+    root = log_dir.rstrip("/")
+    paths = [f"{root}/{BATCH}={n}" for n in batch_ids(spark, log_dir)
+             if upto is None or n > upto]
     parts = []
-    if fs.exists(path):
-        log = spark.read.parquet(log_dir)
-        parts.append(log if upto is None else log.filter(F.col(BATCH) > F.lit(upto)))
+    if paths:
+        parts.append(spark.read.schema(read_schema).option("basePath", root).parquet(*paths))
     if upto is not None:
-        parts.append(spark.read.parquet(f"{base_dir.rstrip('/')}/{UPTO}={upto}"))
+        parts.append(spark.read.schema(read_schema)
+                     .parquet(f"{base_dir.rstrip('/')}/{UPTO}={upto}"))
     if not parts:
-        return spark.createDataFrame([], schema).withColumn(BATCH, F.lit(None).cast("int"))
+        return spark.createDataFrame([], read_schema)
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
 
 
+def remove_batches(spark: SparkSession, log_dir: str, ids) -> None:
+    """Remove the given batch folders; callers pass only folders they wrote
+    in the same run and a complete snapshot covers."""
+    for n in ids:
+        fs, path = hadoop_fs(spark, f"{log_dir.rstrip('/')}/{BATCH}={int(n)}")
+        if fs.exists(path):
+            fs.delete(path, True)
+
+
 def latest(log: DataFrame, keys: list[str], keep_batch: bool = False) -> DataFrame:
     """Per key the row of the greatest batch id (with that id if ``keep_batch``)."""
     values = [c for c in log.columns if c not in keys and c != BATCH]

@@ -83,6 +83,10 @@ def test_transcript_assembly_compacts_its_logs_across_a_restart(spark):
                                            "last_ingested_at"))
     snapshots = sorted(os.listdir(os.path.join(run_dir, "segment_base")))
     assert snapshots == ["upto=1", "upto=3"]
+    # Each run removed only the covered batch folders it wrote itself.
+    for log in ("segment_log", "transcript_log"):
+        kept = sorted(n for n in os.listdir(os.path.join(run_dir, log)) if n.startswith("batch"))
+        assert kept == ["batch_id=2", "batch_id=4"]
 
 
 def test_pending_worklist_compacts_across_a_restart(spark):
@@ -103,6 +107,9 @@ def test_pending_worklist_compacts_across_a_restart(spark):
                                        max_files=1, compact_every=2)
     assert_same(got, duck(tables), jobs.STREAM_PENDING_WORKLIST_SQL)
     assert sorted(os.listdir(os.path.join(run_dir, "worklist_base"))) == ["upto=1", "upto=3"]
+    kept = sorted(n for n in os.listdir(os.path.join(run_dir, "worklist_log"))
+                  if n.startswith("batch"))
+    assert kept == ["batch_id=2", "batch_id=4"]
 
 
 def test_compaction_replayed_for_the_same_batch_keeps_the_snapshot(spark):
