@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from castdesk.llm import (chat, decontamination, language, mixing, personal_data, sharding, topk,
                           toxicity)
+from castdesk.llm.near_duplicates import near_duplicate_groups
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -74,6 +75,11 @@ def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
                          "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their four-word shingles."""
+    return near_duplicate_groups(_table(spark, tables_dir, "documents"), words=4, percent=80)
+
+
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data of each document: counts per kind, digest of pattern finds, all spans."""
     found = personal_data.find_personal_data(_table(spark, tables_dir, "documents"))
