@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from castdesk.llm.suffix_automaton import SuffixAutomaton
 from castdesk.operators.inference import ship_package
 
 #: Words of the benchmark indexed at once. A larger benchmark takes more passes.
@@ -39,77 +40,32 @@ def words_of(text: str | bytes | None) -> list[bytes]:
     return raw.translate(_WORD_BYTES).split()
 
 
-class ItemAutomaton:
-    """Generalised suffix automaton of word sequences, each with an item's number."""
+class ItemAutomaton(SuffixAutomaton):
+    """Automaton of items' word sequences that knows which items a passage is from."""
 
     def __init__(self, items: list[list[int]], window: int):
+        super().__init__()
         self.window = window
-        self.next: list[dict[int, int]] = [{}]
-        self.link, self.length = [-1], [0]
-        ends: list[list[int]] = [[]]
-        whole: list[tuple[int, int]] = []
+        ends: dict[int, list[int]] = {}
+        # short items that end at a state, as (length, item)
+        self._short: dict[int, list[tuple[int, int]]] = {}
         for number, words in enumerate(items):
-            last = 0
-            for word in words:
-                last = self._extend(last, word)
-                while len(ends) < len(self.next):
-                    ends.append([])
-                ends[last].append(number)
+            states = self.add(words)
+            for state in states:
+                ends.setdefault(state, []).append(number)
             if 0 < len(words) < window:
-                whole.append((last, number))
+                self._short.setdefault(states[-1], []).append((len(words), number))
         self._items = self._gather(ends)
-        # short items that end at a state, as (length, item), with those of shorter suffixes
-        self._short: dict[int, list[tuple[int, int]]] = {}
-        for state, number in whole:
-            self._short.setdefault(state, []).append((len(items[number]), number))
         self._ends_short = self._suffix_has_short()
 
-    def _extend(self, last: int, word: int) -> int:
-        known = self.next[last].get(word)
-        if known is not None:
-            if self.length[known] == self.length[last] + 1:
-                return known
-            return self._split(last, word, known)
-        state = self._new(self.length[last] + 1, {})
-        while last >= 0 and word not in self.next[last]:
-            self.next[last][word] = state
-            last = self.link[last]
-        if last < 0:
-            self.link[state] = 0
-        else:
-            known = self.next[last][word]
-            self.link[state] = (known if self.length[known] == self.length[last] + 1
-                                else self._split(last, word, known))
-        return state
-
-    def _new(self, length: int, follow: dict[int, int]) -> int:
-        self.next.append(follow)
-        self.length.append(length)
-        self.link.append(0)
-        return len(self.length) - 1
-
-    def _split(self, last: int, word: int, known: int) -> int:
-        """Give the shorter sequences of ``known`` a state of their own."""
-        twin = self._new(self.length[last] + 1, dict(self.next[known]))
-        self.link[twin], self.link[known] = self.link[known], twin
-        while last >= 0 and self.next[last].get(word) == known:
-            self.next[last][word] = twin
-            last = self.link[last]
-        return twin
-
-    def _gather(self, ends: list[list[int]]) -> dict[int, frozenset[int]]:
+    def _gather(self, ends: dict[int, list[int]]) -> dict[int, frozenset[int]]:
         """Items holding the last ``window`` words of a state, by the state of those words."""
         found: dict[int, set[int]] = {}
-        for state, numbers in enumerate(ends):
-            if numbers and self.length[state] >= self.window:
-                found.setdefault(self._window_state(state), set()).update(numbers)
+        for state, numbers in ends.items():
+            if self.length[state] >= self.window:
+                found.setdefault(self.suffix_state(state, self.window), set()).update(numbers)
         return {state: frozenset(numbers) for state, numbers in found.items()}
 
-    def _window_state(self, state: int) -> int:
-        while self.length[self.link[state]] >= self.window:
-            state = self.link[state]
-        return state
-
     def _suffix_has_short(self) -> list[bool]:
         has = [False] * len(self.next)
         for state in sorted(range(1, len(self.next)), key=self.length.__getitem__):
@@ -129,7 +85,7 @@ class ItemAutomaton:
                 state, length = self.next[state][word], length + 1
             if length >= self.window:
                 spans.append((at - length, at))
-                items |= self._items[self._window_state(state)]
+                items |= self._items[self.suffix_state(state, self.window)]
             if self._ends_short[state]:
                 suffix = state
                 while suffix > 0:

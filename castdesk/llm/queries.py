@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from castdesk.llm import (chat, decontamination, language, mixing, personal_data, sharding, topk,
                           toxicity)
 from castdesk.llm.near_duplicates import near_duplicate_groups
+from castdesk.llm.repeated_passages import remove_repeated_passages
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -96,6 +97,13 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
                         listed("spans").alias("spans"))
 
 
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without passages of 35 words that repeat anywhere."""
+    left = remove_repeated_passages(_table(spark, tables_dir, "documents"), window=35)
+    return left.select("doc_id", "n_words", "n_removed",
+                       F.sha2(F.col("kept"), 256).alias("kept_sha256"))
+
+
 def _fold(folds: int):
     """A document's fold by its id, so that whole documents are held out of learning."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds

@@ -62,3 +62,23 @@ def assign_shards(rows: DataFrame, shards: int, order: list[str]) -> DataFrame:
     return (offsets.join(F.broadcast(firsts), "shard")
             .withColumn("slot", F.col("_row") - F.col("_first"))
             .drop("_row", "_first"))
+
+
+def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
+    """``docs`` with their ``shard``; a column of that name is replaced.
+
+    Only the ids, sizes and checksums are sorted. The last of them in each shard
+    are the cuts, one row per shard, by which every document finds its own shard
+    where it is. Copies of a document go to the same shard.
+    """
+    order = ["doc_id", "text_crc32"]
+    docs = docs.drop("shard")
+    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.crc32(F.coalesce("text", F.lit(""))
+                                                            .cast("binary")).alias("text_crc32"))
+    cuts = (assign_shards(document_sizes(docs), shards, order).groupBy("shard")
+            .agg(F.max(F.struct(*order)).alias("cut")).orderBy("shard").collect())
+    shard = F.lit(cuts[-1]["shard"] if cuts else 0)
+    for row in reversed(cuts[:-1]):  # one row per shard
+        last = F.struct(*[F.lit(row["cut"][c]).cast("long").alias(c) for c in order])
+        shard = F.when(key <= last, F.lit(row["shard"])).otherwise(shard)
+    return docs.withColumn("shard", shard)
