@@ -13,7 +13,7 @@ HAPPY, NEGATIVE, NEUTRAL = "Happy", "Negative", "Neutral"
 
 SCORE_KEYS = ("positive", "negative", "neutral")
 
-# The reply must be one JSON object with only white space around it.
+# The reply must start and end like a JSON object, white space aside.
 _OBJECT_PATTERN = r"(?s)^\s*\{.*\}\s*$"
 # A score: optional white space, sign and ASCII digits, white space, then any
 # number of trailing percent signs.
@@ -27,6 +27,18 @@ def _score(value: Column) -> Column:
     return F.when(ok, number.cast("int"))
 
 
+def _one_value(text: Column) -> Column:
+    """Whether ``text`` is a single JSON value with nothing after it.
+
+    A parser stops after the first value.  Inside an array and inside an
+    object, the value must be followed by the closing bracket, and no text
+    can go on with both brackets.
+    """
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
+    named = F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), "value string")
+    return (F.size(listed) == 1) & named["value"].isNotNull()
+
+
 def parse_reply(reply) -> Column:
     """Struct ``(positive, negative, neutral, valid)`` parsed from a reply.
 
@@ -40,7 +52,7 @@ def parse_reply(reply) -> Column:
     text = F.translate(F.lower(r), "'", '"')
     parsed = F.from_json(text, "positive string, negative string, neutral string")
     scores = [_score(parsed[k]) for k in SCORE_KEYS]
-    valid = F.coalesce(text.rlike(_OBJECT_PATTERN) & scores[0].isNotNull()
+    valid = F.coalesce(text.rlike(_OBJECT_PATTERN) & _one_value(text) & scores[0].isNotNull()
                        & scores[1].isNotNull() & scores[2].isNotNull(), F.lit(False))
     return F.struct(*[F.when(valid, s).alias(k) for s, k in zip(scores, SCORE_KEYS)],
                     valid.alias("valid"))

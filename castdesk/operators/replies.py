@@ -38,12 +38,14 @@ def latest_reply(replies: DataFrame, task: str, name: str) -> DataFrame:
 
 
 def section_summaries(replies: DataFrame) -> DataFrame:
-    """Per ``(podcast, section_no)`` its latest non-NULL summary, or '' when all failed."""
+    """Per ``(podcast, section_no)`` its latest non-NULL summary, or '' when all failed.
+
+    A section whose summary is '' counts as failed."""
     best = F.max(F.when(F.col("reply").isNotNull(), F.struct("reply_id", "reply")))
     return (replies.filter(F.col("task") == "section")
             .groupBy("podcast", "section_no").agg(best["reply"].alias("_r"))
             .select("podcast", "section_no", F.coalesce("_r", F.lit("")).alias("summary"),
-                    F.col("_r").isNull().alias("failed")))
+                    (F.coalesce("_r", F.lit("")) == "").alias("failed")))
 
 
 def combine(summaries: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castdesk.functions import text as tx
@@ -14,12 +14,9 @@ SUMMARY_TOTAL = 3000
 # joined per episode: a hot episode's final merge handles one value per
 # block instead of one per segment.
 ASSEMBLY_BLOCK = 4096
-# Rerun detection: an episode's opening is its first RERUN_OPENING segments
-# with visible text; it is compared in runs of RERUN_WINDOW consecutive
-# segments, and RERUN_MIN_SHARED shared runs make it a rerun.
-RERUN_OPENING = 10
-RERUN_WINDOW = 3
-RERUN_MIN_SHARED = 4
+# An episode is a rerun if it shares at least this part of its visible segments
+# with one earlier episode.
+RERUN_SHARE = 0.5
 
 
 def current_segment_rows(transcripts: DataFrame) -> DataFrame:
@@ -117,74 +114,50 @@ def comparable_text(col: str | Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(c), r"[^\p{L}\p{N}]+", " "))
 
 
-def opening_windows(segments: DataFrame, opening: int = RERUN_OPENING,
-                    window: int = RERUN_WINDOW) -> DataFrame:
-    """``(podcast, window_no, fingerprint, windows)`` of every episode's opening.
+def segment_prints(segments: DataFrame) -> DataFrame:
+    """``(podcast, fingerprint)`` of every different segment with visible text.
 
-    The opening is the first ``opening`` segments in id order whose
-    comparable text is not empty.  ``row_number() <= opening`` lets Spark
-    keep only that many rows per episode before the shuffle (a partial
-    window group limit), so a hot episode sends ``opening`` rows per map
-    task, not all its segments.  Every run of ``window`` consecutive opening
-    segments gets a SHA-256 fingerprint of its texts; ``windows`` counts the
-    runs of the episode.  Episodes with fewer than ``window`` visible
-    segments have none.
+    The fingerprint is the SHA-256 digest of the comparable text.
     """
-    visible = (segments.select("podcast", "id", comparable_text("text_en").alias("_norm"))
-               .filter(F.col("_norm") != ""))
-    first = (visible.withColumn("_k", F.row_number().over(
-                 Window.partitionBy("podcast").orderBy("id")))
-             .filter(F.col("_k") <= opening))
-    lists = (first.groupBy("podcast")
-             .agg(F.sort_array(F.collect_list(F.struct("_k", "_norm"))).alias("_o"))
-             .select("podcast", F.transform("_o", lambda s: s["_norm"]).alias("_t"))
-             .withColumn("windows", (F.size("_t") - window + 1).cast("int"))
-             .filter(F.col("windows") >= 1))
-    runs = F.transform(
-        F.sequence(F.lit(1), F.col("windows")),
-        lambda i: F.struct(i.alias("window_no"),
-                           F.unhex(F.sha2(F.to_json(F.slice("_t", i, window)), 256))
-                           .alias("fingerprint")))
-    return (lists.select("podcast", "windows", F.explode(runs).alias("_w"))
-            .select("podcast", "_w.window_no", "_w.fingerprint", "windows"))
-
-
-def rerun_originals(windows: DataFrame, min_shared: int = RERUN_MIN_SHARED) -> DataFrame:
-    """Per rerun episode the earlier episode whose opening it copies.
+    return (segments.select("podcast", comparable_text("text_en").alias("_norm"))
+            .filter(F.col("_norm") != "")
+            .select("podcast", F.unhex(F.sha2("_norm", 256)).alias("fingerprint")).distinct())
+
+
+def rerun_originals(prints: DataFrame, min_share: float = RERUN_SHARE) -> DataFrame:
+    """Per rerun episode the earlier episode whose segments it repeats.
 
     Episodes are ordered by the air date in their key (NULL last), then key.
     The first airing of every fingerprint is found by an aggregation per
     fingerprint, which combines map-side, and joined back many-to-one; a
     fingerprint shared by very many episodes never produces pairs among
-    them.  Each fingerprint of an episode is credited to its first airing;
-    an episode is a rerun of another when at least ``min_shared`` of its
-    distinct fingerprints first aired there.  Among several such episodes it
-    takes the one credited most, then the earliest.  A rerun of a rerun
-    therefore points at the first airing of the copied opening.
-
-    The fingerprints are read twice (first airings, then members), so they
-    are checkpointed once: a few small rows per episode, instead of
-    deduplicating the transcripts twice.
-
-    Returns ``(podcast, air_date, original, original_date, shared_windows,
-    opening_windows)``.
+    them.  The episode in which most of an episode's other fingerprints first
+    aired (then the earliest) is its candidate.  The fingerprints of these two are then
+    compared in full, and the episode is a rerun if it shares at least
+    ``min_share`` of its own.
+
+    Returns ``(podcast, air_date, original, original_date, shared_segments,
+    segments, share)``.
     """
-    checkpoint_dir(windows.sparkSession)
+    checkpoint_dir(prints.sparkSession)
     air = F.try_to_date(F.substring("podcast", -10, 10), "yyyy-MM-dd")
-    ordered = (windows.withColumn("_d", air).withColumn(
-        "_o", F.struct(F.col("_d").isNull().alias("n"), F.col("_d").alias("d"),
-                       F.col("podcast").alias("p")))
-        .checkpoint(eager=True))
+    # read several times below, so the transcripts are deduplicated only once
+    ordered = (prints.withColumn("_o", F.struct(air.isNull().alias("n"), air.alias("d"),
+                                                F.col("podcast").alias("p")))
+               .checkpoint(eager=True))
     first = ordered.groupBy("fingerprint").agg(F.min("_o").alias("_h"))
-    shared = (ordered.join(first, "fingerprint")
-              .filter(F.col("_h.p") != F.col("podcast"))
-              .groupBy("podcast", "_d", "windows", "_h")
-              .agg(F.countDistinct("fingerprint").alias("shared_windows"))
-              .filter(F.col("shared_windows") >= min_shared))
-    best = (shared.groupBy("podcast", "_d", "windows")
-            .agg(F.min(F.struct((-F.col("shared_windows")).alias("s"), F.col("_h").alias("h")))
-                 .alias("_b")))
-    return best.select("podcast", F.col("_d").alias("air_date"),
-                       F.col("_b.h.p").alias("original"), F.col("_b.h.d").alias("original_date"),
-                       (-F.col("_b.s")).cast("bigint").alias("shared_windows"),
-                       F.col("windows").alias("opening_windows"))
+    candidates = (ordered.join(first, "fingerprint").filter(F.col("_h.p") != F.col("podcast"))
+                  .groupBy("podcast", "_h").agg(F.count(F.lit(1)).alias("_n"))
+                  .groupBy("podcast").agg(F.min(F.struct(-F.col("_n"), "_h")).alias("_b"))
+                  .select("podcast", F.col("_b._h").alias("_h")))
+    theirs = ordered.select(F.col("podcast").alias("_p"), "fingerprint")
+    shared = (ordered.join(candidates, "podcast").withColumn("_p", F.col("_h.p"))
+              .join(theirs, ["_p", "fingerprint"])
+              .groupBy("podcast", "_h").agg(F.count(F.lit(1)).alias("shared_segments")))
+    sizes = ordered.groupBy("podcast", F.col("_o.d").alias("air_date")).agg(
+        F.count(F.lit(1)).alias("segments"))
+    return (shared.join(sizes, "podcast")
+            .withColumn("share", F.col("shared_segments") / F.col("segments"))
+            .filter(F.col("share") >= min_share)
+            .select("podcast", "air_date", F.col("_h.p").alias("original"),
+                    F.col("_h.d").alias("original_date"), "shared_segments", "segments", "share"))

@@ -10,15 +10,14 @@ run's store in the ``model_replies`` layout, which lets a stopped run be
 inspected and resumed.
 
 The text backend comes from the ``backend`` argument (a factory), else from
-the session setting ``castdesk.model.backend`` (``module:function``), else
-the offline extractive backend is used and a warning is logged.
+the session setting ``castdesk.model.backend``: ``module:function``, or
+``extractive`` for the offline backend. Without either, a run fails at its start.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import importlib
-import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +34,6 @@ from castdesk.operators.backends import extractive_backend
 from castdesk.operators.inference import TEMPERATURE, generate_text, stage
 from castdesk.sources.working import WorkingTables
 
-log = logging.getLogger(__name__)
 BACKEND_CONF = "castdesk.model.backend"
 
 
@@ -44,12 +42,12 @@ def resolve_backend(spark: SparkSession, backend=None):
     if backend is not None:
         return backend
     name = spark.conf.get(BACKEND_CONF, None)
-    if name and name != "extractive":
-        module, _, attr = name.partition(":")
-        return getattr(importlib.import_module(module), attr)
     if not name:
-        log.warning("no model backend configured; using the offline extractive backend")
-    return extractive_backend
+        raise ValueError(f"pass a model backend or set {BACKEND_CONF}")
+    if name == "extractive":
+        return extractive_backend
+    module, _, attr = name.partition(":")
+    return getattr(importlib.import_module(module), attr)
 
 
 @dataclass
@@ -112,7 +110,7 @@ def section_summaries(run: Run, sections: DataFrame) -> DataFrame:
                              section_no="section_no", prompts=p), "section")
     called = done.select("podcast", "section_no", "budget",
                          F.coalesce("output", F.lit("")).alias("summary"),
-                         F.col("output").isNull().alias("failed"), "error")
+                         (F.coalesce("output", F.lit("")) == "").alias("failed"), "error")
     empty = sections.filter(F.col("chars") == 0).select(
         "podcast", "section_no", "budget", F.lit("").alias("summary"),
         F.lit(False).alias("failed"), F.lit(None).cast("string").alias("error"))
@@ -426,7 +424,8 @@ def backfill_missing_images(spark: SparkSession, tables_dir: str, backend=None,
     """Find and store an image for stored articles that lack a usable one.
 
     Candidates are articles with a NULL or empty image and episodes whose
-    stored texts have an article but no non-empty image.  The article body
+    stored texts have an article but no non-empty image.  Only the image of
+    rows without one changes; every other row and value stays.  The article body
     comes from the article row, else from the stored article text.  Returns
     ``(podcast, image, attempt, attempts)`` of the episodes handled.
     """
@@ -446,9 +445,12 @@ def backfill_missing_images(spark: SparkSession, tables_dir: str, backend=None,
     found = find_images_with_model(run, cand, t.image_catalog)
     found = t.store.write("image_batch", found)
     hits = found.filter(F.col("image") != "")
-    updated = (least.join(hits.select("podcast", F.col("image").alias("_new")), "podcast")
-               .select("podcast", "headline", "article", F.col("_new").alias("image"), "episode"))
+    stored = t.articles
+    lacks = F.col("image").isNull() | (F.col("image") == "")
+    updated = (stored.join(hits.select("podcast", F.col("image").alias("_new")), "podcast", "left")
+               .withColumn("image", F.when(lacks, F.coalesce("_new", "image"))
+                           .otherwise(F.col("image"))).select(*stored.columns))
     t.upsert("podcastsummaries", hits.select("podcast", F.lit("image").alias("type"),
                                              F.col("image").alias("text")), ["podcast", "type"])
-    t.upsert("articles", updated, ["podcast"])
+    t.overwrite("articles", updated)
     return found

@@ -103,7 +103,7 @@ ss AS (SELECT podcast, section_no, arg_max(reply, reply_id) FILTER (WHERE reply
        FROM model_replies WHERE task = 'section' GROUP BY podcast, section_no),
 comb AS (SELECT podcast, string_agg(coalesce(r, '') || ' ', '' ORDER BY section_no NULLS LAST) AS combined,
                 CAST(count(*) AS INTEGER) AS sections,
-                CAST(count(*) FILTER (WHERE r IS NULL) AS INTEGER) AS failed
+                CAST(count(*) FILTER (WHERE coalesce(r, '') = '') AS INTEGER) AS failed
          FROM ss GROUP BY podcast)"""
 
 COMBINE_SUMMARIES_SQL = f"""
@@ -230,12 +230,6 @@ resume AS (
   LEFT JOIN programs p ON p.program = ep.program
   WHERE la.podcast NOT IN (SELECT podcast FROM done))"""
 
-RESUME_ROWS_SQL = f"""
-WITH {RESUME_CTE.strip()}
-SELECT podcast, headline, article, image, episode FROM resume
-"""
-
-
 def next_run_worklist(spark: SparkSession, tables_dir: str,
                       since: dt.date = DEFAULT_SINCE) -> DataFrame:
     """Recent pending episodes the next run must still process, with the stage

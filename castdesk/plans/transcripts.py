@@ -355,61 +355,60 @@ FROM asm
 """
 
 
-def rerun_episodes(spark: SparkSession, tables_dir: str, opening: int = ops.RERUN_OPENING,
-                   window: int = ops.RERUN_WINDOW,
-                   min_shared: int = ops.RERUN_MIN_SHARED) -> DataFrame:
-    """Episodes whose opening segments copy an earlier episode's (reruns).
-
-    A rerun can reuse the original's article instead of a new model run.
-    Texts are compared in their comparable form (letters and digits, lower
-    case), so appended emoji, punctuation and shifted segment ids do not
-    hide a copy.  ``original`` is the earliest airing sharing the opening.
+def rerun_episodes(spark: SparkSession, tables_dir: str,
+                   min_share: float = ops.RERUN_SHARE) -> DataFrame:
+    """Episodes that repeat an earlier episode (reruns), and how much of it they share.
+
+    All visible segments of both episodes are compared, in their comparable
+    form (letters and digits, lower case), so appended emoji, punctuation and
+    shifted segment ids do not hide a copy.
     """
     t = Tables(spark, tables_dir)
-    windows = ops.opening_windows(ops.current_segments(t.transcripts), opening, window)
-    return ops.rerun_originals(windows, min_shared)
+    return ops.rerun_originals(ops.segment_prints(ops.current_segments(t.transcripts)), min_share)
 
 
-RERUN_EPISODES_SQL = f"""
+def _reruns_sql(min_share: float) -> str:
+    return f"""
 WITH {SEGMENTS_CTE.strip()},
-vis AS (
-  SELECT podcast, id, trim(regexp_replace(lower(text_en), '[^\\pL\\pN]+', ' ', 'g')) AS norm
-  FROM seg),
-op AS (
-  SELECT podcast, norm, row_number() OVER (PARTITION BY podcast ORDER BY id) AS k
-  FROM vis WHERE norm <> ''),
-lst AS (
-  SELECT podcast, list(norm ORDER BY k) AS o FROM op WHERE k <= 10
-  GROUP BY podcast HAVING count(*) >= 3),
-win AS (
-  SELECT podcast, o[i:i + 2] AS fp, CAST(len(o) - 2 AS INTEGER) AS windows,
+fp AS (
+  SELECT DISTINCT podcast, norm,
          CAST(try_strptime(right(podcast, 10), '%Y-%m-%d') AS DATE) AS d
-  FROM lst, range(1, len(o) - 1) t(i)),
+  FROM (SELECT podcast, trim(regexp_replace(lower(text_en), '[^\\pL\\pN]+', ' ', 'g')) AS norm
+        FROM seg) WHERE norm <> ''),
 heads AS (
-  SELECT fp, podcast AS h, d AS hd FROM (
-    SELECT fp, podcast, d, row_number() OVER (PARTITION BY fp
-                                              ORDER BY d IS NULL, d, podcast) AS rn
-    FROM win) WHERE rn = 1),
+  SELECT norm, podcast AS h, d AS hd FROM (
+    SELECT norm, podcast, d, row_number() OVER (PARTITION BY norm
+                                                ORDER BY d IS NULL, d, podcast) AS rn
+    FROM fp) WHERE rn = 1),
 cand AS (
-  SELECT w.podcast, w.d, w.windows, h.h, h.hd, count(DISTINCT w.fp) AS shared
-  FROM win w JOIN heads h USING (fp) WHERE h.h <> w.podcast
-  GROUP BY w.podcast, w.d, w.windows, h.h, h.hd HAVING count(DISTINCT w.fp) >= 4),
-best AS (
-  SELECT *, row_number() OVER (PARTITION BY podcast
-                               ORDER BY shared DESC, hd IS NULL, hd, h) AS rn FROM cand)
-SELECT podcast, d AS air_date, h AS original, hd AS original_date,
-       CAST(shared AS BIGINT) AS shared_windows, windows AS opening_windows
-FROM best WHERE rn = 1
+  SELECT podcast, h, hd FROM (
+    SELECT podcast, h, hd, row_number() OVER (PARTITION BY podcast
+                                              ORDER BY n DESC, hd IS NULL, hd, h) AS rn
+    FROM (SELECT podcast, h, hd, count(*) AS n FROM fp JOIN heads USING (norm)
+          WHERE h <> podcast GROUP BY podcast, h, hd)) WHERE rn = 1),
+sizes AS (SELECT podcast, d, count(*) AS segments FROM fp GROUP BY podcast, d),
+both_have AS (
+  SELECT c.podcast, c.h, c.hd, count(*) AS shared
+  FROM cand c JOIN fp a ON a.podcast = c.podcast JOIN fp b ON b.podcast = c.h AND b.norm = a.norm
+  GROUP BY c.podcast, c.h, c.hd)
+SELECT podcast, d AS air_date, h AS original, hd AS original_date, shared AS shared_segments,
+       segments, shared / segments AS share
+FROM both_have JOIN sizes USING (podcast) WHERE shared / segments >= {min_share}
 """
 
 
+RERUN_EPISODES_SQL = _reruns_sql(ops.RERUN_SHARE)
+# An article is reused only if the rerun repeats this part of the original's segments.
+REUSE_SHARE = 0.9
+
+
 def reusable_articles(spark: SparkSession, tables_dir: str,
                       since: dt.date = DEFAULT_SINCE) -> DataFrame:
     """Finished articles a normal run can reuse for reruns instead of calling the model.
 
     For every episode on the next run's work list (aired after ``since``,
-    without a finished article, program known) that ``rerun_episodes``
-    marks as a rerun of an episode with a finished article: the original's
+    without a finished article, program known) that shares at
+    least REUSE_SHARE of its segments with an earlier episode that has a finished article: the original's
     least finished article row (headline, article, image), the rerun's own
     label, and the original's least stored sentiment row, NULL when it has
     none.
@@ -418,7 +417,7 @@ def reusable_articles(spark: SparkSession, tables_dir: str,
     work = (eps_ops.episode_programs(eps_ops.recent_pending(t.podcasts, t.articles, since),
                                      t.programs)
             .select("podcast", episode_label("name", "podcast").alias("episode")))
-    reruns = rerun_episodes(spark, tables_dir).select("podcast", "original")
+    reruns = rerun_episodes(spark, tables_dir, REUSE_SHARE).select("podcast", "original")
     finished = eps_ops.least_article_rows(t.articles.filter(F.col("headline").isNotNull()))
     scores = (t.sentiment.groupBy("podcast")
               .agg(F.min(F.struct("positive", "negative", "neutral")).alias("_s"))
@@ -433,7 +432,7 @@ def reusable_articles(spark: SparkSession, tables_dir: str,
 
 REUSABLE_ARTICLES_SQL = f"""
 WITH {EPISODES_CTE.strip()}, {DONE_CTE.strip()},
-rr AS ({RERUN_EPISODES_SQL.strip()}),
+rr AS ({_reruns_sql(REUSE_SHARE).strip()}),
 work AS (
   SELECT ep.podcast,
          p.name || ' ' || CASE WHEN strpos(ep.podcast, '_') > 0

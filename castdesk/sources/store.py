@@ -15,6 +15,7 @@ Only a local-mode session with neither set gets a private scratch folder.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -63,6 +64,19 @@ def store_root(spark: SparkSession) -> str:
     return checkpoint_dir(spark).rstrip("/") + "/castdesk-store"
 
 
+def lasting_root(spark: SparkSession, tables_dir: str) -> str | None:
+    """Folder that holds what jobs have stored for ``tables_dir``.
+
+    All jobs of all sessions share it when ``castdesk.store.dir`` is set.
+    Otherwise it is None, and each job keeps its outputs to itself.
+    """
+    configured = spark.conf.get(STORE_CONF, None)
+    if not configured:
+        return None
+    name = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{configured.rstrip('/')}/tables-{name}"
+
+
 def new_run_root(spark: SparkSession, label: str) -> str:
     """A fresh folder under the store root for one job run."""
     return f"{store_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
@@ -75,7 +89,8 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _versions(self, name: str) -> list[int]:
+    def _versions(self, name: str, unfinished: bool = False) -> list[int]:
+        """Numbers of the finished versions, or of all folders."""
         fs, base = hadoop_fs(self.spark, f"{self.root}/{name}")
         if not fs.exists(base):
             return []
@@ -84,13 +99,17 @@ class TableStore:
             entry = status.getPath().getName()
             if entry.startswith("v") and entry[1:].isdigit():
                 marker = status.getPath().suffix("/_SUCCESS")
-                if fs.exists(marker):
+                if unfinished or fs.exists(marker):
                     found.append(int(entry[1:]))
         return sorted(found)
 
     def exists(self, name: str) -> bool:
         return bool(self._versions(name))
 
+    def _next_path(self, name: str) -> str:
+        """Path after the last version, whether or not that one was finished."""
+        return self.path(name, max(self._versions(name, unfinished=True), default=0) + 1)
+
     def path(self, name: str, version: int) -> str:
         return f"{self.root}/{name}/v{version:06d}"
 
@@ -103,25 +122,17 @@ class TableStore:
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as the next version of ``name`` and return it read back."""
-        versions = self._versions(name)
-        target = self.path(name, (versions[-1] + 1) if versions else 1)
+        target = self._next_path(name)
         df.write.mode("errorifexists").parquet(target)
         return self.spark.read.parquet(target)
 
     def write_partitioned(self, name: str, df: DataFrame, column: str) -> DataFrame:
         """Like ``write``, with one folder per value of ``column`` so readers
         filtering on it scan only that folder."""
-        versions = self._versions(name)
-        target = self.path(name, (versions[-1] + 1) if versions else 1)
+        target = self._next_path(name)
         df.write.mode("errorifexists").partitionBy(column).parquet(target)
         return self.spark.read.parquet(target)
 
-    def seed(self, name: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` as the first version unless ``name`` already exists."""
-        if self.exists(name):
-            return self.read(name)
-        return self.write(name, df)
-
 
 def merge_by_key(old: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
     """Keyed upsert: every old row whose key is absent from ``batch``, plus ``batch``.
@@ -149,11 +160,3 @@ def reject_repeated_keys(batch: DataFrame, keys: list[str], what: str) -> None:
         shown = {k: repeated[0][k] for k in keys}
         raise ValueError(f"{what} batch repeats key {shown}")
 
-
-def upsert(store: TableStore, name: str, batch: DataFrame, keys: list[str],
-           check_unique: bool = True) -> DataFrame:
-    """Merge ``batch`` into table ``name`` of ``store`` and persist the result."""
-    if check_unique:
-        reject_repeated_keys(batch, keys, name)
-    merged = merge_by_key(store.read(name), batch, keys)
-    return store.write(name, merged)

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from castdesk.sources.store import TableStore, lasting_root
+
 # Declared schema of every table the jobs read or write.
 SCHEMAS: dict[str, T.StructType] = {
     "programs": T.StructType([
@@ -130,7 +132,8 @@ class Tables:
     """Lazy accessor for the tables of one tables directory.
 
     ``Tables(spark, path).podcasts`` reads and validates ``podcasts`` on first
-    use; nothing is scanned until an action runs.
+    use; nothing is scanned until an action runs.  A table that a job has stored
+    in the session's lasting store is read there.
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str):
@@ -142,5 +145,9 @@ class Tables:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
         if name not in self._cache:
-            self._cache[name] = load_table(self.spark, self.tables_dir, name)
+            root = lasting_root(self.spark, self.tables_dir)
+            if root and (store := TableStore(self.spark, root)).exists(name):
+                self._cache[name] = validate(store.read(name), name)
+            else:
+                self._cache[name] = load_table(self.spark, self.tables_dir, name)
         return self._cache[name]

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from castdesk.sources.store import TableStore, merge_by_key, new_run_root, reject_repeated_keys
+from castdesk.sources.store import (TableStore, lasting_root, merge_by_key, new_run_root,
+                                    reject_repeated_keys)
 from castdesk.sources.tables import load_table, validate
 
 
@@ -21,7 +22,8 @@ class WorkingTables:
                  label: str = "run"):
         self.spark = spark
         self.tables_dir = tables_dir
-        self.store = TableStore(spark, store_dir or new_run_root(spark, label))
+        self.store = TableStore(spark, store_dir or lasting_root(spark, tables_dir)
+                                or new_run_root(spark, label))
 
     def read(self, name: str) -> DataFrame:
         if self.store.exists(name):

@@ -33,6 +33,6 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     scratch = tempfile.mkdtemp(prefix="castdesk-tests-")
     session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
-    session.conf.set("castdesk.store.dir", os.path.join(scratch, "store"))
+    session.conf.set("castdesk.model.backend", "extractive")
     yield session
     session.stop()

@@ -26,7 +26,7 @@ def _air(podcast: str):
         return None
 
 
-def brute_force(rows, opening=10, window=3, min_shared=4):
+def brute_force(rows, min_share=0.5):
     """The rerun rule written out with plain loops."""
     latest = {}
     for podcast, seg_id, text, at in rows:
@@ -34,36 +34,30 @@ def brute_force(rows, opening=10, window=3, min_shared=4):
         if key not in latest or (at, text or "") > (latest[key][0], latest[key][1] or ""):
             latest[key] = (at, text)
     episodes = {}
-    for (podcast, seg_id), (_, text) in sorted(latest.items()):
-        if text is None or not _comparable(text):
-            continue
-        episodes.setdefault(podcast, []).append(_comparable(text))
-    fingerprints = {}
-    for podcast, texts in episodes.items():
-        texts = texts[:opening]
-        runs = [tuple(texts[i:i + window]) for i in range(len(texts) - window + 1)]
-        if runs:
-            fingerprints[podcast] = runs
+    for (podcast, _), (_, text) in latest.items():
+        if text is not None and _comparable(text):
+            episodes.setdefault(podcast, set()).add(_comparable(text))
 
     def order(p):
         d = _air(p)
         return (d is None, d or dt.date.min, p)
 
     first = {}
-    for podcast in sorted(fingerprints, key=order):
-        for f in fingerprints[podcast]:
-            first.setdefault(f, podcast)
+    for podcast in sorted(episodes, key=order):
+        for text in episodes[podcast]:
+            first.setdefault(text, podcast)
     out = set()
-    for podcast, runs in fingerprints.items():
+    for podcast, texts in episodes.items():
         credit = {}
-        for f in set(runs):
-            head = first[f]
-            if head != podcast:
-                credit[head] = credit.get(head, 0) + 1
-        best = [(-n, order(h), h) for h, n in credit.items() if n >= min_shared]
-        if best:
-            n, _, head = min(best)
-            out.add((podcast, _air(podcast), head, _air(head), -n, len(runs)))
+        for text in texts:
+            if first[text] != podcast:
+                credit[first[text]] = credit.get(first[text], 0) + 1
+        if credit:
+            head = min(credit, key=lambda h: (-credit[h], order(h)))
+            shared = len(texts & episodes[head])
+            if shared / len(texts) >= min_share:
+                out.add((podcast, _air(podcast), head, _air(head), shared, len(texts),
+                         shared / len(texts)))
     return out
 
 
@@ -108,21 +102,26 @@ def _rows():
     return rows
 
 
-@pytest.mark.parametrize("min_shared", [1, 2, 4, 8])
-def test_reruns_equal_brute_force(spark, min_shared):
+@pytest.mark.parametrize("min_share", [0.01, 0.5, 0.9, 1.0])
+def test_reruns_equal_brute_force(spark, min_share):
     rows = _rows()
     df = spark.createDataFrame(rows, TRANSCRIPTS).repartition(7)
     got = {tuple(r) for r in tr.rerun_originals(
-        tr.opening_windows(tr.current_segments(df)), min_shared).collect()}
-    assert got == brute_force(rows, min_shared=min_shared)
-
-
-def test_reruns_default_rule(spark):
-    df = spark.createDataFrame(_rows(), TRANSCRIPTS)
-    got = {r.podcast: r.original
-           for r in tr.rerun_originals(tr.opening_windows(tr.current_segments(df))).collect()}
-    assert got == {"show_2024-01-05": "show_2024-01-01", "other_2024-02-01": "show_2024-01-01",
-                   "nodate_key": "show_2024-01-01", "zshow_2024-01-01": "show_2024-01-01"}
+        tr.segment_prints(tr.current_segments(df)), min_share).collect()}
+    assert got == brute_force(rows, min_share)
+
+
+def test_a_copied_opening_is_no_rerun_and_a_full_copy_is_found(spark):
+    own = [f"own words {k}." for k in range(40)]
+    rows = (_episode("first_2024-01-01", WORDS)
+            # opens like the first episode and then goes its own way
+            + _episode("second_2024-01-08", WORDS + own)
+            # a full copy of the second, copied opening included
+            + _episode("third_2024-01-15", WORDS + own))
+    df = spark.createDataFrame(rows, TRANSCRIPTS)
+    got = {r.podcast: (r.original, r.share)
+           for r in tr.rerun_originals(tr.segment_prints(tr.current_segments(df))).collect()}
+    assert got == {"third_2024-01-15": ("second_2024-01-08", 1.0)}
 
 
 def test_comparable_text(spark):
