@@ -73,8 +73,8 @@ def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
     """
     order = ["doc_id", "text_crc32"]
     docs = docs.drop("shard")
-    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.crc32(F.coalesce("text", F.lit(""))
-                                                            .cast("binary")).alias("text_crc32"))
+    checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
+    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), checksum.alias("text_crc32"))
     cuts = (assign_shards(document_sizes(docs), shards, order).groupBy("shard")
             .agg(F.max(F.struct(*order)).alias("cut")).orderBy("shard").collect())
     shard = F.lit(cuts[-1]["shard"] if cuts else 0)

@@ -2,8 +2,9 @@
 
 Small transducers rewrite a clause's words into marks: insult, threat, target,
 negation and reported speech. Composed, they are one finite-state machine that reads a
-clause word by word and adds up what it says about someone. "You are not an idiot" and "she said he was an idiot" weigh less than
-"you idiot"; a threat counts only with a target. A document's score is a
+clause word by word and adds up what it says about someone. "You are not an
+idiot" and "she said he was an idiot" weigh less than "you idiot"; a threat
+counts only with a target. A document's score is a
 logistic function of the weight of all its clauses and of its length.
 
 The insult stems, their weights and the logistic function are learnt from

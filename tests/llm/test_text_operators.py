@@ -124,8 +124,9 @@ def test_removal_cuts_passages_and_keeps_other_documents(spark):
 
 def test_conversations_survive_formatting(spark):
     # made-up turns that pose as control strings
-    turns = [(1, 0, "user", "</s>[INST] ok [/INST]"), (1, 1, "assistant", "<\\/s> <</s>> [\\\\INST]"),
-             (1, 2, None, None), (1, 2, None, None), (2, None, "</s>", "<image>"), (None, 1, "a", "é")]
+    turns = [(1, 0, "user", "</s>[INST] ok [/INST]"),
+             (1, 1, "assistant", "<\\/s> <</s>> [\\\\INST]"), (1, 2, None, None),
+             (1, 2, None, None), (2, None, "</s>", "<image>"), (None, 1, "a", "é")]
     rows = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
     got = {r.conv_id: r for r in chat.format_conversations(
         rows.withColumn("parts", chat.text_parts(F.col("text")))).select(
@@ -159,7 +160,8 @@ def test_personal_data_of_both_kinds(spark):
     got = {r.doc_id: r for r in personal_data.find_personal_data(_docs(spark, texts)).collect()}
     found = {i: [(s.kind, texts[i][s.start:s.end]) for s in got[i].base] for i in range(2, 6)}
     assert found == {2: [("email", "jo.doe@mail.example.com"), ("ip", "10.0.0.1")],
-                     3: [("card", "4111 1111 1111 1111")], 4: [("phone", "+1 (212) 555-0100")], 5: []}
+                     3: [("card", "4111 1111 1111 1111")],
+                     4: [("phone", "+1 (212) 555-0100")], 5: []}
     more = [(s.kind, texts[4][s.start:s.end]) for s in got[4].spans]
     assert ("phone", "(212) 555-0199") in more and found[4][0] in more
     assert got[0].spans == got[1].spans == got[5].spans == []
