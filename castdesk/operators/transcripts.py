@@ -96,14 +96,6 @@ def split_sections(transcripts: DataFrame, limit: int = tx.SECTION_LIMIT,
                     F.expr(f"{int(total)} div sections").cast("int").alias("budget")))
 
 
-def section_stats(sections: DataFrame) -> DataFrame:
-    """Per podcast: section count and least and greatest section length."""
-    return sections.groupBy("podcast").agg(
-        F.count(F.lit(1)).cast("int").alias("sections"),
-        F.min("chars").cast("int").alias("min_section_chars"),
-        F.max("chars").cast("int").alias("max_section_chars"))
-
-
 def comparable_text(col: str | Column) -> Column:
     """Lower-case letters and digits of a text, words joined by one space.
 

@@ -7,12 +7,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castdesk.functions.text import SECTION_LIMIT, episode_label, word_count
+from castdesk.functions.text import SECTION_LIMIT, episode_label, sections, word_count
 from castdesk.operators import episodes as eps_ops
 from castdesk.operators import transcripts as ops
 from castdesk.plans.sql import (ASSEMBLED_CTE, DONE_CTE, EPISODES_CTE, SECTIONS_CTE,
                                 SEGMENTS_CTE)
-from castdesk.sources.store import TableStore, new_run_root
+from castdesk.sources.store import TableStore, checkpoint_dir, new_run_root
 from castdesk.sources.tables import Tables
 
 DEFAULT_SINCE = eps_ops.DEFAULT_SINCE
@@ -133,7 +133,7 @@ def episode_segments(spark: SparkSession, tables_dir: str,
     """Current transcript segments of the recent pending episodes."""
     t = Tables(spark, tables_dir)
     keys = eps_ops.recent_pending(t.podcasts, t.articles, since).select("podcast")
-    return ops.current_segments(t.transcripts).join(keys, "podcast", "left_semi")
+    return ops.current_segments(t.transcripts.join(keys, "podcast", "left_semi"))
 
 
 EPISODE_SEGMENTS_SQL = f"""
@@ -147,16 +147,17 @@ WHERE podcast IN (SELECT podcast FROM ep WHERE date > DATE '2024-02-16'
 def text_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-episode size metrics of transcripts, sections and stored articles."""
     t = Tables(spark, tables_dir)
-    asm = _assembled(t)
-    stats = ops.section_stats(ops.split_sections(asm))
+    cut = _assembled(t).select("podcast", word_count("transcript").alias("words"),
+                               F.length("transcript").cast("bigint").alias("chars"),
+                               F.transform(sections("transcript"), F.length).alias("_lengths"))
     art = eps_ops.least_article_rows(t.articles).select(
         "podcast", F.length("article").cast("int").alias("article_chars"),
         F.length("headline").cast("int").alias("headline_chars"))
-    return (asm.select("podcast", word_count("transcript").alias("words"),
-                       F.length("transcript").cast("bigint").alias("chars"))
-            .join(stats, "podcast").join(art, "podcast", "left")
-            .select("podcast", "words", "chars", "sections", "min_section_chars",
-                    "max_section_chars", "article_chars", "headline_chars"))
+    return (cut.join(art, "podcast", "left")
+            .select("podcast", "words", "chars", F.size("_lengths").alias("sections"),
+                    F.array_min("_lengths").alias("min_section_chars"),
+                    F.array_max("_lengths").alias("max_section_chars"),
+                    "article_chars", "headline_chars"))
 
 
 TEXT_STATS_SQL = f"""
@@ -205,12 +206,12 @@ def section_length_quantiles(spark: SparkSession, tables_dir: str,
 def blank_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Episodes whose transcript is missing or only white space."""
     t = Tables(spark, tables_dir)
-    asm = _assembled(t).select("podcast", "transcript")
+    visible = ops.current_segments(t.transcripts).groupBy("podcast").agg(
+        F.max(F.col("text_en").rlike(r"\S")).alias("_visible"))
     eps = eps_ops.episodes(t.podcasts).select("podcast")
-    joined = eps.join(asm, "podcast", "left")
-    return (joined.filter(F.col("transcript").isNull()
-                          | F.col("transcript").rlike(r"^\s*$"))
-            .select("podcast", F.when(F.col("transcript").isNull(), F.lit("no_segments"))
+    return (eps.join(visible, "podcast", "left")
+            .filter(~F.coalesce("_visible", F.lit(False)))
+            .select("podcast", F.when(F.col("_visible").isNull(), F.lit("no_segments"))
                     .otherwise(F.lit("blank_text")).alias("reason")))
 
 
@@ -251,16 +252,16 @@ def corrected_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     has both NULL and non-NULL text.  Computed with partial aggregates only.
     """
     t = Tables(spark, tables_dir)
-    per_id = t.transcripts.groupBy("podcast", "id").agg(
+    done = eps_ops.done_episodes(t.articles).select("podcast")
+    finished = t.transcripts.join(done, "podcast", "left_semi")
+    per_id = finished.groupBy("podcast", "id").agg(
         F.min("text_en").alias("_lo"), F.max("text_en").alias("_hi"),
         F.max(F.col("text_en").isNull()).alias("_null"),
         F.max("ingested_at").alias("_last"))
     changed = per_id.filter((F.col("_lo") != F.col("_hi"))
                             | (F.col("_null") & F.col("_lo").isNotNull()))
-    done = eps_ops.done_episodes(t.articles).select("podcast")
-    return (changed.join(done, "podcast", "left_semi")
-            .groupBy("podcast").agg(F.count(F.lit(1)).alias("changed"),
-                                    F.max("_last").alias("last_change")))
+    return changed.groupBy("podcast").agg(F.count(F.lit(1)).alias("changed"),
+                                          F.max("_last").alias("last_change"))
 
 
 CORRECTED_SEGMENTS_SQL = f"""
@@ -337,14 +338,17 @@ def episode_size_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Shows before a run which episodes dominate the work (one episode can
     hold a large part of all segments), to size partitions and model
-    concurrency.  The total is one number, fetched by a global aggregate
-    over the current segments before the per-episode pass.
+    concurrency.  ``chars`` counts the space between segments too.  The
+    sizes are kept in the checkpoint folder, where their total is taken.
     """
     t = Tables(spark, tables_dir)
-    total = ops.current_segments(t.transcripts).agg(F.count(F.lit(1))).first()[0] or 0
-    asm = _assembled(t)
-    return asm.select("podcast", "segments", F.length("transcript").cast("bigint").alias("chars"),
-                      (F.col("segments") / F.lit(max(total, 1))).alias("share"))
+    checkpoint_dir(spark)
+    sizes = ops.current_segments(t.transcripts).groupBy("podcast").agg(
+        F.count(F.lit(1)).alias("segments"),
+        (F.sum(F.length("text_en") + 1) - 1).alias("chars")).checkpoint()
+    total = sizes.agg(F.sum("segments")).first()[0] or 1
+    return sizes.select("podcast", "segments", "chars",
+                        (F.col("segments") / F.lit(total)).alias("share"))
 
 
 EPISODE_SIZE_SHARE_SQL = f"""
