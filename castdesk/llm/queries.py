@@ -113,8 +113,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of each document, learnt from the labels of four folds out of five."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = _table(spark, tables_dir, "labels").select("doc_id", "toxic")
-    grammar = toxicity.learn_grammar(
-        docs.join(labels.filter(_fold(5) != 0), "doc_id").select("text", "toxic"))
+    grammar = toxicity.learn_grammar(docs, labels.filter(_fold(5) != 0))
     scored = toxicity.score_toxicity(docs.withColumn("held_out", F.coalesce(
         _fold(5) == 0, F.lit(False))), grammar)
     return scored.select("doc_id", "held_out", F.col("toxicity").alias("score"),

@@ -109,27 +109,32 @@ class Grammar:
         return total
 
 
-def learn_grammar(labelled: DataFrame, least_evidence: float = 35.0) -> Grammar:
-    """Learn insult stems from rows of ``text`` and ``toxic`` (0 or 1).
+def learn_grammar(docs: DataFrame, labels: DataFrame, least_evidence: float = 35.0) -> Grammar:
+    """Learn insult stems from ``docs`` by their ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
     Evidence for a stem is counted in distinct contexts (the words next to it),
     so a document and its copies count once. A stem is kept if the likelihood
     ratio of its counts exceeds ``least_evidence`` in favour of toxic
-    documents. At most about LEARN_DOCUMENTS documents of either class are
-    read, chosen by a hash of their text. Rows with a null are passed over.
-    Without labels, the built-in insults remain.
+    documents. At most about LEARN_DOCUMENTS labels of either class are used,
+    chosen by a hash of their id. Labels and documents with a null are passed
+    over. Without documents of both classes, the built-in insults remain.
     """
-    rows = labelled.select("text", "toxic").filter("text is not null and toxic is not null")
-    counts = {r["toxic"]: r["n"] for r in rows.groupBy("toxic").agg(
-        F.count(F.lit(1)).alias("n")).filter(F.col("toxic").isin(0, 1)).collect()}
+    labels = labels.select("doc_id", "toxic").filter("doc_id is not null and toxic in (0, 1)")
+    counts = {r["toxic"]: r["n"] for r in labels.groupBy("toxic").agg(
+        F.count(F.lit(1)).alias("n")).collect()}
     toxic, clean = counts.get(1, 0), counts.get(0, 0)
     stems = {word: 5.0 for word in INSULTS}
     if not toxic or not clean:
         return Grammar(stems)
     share = F.when(F.col("toxic") == 1, LEARN_DOCUMENTS / toxic).otherwise(LEARN_DOCUMENTS / clean)
-    chosen = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20)
-    sample = stage(rows.filter(chosen).repartition(rows.sparkSession.sparkContext
-                                                   .defaultParallelism), "toxicity-sample")
+    chosen = labels.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
+    # the chosen labels are few at any size, so the other texts stay where they are
+    sample = stage(docs.select("doc_id", "text").filter("text is not null")
+                   .join(F.broadcast(chosen), "doc_id").select("text", "toxic")
+                   .repartition(docs.sparkSession.sparkContext.defaultParallelism),
+                   "toxicity-sample")
+    if sample.select("toxic").distinct().count() < 2:
+        return Grammar(stems)
     stems |= _learn_stems(sample, least_evidence)
     return Grammar(stems, _fit_curve(sample, Grammar(stems), toxic / clean))
 

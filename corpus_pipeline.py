@@ -19,9 +19,7 @@ SHARDS = 16
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the clause grammar, learnt from ``labels``, does not call toxic."""
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
-    grammar = toxicity.learn_grammar(docs.select("doc_id", "text").join(labels, "doc_id")
-                                     .select("text", "toxic"))
+    grammar = toxicity.learn_grammar(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return toxicity.score_toxicity(docs, grammar).filter(F.col("toxicity") < TOXIC).select(
         *docs.columns)
 

@@ -182,8 +182,10 @@ def test_toxicity_reads_clauses(spark):
 
 
 def test_toxicity_without_labels_keeps_the_built_in_insults(spark):
-    empty = spark.createDataFrame([], "text string, toxic int")
-    assert toxicity.learn_grammar(empty).stems.keys() == set(toxicity.INSULTS)
+    docs = _docs(spark, ["a harmless text", None])
+    for rows in ([], [(0, 1)], [(0, 0), (1, 1)], [(7, 0), (8, 1), (None, 1), (0, None)]):
+        labels = spark.createDataFrame(rows, "doc_id long, toxic int")
+        assert toxicity.learn_grammar(docs, labels).stems.keys() == set(toxicity.INSULTS)
 
 
 def test_forward_sums_all_segmentations():
