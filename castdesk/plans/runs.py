@@ -32,6 +32,7 @@ from castdesk.operators import replies as rep_ops
 from castdesk.operators import transcripts as tr_ops
 from castdesk.operators.backends import extractive_backend
 from castdesk.operators.inference import TEMPERATURE, generate_text, stage
+from castdesk.plans.transcripts import corrected_episodes
 from castdesk.sources.working import WorkingTables
 
 BACKEND_CONF = "castdesk.model.backend"
@@ -419,6 +420,40 @@ def redo_recent_episodes(spark: SparkSession, tables_dir: str, backend=None,
     return summarize_recent_episodes(spark, tables_dir, backend, store_dir, redo=True)
 
 
+def redo_chosen_episodes(spark: SparkSession, tables_dir: str, backend=None,
+                         store_dir: str | None = None, keys: DataFrame | None = None,
+                         settings: RunSettings | None = None) -> DataFrame:
+    """Regenerate and store chosen episodes, whatever their date and state.
+
+    ``keys`` has a column ``podcast``; by default these are the finished episodes
+    whose transcript was corrected later.  ``newest`` is refreshed for the
+    programs of the episodes written.  The stored table ``skipped_episodes``
+    says why the other keys gave no article; their stored rows stay.
+    """
+    run = Run(spark, tables_dir, backend, store_dir, settings, label="redo_chosen_episodes")
+    t = run.tables
+    keys = corrected_episodes(t) if keys is None else keys
+    keys = t.store.write("chosen_episodes", keys.select("podcast").distinct())
+    every = eps_ops.episodes(t.podcasts)
+    known = every.join(keys, "podcast", "left_semi")
+    work = t.store.write("chosen_work", _work_with_labels(t, known))
+    batch = store_results(run, summarize(run, work))
+    programs = known.join(batch.select("podcast"), "podcast", "left_semi").select("program")
+    newest = eps_ops.newest_per_program(every.join(programs, "program", "left_semi"))
+    t.upsert("newest", newest.select("podcast", "program"), ["program"])
+    condensed = t.store.read("combined").filter(~F.col("combined").rlike(r"^\s*$"))
+    reason = (F.when(F.col("_known").isNull(), "unknown_episode")
+              .when(F.col("_named").isNull(), "unknown_program")
+              .when(F.col("_text").isNull(), "no_text").otherwise("failed_call"))
+    t.overwrite("skipped_episodes", (
+        keys.join(batch.select("podcast"), "podcast", "left_anti")
+        .join(known.select("podcast", F.lit(True).alias("_known")), "podcast", "left")
+        .join(work.select("podcast", F.lit(True).alias("_named")), "podcast", "left")
+        .join(condensed.select("podcast", F.lit(True).alias("_text")), "podcast", "left")
+        .select("podcast", reason.alias("reason"))))
+    return batch
+
+
 def backfill_missing_images(spark: SparkSession, tables_dir: str, backend=None,
                             store_dir: str | None = None) -> DataFrame:
     """Find and store an image for stored articles that lack a usable one.

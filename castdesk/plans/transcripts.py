@@ -251,7 +251,11 @@ def corrected_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     texts, NULL counting as one: its least and greatest texts differ, or it
     has both NULL and non-NULL text.  Computed with partial aggregates only.
     """
-    t = Tables(spark, tables_dir)
+    return corrected_episodes(Tables(spark, tables_dir))
+
+
+def corrected_episodes(t) -> DataFrame:
+    """``corrected_segments`` over the tables ``t``."""
     done = eps_ops.done_episodes(t.articles).select("podcast")
     finished = t.transcripts.join(done, "podcast", "left_semi")
     per_id = finished.groupBy("podcast", "id").agg(

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from castdesk.functions.prompts import requests
 from castdesk.operators.inference import generate_text
-from castdesk.plans import runs
+from castdesk.plans import episodes, runs, transcripts
+from castdesk.sources.store import TableStore
+from castdesk.sources.tables import load_table
 from tests.conftest import data_dir
 
 
@@ -58,3 +60,20 @@ def test_resume_then_run_is_consistent(spark):
     assert sorted(map(tuple, again["articles"].collect())) == \
         sorted(map(tuple, out["articles"].collect()))
     assert batch > 0
+
+
+def test_chosen_episodes_are_redone_and_others_left_alone(spark):
+    tables = data_dir("sf0.001")
+    store = TableStore(spark, tempfile.mkdtemp(prefix="castdesk-test-redo-"))
+    before = load_table(spark, tables, "articles")
+    done = sorted(r.podcast for r in episodes.episode_program(spark, tables).join(
+        episodes.completed_articles(spark, tables), "podcast", "left_semi").join(
+        transcripts.blank_episodes(spark, tables), "podcast", "left_anti").collect())
+    keys = spark.createDataFrame([(done[0],), (done[0],), ("nosuch_2024-01-01",)], "podcast string")
+    got = runs.redo_chosen_episodes(spark, tables, runs.extractive_backend, store.root, keys)
+    assert [r.podcast for r in got.collect()] == [done[0]]
+    assert [tuple(r) for r in store.read("skipped_episodes").collect()] == \
+        [("nosuch_2024-01-01", "unknown_episode")]
+    others = F.col("podcast") != done[0]
+    assert store.read("articles").filter(others).exceptAll(before.filter(others)).isEmpty()
+    assert before.filter(others).exceptAll(store.read("articles").filter(others)).isEmpty()
