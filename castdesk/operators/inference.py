@@ -3,7 +3,7 @@
 ``generate_text`` sends every request row to a user-supplied text backend
 inside ``mapInPandas``: each task builds one backend from a picklable
 factory, calls it for its rows (optionally from a few threads) and returns
-each row with ``output`` or ``error``.  A failing call fails only its row.
+the row's key with ``output`` or ``error``.  A failing call fails only its row.
 The number of partitions times the per-task concurrency bounds the calls in
 flight.  Model output is not repeatable, so callers stage it (write it and
 read it back) before using it twice.
@@ -17,27 +17,27 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from castdesk.functions.prompts import DEFAULT_PROMPTS, Prompts, with_messages
+
 # Sampling temperature of every request.
 TEMPERATURE = 0.9
 
-MESSAGE = T.StructType([T.StructField("role", T.StringType()),
-                        T.StructField("content", T.StringType())])
-REQUEST_FIELDS = [
+REQUEST_KEY = ["podcast", "task", "section_no", "attempt"]
+# Results carry a digest of the request in place of its text.
+RESULT_SCHEMA = T.StructType([
     T.StructField("podcast", T.StringType()),
     T.StructField("task", T.StringType()),
     T.StructField("section_no", T.IntegerType()),
     T.StructField("attempt", T.IntegerType()),
-    T.StructField("text", T.StringType()),
     T.StructField("budget", T.IntegerType()),
-    T.StructField("messages", T.ArrayType(MESSAGE)),
-]
-REQUEST_SCHEMA = T.StructType(REQUEST_FIELDS)
-RESULT_SCHEMA = T.StructType(REQUEST_FIELDS + [
+    T.StructField("request", T.StringType()),
     T.StructField("output", T.StringType()),
     T.StructField("error", T.StringType()),
     T.StructField("replied_at", T.TimestampType()),
@@ -54,6 +54,8 @@ def _call_rows(factory: Callable[[], object], temperature: float, concurrency: i
         backend = factory()
 
         def one(row):
+            if isinstance(row["output"], str):
+                return row["output"], None, row["replied_at"]
             request = {
                 "task": row["task"], "text": row["text"], "budget": row["budget"],
                 "attempt": row["attempt"], "temperature": temperature,
@@ -75,7 +77,8 @@ def _call_rows(factory: Callable[[], object], temperature: float, concurrency: i
                     part = pdf.iloc[start:start + chunk]
                     rows = part.to_dict("records")
                     results = list(pool.map(one, rows)) if pool else [one(r) for r in rows]
-                    out = part.copy()
+                    out = part[["podcast", "task", "section_no", "attempt", "budget",
+                                "request"]].copy()
                     out["output"] = [r[0] for r in results]
                     out["error"] = [r[1] for r in results]
                     out["replied_at"] = pd.to_datetime([r[2] for r in results], utc=True)
@@ -126,21 +129,39 @@ def ship_package(spark) -> None:
     sc._castdesk_shipped = True
 
 
+def _with_known(requests: DataFrame, known: DataFrame | None) -> DataFrame:
+    """Requests with the ``output`` and ``replied_at`` of an equal, answered request."""
+    if known is None:
+        return requests.withColumns({"output": F.lit(None).cast("string"),
+                                     "replied_at": F.lit(None).cast("timestamp")})
+    key = [*REQUEST_KEY, "request"]
+    answers = (known.filter(F.col("output").isNotNull()).groupBy(*key)
+               .agg(F.max(F.struct("replied_at", "output")).alias("_answer")))
+    same = reduce(and_, (requests[c].eqNullSafe(answers[c]) for c in key))
+    return requests.join(answers, same, "left").select(
+        *[requests[c] for c in requests.columns], "_answer.output", "_answer.replied_at")
+
+
 def generate_text(requests: DataFrame, backend_factory: Callable[[], object],
                   partitions: int | None = None, concurrency: int = 1, chunk: int = 16,
-                  temperature: float = TEMPERATURE) -> DataFrame:
+                  temperature: float = TEMPERATURE, prompts: Prompts = DEFAULT_PROMPTS,
+                  known: DataFrame | None = None) -> DataFrame:
     """Call the backend for every request row; adds ``output``, ``error``, ``replied_at``.
 
     Rows are hash-partitioned on (podcast, task, section_no, attempt) so the
     sections of one long episode spread over many tasks.  ``partitions``
-    defaults to the session's shuffle partition count.
+    defaults to the session's shuffle partition count.  Messages are built after
+    that shuffle.  A request that ``known`` results already answer, with the same
+    text, budget and prompts, takes that answer without a call.
     """
     ship_package(requests.sparkSession)
     n = partitions or int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = requests.select(*[f.name for f in REQUEST_FIELDS]).repartition(
-        n, "podcast", "task", "section_no", "attempt")
-    return spread.mapInPandas(_call_rows(backend_factory, temperature, concurrency, chunk),
-                              RESULT_SCHEMA)
+    digest = F.sha2(F.to_json(F.struct(F.lit(repr(prompts)).alias("prompts"), "budget", "text")),
+                    256)
+    spread = _with_known(requests.withColumn("request", digest), known).repartition(
+        n, *REQUEST_KEY)
+    return with_messages(spread, prompts).mapInPandas(
+        _call_rows(backend_factory, temperature, concurrency, chunk), RESULT_SCHEMA)
 
 
 def stage(df: DataFrame, store, name: str, base_id: int = 0) -> DataFrame:

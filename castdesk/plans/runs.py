@@ -5,9 +5,8 @@ All episodes of a run move through each stage together: one batch-inference
 pass per stage, not one per episode, so the number of Spark jobs does not
 grow with the number of episodes.  Every model stage is staged (written and
 read back) before later stages use it, so a recomputed plan never calls the
-model twice or sees a different reply.  Each stage's replies are kept in the
-run's store in the ``model_replies`` layout, which lets a stopped run be
-inspected and resumed.
+model twice or sees a different reply.  A run that stops before its results
+are stored is continued by the next one of its kind (see ``open_runs``).
 
 The text backend comes from the ``backend`` argument (a factory), else from
 the session setting ``castdesk.model.backend``: ``module:function``, or
@@ -18,12 +17,14 @@ from __future__ import annotations
 
 import datetime as dt
 import importlib
+import uuid
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castdesk.functions.prompts import DEFAULT_PROMPTS, Prompts, requests
+from castdesk.functions.prompts import DEFAULT_PROMPTS, Prompts, requests, with_messages
 from castdesk.functions.sentiment import parse_reply
 from castdesk.functions.text import SECTION_LIMIT, episode_label
 from castdesk.operators import episodes as eps_ops
@@ -32,6 +33,7 @@ from castdesk.operators import replies as rep_ops
 from castdesk.operators import transcripts as tr_ops
 from castdesk.operators.backends import extractive_backend
 from castdesk.operators.inference import TEMPERATURE, generate_text, stage
+from castdesk.plans import open_runs
 from castdesk.plans.transcripts import corrected_episodes
 from castdesk.sources.working import WorkingTables
 
@@ -70,33 +72,32 @@ class Run:
 
     def __init__(self, spark: SparkSession, tables_dir: str, backend=None,
                  store_dir: str | None = None, settings: RunSettings | None = None,
-                 label: str = "run"):
+                 label: str = "run", continues: bool = False):
         self.spark = spark
         self.tables = WorkingTables(spark, tables_dir, store_dir, label)
         self.backend = resolve_backend(spark, backend)
         self.settings = settings or RunSettings()
+        self.label = label
+        self.run_id = (open_runs.start(self.tables.store, label) if continues
+                       else uuid.uuid4().hex[:12])
         self._stages = 0
         self.staged: list[DataFrame] = []
 
     def call(self, reqs: DataFrame, name: str) -> DataFrame:
         """Run ``reqs`` through the backend and stage the results as ``name``."""
-        s = self.settings
+        s, store = self.settings, self.tables.store
+        table = open_runs.replies_table(self.run_id, name)
         self._stages += 1
         out = generate_text(reqs, self.backend, s.partitions, s.concurrency,
-                            temperature=s.temperature)
-        staged = stage(out, self.tables.store, f"replies_{name}", self._stages << 52)
+                            temperature=s.temperature, prompts=s.prompts,
+                            known=store.read(table) if store.exists(table) else None)
+        staged = stage(out, store, table, self._stages << 52)
         self.staged.append(staged)
         return staged
 
     def replies(self) -> DataFrame:
         """All staged replies of the run in the ``model_replies`` layout."""
-        cols = ["reply_id", "podcast", "task", "section_no", "attempt",
-                F.col("output").alias("reply"), "error", "replied_at"]
-        out = None
-        for df in self.staged:
-            part = df.select(*cols)
-            out = part if out is None else out.unionByName(part)
-        return out
+        return reduce(DataFrame.unionByName, map(open_runs.in_reply_layout, self.staged))
 
 
 def section_summaries(run: Run, sections: DataFrame) -> DataFrame:
@@ -105,10 +106,9 @@ def section_summaries(run: Run, sections: DataFrame) -> DataFrame:
     Empty sections get '' without a call; a failed call yields '' and the
     episode continues.
     """
-    p = run.settings.prompts
     todo = sections.filter(F.col("chars") > 0)
     done = run.call(requests(todo, "section", "section", budget="budget",
-                             section_no="section_no", prompts=p), "section")
+                             section_no="section_no"), "section")
     called = done.select("podcast", "section_no", "budget",
                          F.coalesce("output", F.lit("")).alias("summary"),
                          (F.coalesce("output", F.lit("")) == "").alias("failed"), "error")
@@ -127,18 +127,16 @@ def condense(run: Run, sections: DataFrame) -> DataFrame:
 def write_articles(run: Run, combined: DataFrame) -> DataFrame:
     """``(podcast, article, error)`` from each non-blank combined summary."""
     usable = combined.filter(~F.col("combined").rlike(r"^\s*$"))
-    out = run.call(requests(usable, "article", "combined", prompts=run.settings.prompts),
-                   "article")
+    out = run.call(requests(usable, "article", "combined"), "article")
     return out.select("podcast", F.col("output").alias("article"), "error")
 
 
 def article_followups(run: Run, articles: DataFrame, combined: DataFrame) -> DataFrame:
     """Headline and first image query from each article, and sentiment from
     each combined summary, in one inference pass.  Returns the staged results."""
-    p = run.settings.prompts
-    reqs = (requests(articles, "headline", "article", prompts=p)
-            .unionByName(requests(articles, "image_query", "article", attempt=1, prompts=p))
-            .unionByName(requests(combined, "sentiment", "combined", prompts=p)))
+    reqs = (requests(articles, "headline", "article")
+            .unionByName(requests(articles, "image_query", "article", attempt=1))
+            .unionByName(requests(combined, "sentiment", "combined")))
     return run.call(reqs, "followups")
 
 
@@ -157,20 +155,22 @@ def find_images_with_model(run: Run, articles: DataFrame, catalog: DataFrame,
 
     Round ``k`` generates a fresh query for every article still without a
     hit and searches the catalog; a failed query uses up its attempt.  After
-    ``max_image_attempts`` rounds the rest get ''.  ``first_round`` may hold
+    ``max_image_attempts`` rounds the rest get ''.  Each round's hits are stored,
+    and no round starts when every article has one.  ``first_round`` may hold
     the staged attempt-1 replies when they were generated together with
     other tasks.
     """
-    p = run.settings.prompts
     pending = articles.select("podcast", "article")
     tried = None
     for k in range(1, run.settings.max_image_attempts + 1):
+        if k > 1 and pending.isEmpty():
+            break
         if k == 1 and first_round is not None:
             out = first_round
         else:
-            out = run.call(requests(pending, "image_query", "article", attempt=k, prompts=p),
+            out = run.call(requests(pending, "image_query", "article", attempt=k),
                            f"image_query_{k}")
-        round_rows = _round_hits(out, catalog)
+        round_rows = run.tables.store.write(f"image_hits_{k}", _round_hits(out, catalog))
         tried = round_rows if tried is None else tried.unionByName(round_rows)
         found = round_rows.filter(F.col("url").isNotNull()).select("podcast")
         pending = pending.join(found, "podcast", "left_anti")
@@ -257,6 +257,7 @@ def store_results(run: Run, res: EpisodeResults) -> DataFrame:
     t.upsert("sentiment", res.sentiment, ["podcast"], check_unique=False)
     t.upsert("podcastsummaries", res.summaries, ["podcast", "type"], check_unique=False)
     t.upsert("articles", batch, ["podcast"])
+    open_runs.finish(t.store, run.label)
     return batch
 
 
@@ -296,12 +297,13 @@ def build_requests(spark: SparkSession, tables_dir: str,
     secs = tr_ops.split_sections(tr_ops.assemble_current(t.transcripts))
     combined = _staged_combined(t)
     arts = _staged_articles(t)
-    return (requests(secs.filter(F.col("chars") > 0), "section", "section", budget="budget",
-                     section_no="section_no", prompts=prompts)
-            .unionByName(requests(combined, "article", "combined", prompts=prompts))
-            .unionByName(requests(combined, "sentiment", "combined", prompts=prompts))
-            .unionByName(requests(arts, "headline", "article", prompts=prompts))
-            .unionByName(requests(arts, "image_query", "article", attempt=1, prompts=prompts)))
+    reqs = (requests(secs.filter(F.col("chars") > 0), "section", "section", budget="budget",
+                     section_no="section_no")
+            .unionByName(requests(combined, "article", "combined"))
+            .unionByName(requests(combined, "sentiment", "combined"))
+            .unionByName(requests(arts, "headline", "article"))
+            .unionByName(requests(arts, "image_query", "article", attempt=1)))
+    return with_messages(reqs, prompts)
 
 
 def generate_text_job(spark: SparkSession, tables_dir: str, backend=None,
@@ -309,13 +311,17 @@ def generate_text_job(spark: SparkSession, tables_dir: str, backend=None,
     """Model output for the article, sentiment, headline and image-query
     requests of the staged replies, one row per request."""
     run = Run(spark, tables_dir, backend, store_dir, label="generate_text")
-    t, p = run.tables, run.settings.prompts
+    t = run.tables
     combined, arts = _staged_combined(t), _staged_articles(t)
-    reqs = (requests(combined, "article", "combined", prompts=p)
-            .unionByName(requests(combined, "sentiment", "combined", prompts=p))
-            .unionByName(requests(arts, "headline", "article", prompts=p))
-            .unionByName(requests(arts, "image_query", "article", attempt=1, prompts=p)))
-    return run.call(reqs, "requests").drop("messages")
+    reqs = (requests(combined, "article", "combined")
+            .unionByName(requests(combined, "sentiment", "combined"))
+            .unionByName(requests(arts, "headline", "article"))
+            .unionByName(requests(arts, "image_query", "article", attempt=1)))
+    reqs = t.store.write("requests", reqs)
+    out = run.call(reqs, "requests")
+    same = out["podcast"].eqNullSafe(reqs["podcast"]) & (out["task"] == reqs["task"])
+    return reqs.join(out, same).select(*[reqs[c] for c in reqs.columns],
+                                       "output", "error", "replied_at")
 
 
 def generate_articles(spark: SparkSession, tables_dir: str, backend=None,
@@ -329,8 +335,7 @@ def generate_headlines(spark: SparkSession, tables_dir: str, backend=None,
                        store_dir: str | None = None) -> DataFrame:
     """A headline from each staged article, stored as returned."""
     run = Run(spark, tables_dir, backend, store_dir, label="generate_headlines")
-    out = run.call(requests(_staged_articles(run.tables), "headline", "article",
-                            prompts=run.settings.prompts), "headline")
+    out = run.call(requests(_staged_articles(run.tables), "headline", "article"), "headline")
     return out.select("podcast", F.col("output").alias("headline"), "error")
 
 
@@ -341,8 +346,7 @@ def generate_image_queries(spark: SparkSession, tables_dir: str, backend=None,
     n = run.settings.max_image_attempts
     arts = _staged_articles(run.tables).withColumn(
         "attempt", F.explode(F.sequence(F.lit(1), F.lit(n))))
-    out = run.call(requests(arts, "image_query", "article", attempt="attempt",
-                            prompts=run.settings.prompts), "image_query")
+    out = run.call(requests(arts, "image_query", "article", attempt="attempt"), "image_query")
     return out.select("podcast", "attempt", F.col("output").alias("query"), "error")
 
 
@@ -363,8 +367,7 @@ def score_sentiment(spark: SparkSession, tables_dir: str, backend=None,
                     store_dir: str | None = None) -> DataFrame:
     """Sentiment of each staged combined summary; valid scores are upserted."""
     run = Run(spark, tables_dir, backend, store_dir, label="score_sentiment")
-    out = run.call(requests(_staged_combined(run.tables), "sentiment", "combined",
-                            prompts=run.settings.prompts), "sentiment")
+    out = run.call(requests(_staged_combined(run.tables), "sentiment", "combined"), "sentiment")
     scores = _scores(out)
     _upsert_scores(run, scores)
     return scores
@@ -379,8 +382,7 @@ def rescore_all_sentiment(spark: SparkSession, tables_dir: str, backend=None,
             .filter((F.col("type") == "full_summary") & F.col("text").isNotNull())
             .groupBy("podcast").agg(F.min("text").alias("summary")))
     work = eps_ops.episodes(t.podcasts).select("podcast").join(sums, "podcast")
-    out = run.call(requests(work, "sentiment", "summary", prompts=run.settings.prompts),
-                   "sentiment")
+    out = run.call(requests(work, "sentiment", "summary"), "sentiment")
     scores = _scores(out)
     _upsert_scores(run, scores)
     return scores
@@ -405,7 +407,7 @@ def summarize_recent_episodes(spark: SparkSession, tables_dir: str, backend=None
     Returns the article rows written by this run.
     """
     run = Run(spark, tables_dir, backend, store_dir, settings,
-              label="redo_recent_episodes" if redo else "summarize_recent_episodes")
+              label="redo_recent_episodes" if redo else open_runs.MAIN_RUN, continues=True)
     t, s = run.tables, run.settings
     eps = eps_ops.recent_episodes(t.podcasts, s.since)
     if not redo:
@@ -430,7 +432,8 @@ def redo_chosen_episodes(spark: SparkSession, tables_dir: str, backend=None,
     programs of the episodes written.  The stored table ``skipped_episodes``
     says why the other keys gave no article; their stored rows stay.
     """
-    run = Run(spark, tables_dir, backend, store_dir, settings, label="redo_chosen_episodes")
+    run = Run(spark, tables_dir, backend, store_dir, settings, label="redo_chosen_episodes",
+              continues=True)
     t = run.tables
     keys = corrected_episodes(t) if keys is None else keys
     keys = t.store.write("chosen_episodes", keys.select("podcast").distinct())

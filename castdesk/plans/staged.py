@@ -195,14 +195,14 @@ SELECT podcast, image, attempt, attempts FROM img
 """
 
 
-def resume_rows(t: Tables) -> DataFrame:
-    """Article rows a stopped run's staged replies complete.
+def resume_rows(t: Tables, replies: DataFrame | None = None) -> DataFrame:
+    """Article rows a stopped run's staged replies (by default ``model_replies``) complete.
 
     Episodes not yet done with both an article and a headline reply; image
     from the staged image queries ('' when none hits); label from the
     episode's program.
     """
-    replies = t.model_replies
+    replies = t.model_replies if replies is None else replies
     art = ops.latest_reply(replies, "article", "article")
     head = ops.latest_reply(replies, "headline", "headline")
     ready = eps_ops.not_done(art.join(head, "podcast"), t.articles)

@@ -3,11 +3,14 @@ second run skips finished episodes."""
 
 from __future__ import annotations
 
+import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from castdesk.functions.prompts import requests
+from castdesk.operators.backends import ExtractiveBackend
 from castdesk.operators.inference import generate_text
 from castdesk.plans import episodes, runs, transcripts
 from castdesk.sources.store import TableStore
@@ -77,3 +80,42 @@ def test_chosen_episodes_are_redone_and_others_left_alone(spark):
     others = F.col("podcast") != done[0]
     assert store.read("articles").filter(others).exceptAll(before.filter(others)).isEmpty()
     assert before.filter(others).exceptAll(store.read("articles").filter(others)).isEmpty()
+
+
+class StoppingBackend:
+    """Extractive replies, with a file for each call, that fails after a stage."""
+
+    def __init__(self, calls: str, fails: str | None):
+        self.calls, self.fails, self.inner = calls, fails, ExtractiveBackend()
+
+    def __call__(self):
+        return self
+
+    def complete(self, request):
+        os.close(tempfile.mkstemp(prefix=f"{request['task']}-", dir=self.calls)[0])
+        if request["task"] == self.fails:
+            os._exit(1)
+        return self.inner.complete(request)
+
+
+def test_a_stopped_run_continues_without_repeated_calls(spark):
+    tables = data_dir("sf0.001")
+    store, plain = (tempfile.mkdtemp(prefix="castdesk-test-stop-") for _ in range(2))
+    first, second = (tempfile.mkdtemp(prefix="castdesk-test-calls-") for _ in range(2))
+    with pytest.raises(Exception, match="(?i)python worker"):
+        runs.summarize_recent_episodes(spark, tables, StoppingBackend(first, "headline"), store)
+    got = runs.summarize_recent_episodes(spark, tables, StoppingBackend(second, None), store)
+    expected = runs.summarize_recent_episodes(spark, tables, runs.extractive_backend, plain)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+    assert {name.split("-")[0] for name in os.listdir(first)} >= {"section", "article", "headline"}
+    assert {name.split("-")[0] for name in os.listdir(second)} == {"headline", "image_query",
+                                                                   "sentiment"}
+
+
+def test_stored_replies_hold_no_request_text(spark):
+    df = spark.createDataFrame([("a", "fine text")], "podcast string, text string")
+    out = generate_text(requests(df, "headline", "text"), flaky_backend, partitions=2)
+    assert not {"text", "messages"} & set(out.columns)
+    again = generate_text(requests(df, "headline", "text"), flaky_backend, partitions=2,
+                          known=out.withColumn("output", F.lit("known")))
+    assert again.first().output == "known"
