@@ -79,6 +79,16 @@ def tokens(text) -> Column:
     return F.array_distinct(F.transform(runs, lambda t: F.lower(t)))
 
 
+# Terms: maximal runs of Unicode letters and decimal digits.
+TERM_PATTERN = r"[\p{L}\p{Nd}]+"
+
+
+def terms(text) -> Column:
+    """Lower-cased terms of ``text`` in order; empty array for NULL text."""
+    runs = F.regexp_extract_all(F.coalesce(_col(text), F.lit("")), F.lit(TERM_PATTERN), 0)
+    return F.transform(runs, F.lower)
+
+
 # A plain integer: optional sign and ASCII digits, white space around allowed.
 INTEGER_PATTERN = r"^\s*([+-]?[0-9]+)\s*$"
 

@@ -458,9 +458,12 @@ def redo_chosen_episodes(spark: SparkSession, tables_dir: str, backend=None,
 
 
 def backfill_missing_images(spark: SparkSession, tables_dir: str, backend=None,
-                            store_dir: str | None = None) -> DataFrame:
+                            store_dir: str | None = None,
+                            keys: DataFrame | None = None) -> DataFrame:
     """Find and store an image for stored articles that lack a usable one.
 
+    ``keys`` with a column ``podcast`` limits the job to chosen episodes.
+
     Candidates are articles with a NULL or empty image and episodes whose
     stored texts have an article but no non-empty image.  Only the image of
     rows without one changes; every other row and value stays.  The article body
@@ -480,6 +483,8 @@ def backfill_missing_images(spark: SparkSession, tables_dir: str, backend=None,
     cand = (no_image_rows.join(no_image_texts, "podcast", "full_outer")
             .select("podcast", F.coalesce("_a1", "_a2").alias("article"))
             .filter(F.col("article").isNotNull()))
+    if keys is not None:
+        cand = cand.join(keys, "podcast", "left_semi")
     found = find_images_with_model(run, cand, t.image_catalog)
     found = t.store.write("image_batch", found)
     hits = found.filter(F.col("image") != "")

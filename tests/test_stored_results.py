@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from castdesk.functions.sentiment import parse_reply
 from castdesk.operators.backends import ExtractiveBackend, extractive_backend
 from castdesk.operators.replies import section_summaries
-from castdesk.plans import episodes, runs
+from castdesk.plans import episodes, maintenance, runs
 from castdesk.sources.store import TableStore
-from castdesk.sources.tables import SCHEMAS
+from castdesk.sources.tables import SCHEMAS, Tables
 from tests.conftest import data_dir
 
 
@@ -52,12 +52,25 @@ def test_image_backfill_keeps_every_article_row(spark):
         spark.createDataFrame(rows.get(name, []), SCHEMAS[name]).write.parquet(
             os.path.join(folder, f"{name}.parquet"))
     store = os.path.join(folder, "store")
+    others = spark.createDataFrame([("news_2024-03-02",)], "podcast string")
+    assert runs.backfill_missing_images(spark, folder, extractive_backend, store, others).isEmpty()
     runs.backfill_missing_images(spark, folder, extractive_backend, store)
     got = {tuple(r) for r in TableStore(spark, store).read("articles").collect()}
     assert got == {("news_2024-03-01", None, "harbour bridge opened", "http://img/new", None),
                    ("news_2024-03-01", "Done", "harbour bridge", "http://img/old", "News")}
 
 
+def test_newest_is_refreshed_for_chosen_programs(spark):
+    tables = data_dir("sf0.001")
+    before = {r.program: r.podcast for r in Tables(spark, tables).newest.collect()}
+    after = {r.program: r.podcast for r in maintenance.refresh_newest(spark, tables).collect()}
+    changed = sorted(p for p in after if after[p] != before.get(p))
+    assert changed
+    got = maintenance.refresh_newest(spark, tables, keys=spark.createDataFrame(
+        [(changed[0],)], "program string"))
+    assert {r.program: r.podcast for r in got.collect()} == before | {changed[0]: after[changed[0]]}
+
+
 SCORES = "'positive': '60%', 'negative': 30, 'neutral': '10'"
 
 
