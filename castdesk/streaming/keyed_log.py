@@ -100,17 +100,23 @@ def remove_batches(spark: SparkSession, log_dir: str, ids) -> None:
             fs.delete(path, True)
 
 
-def latest(log: DataFrame, keys: list[str], keep_batch: bool = False) -> DataFrame:
-    """Per key the row of the greatest batch id (with that id if ``keep_batch``)."""
+def latest(log: DataFrame, keys: list[str], keep_batch: bool = False,
+           order: tuple[str, ...] = ()) -> DataFrame:
+    """Per key the row of the greatest batch id (with that id if ``keep_batch``).
+
+    A log of raw rows, which may arrive late, names the columns that decide
+    before the batch id in ``order``.
+    """
     values = [c for c in log.columns if c not in keys and c != BATCH]
     kept = [BATCH] if keep_batch else []
-    best = F.max(F.struct(F.col(BATCH), *[F.col(c) for c in values]))
+    best = F.max(F.struct(*order, BATCH, *[c for c in values if c not in order]))
     return log.groupBy(*keys).agg(best.alias("_l")).select(
         *keys, *[F.col(f"_l.{c}").alias(c) for c in values + kept])
 
 
 def compact(spark: SparkSession, log_dir: str, base_dir: str, keys: list[str], schema,
-            upto: int, partition_by: list[str] | None = None) -> None:
+            upto: int, partition_by: list[str] | None = None,
+            order: tuple[str, ...] = ()) -> None:
     """Snapshot the latest row per key of batches ``<= upto`` into ``base_dir``.
 
     The snapshot is read back like any batch folder: each row keeps the
@@ -123,7 +129,7 @@ def compact(spark: SparkSession, log_dir: str, base_dir: str, keys: list[str], s
     if done is not None and done >= upto:
         return
     current = latest(read_log(spark, log_dir, schema, base_dir)
-                     .filter(F.col(BATCH) <= F.lit(int(upto))), keys, keep_batch=True)
+                     .filter(F.col(BATCH) <= F.lit(int(upto))), keys, keep_batch=True, order=order)
     writer = current.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
