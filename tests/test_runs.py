@@ -112,6 +112,27 @@ def test_a_stopped_run_continues_without_repeated_calls(spark):
                                                                    "sentiment"}
 
 
+def test_resume_uses_the_replies_of_a_stopped_run(spark, monkeypatch):
+    from castdesk.plans.maintenance import resume_interrupted_run
+
+    def stop(*args):
+        raise RuntimeError("stopped on purpose")
+
+    tables = data_dir("sf0.001")
+    store, plain = (tempfile.mkdtemp(prefix="castdesk-test-own-") for _ in range(2))
+    with monkeypatch.context() as patch:
+        patch.setattr(runs, "find_images_with_model", stop)
+        with pytest.raises(RuntimeError, match="on purpose"):
+            runs.summarize_recent_episodes(spark, tables, runs.extractive_backend, store)
+    resumed = {r.podcast for r in resume_interrupted_run(spark, tables, store).collect()}
+    staged = {r.podcast for r in resume_interrupted_run(spark, tables, plain).collect()}
+    pending = {r.podcast for r in runs.summarize_recent_episodes(
+        spark, tables, runs.extractive_backend).collect()}
+    assert pending - staged and resumed == pending | staged
+    assert resume_interrupted_run(spark, tables, store).isEmpty()
+    assert runs.summarize_recent_episodes(spark, tables, runs.extractive_backend, store).isEmpty()
+
+
 def test_stored_replies_hold_no_request_text(spark):
     df = spark.createDataFrame([("a", "fine text")], "podcast string, text string")
     out = generate_text(requests(df, "headline", "text"), flaky_backend, partitions=2)
