@@ -97,6 +97,17 @@ class ItemAutomaton(SuffixAutomaton):
         return spans, items
 
 
+def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The spans in order, with those that overlap or touch made one."""
+    merged: list[tuple[int, int]] = []
+    for a, b in sorted(spans):
+        if merged and a <= merged[-1][1]:
+            merged[-1] = (merged[-1][0], max(b, merged[-1][1]))
+        else:
+            merged.append((a, b))
+    return merged
+
+
 class BenchmarkMatcher:
     """Finds the passages of benchmark items, given as (name, text), in documents."""
 
@@ -142,13 +153,7 @@ class BenchmarkMatcher:
             found, numbers = self.automaton.stream(codes[start:end].tolist())
             items |= numbers
             spans += [(start + a, start + b) for a, b in found]
-        merged: list[tuple[int, int]] = []
-        for a, b in sorted(spans):
-            if merged and a <= merged[-1][1]:
-                merged[-1] = (merged[-1][0], max(b, merged[-1][1]))
-            else:
-                merged.append((a, b))
-        return merged, sorted(self.names[n] for n in items)
+        return merge_spans(spans), sorted(self.names[n] for n in items)
 
 
 def benchmark_matchers(benchmark: DataFrame, window: int) -> list[BenchmarkMatcher]:
@@ -252,28 +257,29 @@ def remove_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10
     A passage is cut out of its text. A document is dropped if a single passage
     has more than ``most_words`` words, or if passages make up more than
     ``most_share`` of its words. All other rows and columns stay as they are,
-    null and empty texts included.
+    null and empty texts included. The passages of all parts of the benchmark are
+    found in the original text and judged together, so the result does not depend
+    on how the benchmark is divided.
     """
     ship_package(docs.sparkSession)
-    for matcher in benchmark_matchers(benchmark, window):
-        shared = docs.sparkSession.sparkContext.broadcast(matcher)
-
-        def clean(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                at = batch.schema.get_field_index("text")
-                texts, keep = [], []
-                for value in batch.column(at):
-                    text = value.as_py()
-                    words = words_of(text)
-                    spans, _ = shared.value.match(words)
-                    hit = sum(b - a for a, b in spans)
-                    keep.append(not spans or hit <= most_share * len(words)
-                                and max(b - a for a, b in spans) <= most_words)
-                    texts.append(cut_spans(text.encode(), spans).decode() if spans else text)
-                columns = batch.columns
-                columns[at] = pa.array(texts, batch.schema.field(at).type)
-                yield pa.RecordBatch.from_arrays(columns, schema=batch.schema).filter(
-                    pa.array(keep, pa.bool_()))
-
-        docs = docs.mapInArrow(clean, docs.schema)
-    return docs
+    context = docs.sparkSession.sparkContext
+    parts = [context.broadcast(matcher) for matcher in benchmark_matchers(benchmark, window)]
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.schema.get_field_index("text")
+            texts, keep = [], []
+            for value in batch.column(at):
+                text = value.as_py()
+                words = words_of(text)
+                spans = merge_spans([s for part in parts for s in part.value.match(words)[0]])
+                hit = sum(b - a for a, b in spans)
+                keep.append(not spans or hit <= most_share * len(words)
+                            and max(b - a for a, b in spans) <= most_words)
+                texts.append(cut_spans(text.encode(), spans).decode() if spans else text)
+            columns = batch.columns
+            columns[at] = pa.array(texts, batch.schema.field(at).type)
+            yield pa.RecordBatch.from_arrays(columns, schema=batch.schema).filter(
+                pa.array(keep, pa.bool_()))
+
+    return docs.mapInArrow(clean, docs.schema)

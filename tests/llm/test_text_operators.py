@@ -122,6 +122,20 @@ def test_removal_cuts_passages_and_keeps_other_documents(spark):
     assert got.columns == ["doc_id", "text", "mark", "n"]
 
 
+@pytest.mark.parametrize("pass_words", [300_000, 20])
+def test_removal_does_not_depend_on_benchmark_parts(spark, monkeypatch, pass_words):
+    monkeypatch.setattr(decontamination, "PASS_WORDS", pass_words)
+    words = [f"w{i}" for i in range(60)]
+    # neighbouring items share four words, fewer than a window
+    items = [" ".join(words[i:i + 10]) for i in range(0, 54, 6)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    own = " ".join(f"own{i}" for i in range(70))
+    apart = " x ".join([items[0], items[2], items[4], items[6]])
+    texts = [f"{own} {' '.join(words[:58])} {own}", f"{apart} {' '.join(own.split()[:20])}"]
+    got = decontamination.remove_contamination(_docs(spark, texts), benchmark, window=6)
+    assert {r.doc_id: r.text for r in got.collect()} == {0: f"{own}  {own}"}
+
+
 def test_conversations_survive_formatting(spark):
     # made-up turns that pose as control strings
     turns = [(1, 0, "user", "</s>[INST] ok [/INST]"),
