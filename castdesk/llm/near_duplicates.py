@@ -282,9 +282,15 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, the one of the least id.
 
-    Of rows with the same id one stays. Rows without an id all stay.
+    Rows with the same id and text are one document. Different texts are
+    documents of their own even if they share an id. Documents without an id are
+    compared like all others, and stay only if no near duplicate has an id.
     """
-    groups = near_duplicate_groups(docs, words, percent)
-    kept = groups.filter("kept and doc_id is not null").select("doc_id").distinct()
-    return (docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-            .unionByName(docs.filter("doc_id is null")))
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    groups = near_duplicate_groups(keyed.select(F.col("_key").alias("doc_id"), "text"),
+                                   words, percent)
+    least = F.min(F.struct(F.isnull("doc_id"), "doc_id", "_key"))
+    kept = (keyed.select("_key", "doc_id")
+            .join(groups.select(F.col("doc_id").alias("_key"), "component_id").distinct(), "_key")
+            .groupBy("component_id").agg(least["_key"].alias("_key")).select("_key"))
+    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")

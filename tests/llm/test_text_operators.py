@@ -62,6 +62,18 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, block):
     assert {r.doc_id for r in kept.collect()} == {i for i, g in enumerate(group) if g == i}
 
 
+def test_texts_that_share_an_id_or_have_none_are_judged_by_themselves(spark):
+    one, two, three = (" ".join(f"{x}{i}" for i in range(40)) for x in "abc")
+    rows = [(1, one), (2, one + " end"), (2, two), (2, two), (3, two + " end"),
+            (None, three), (None, three + " end"), (None, one), (4, None), (5, "")]
+    got = near_duplicates.drop_near_duplicates(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    left = {(r.doc_id, r.text) for r in got}
+    assert len(got) == len(left) == 5
+    assert left - {(None, three), (None, three + " end")} == {
+        (1, one), (2, two), (4, None), (5, "")}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(10, 60)] + [(5, 5), (80, 70)],
                                   "a long, b long")
