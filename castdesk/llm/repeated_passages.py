@@ -12,7 +12,11 @@ matched on their own:
 3. The snippets of one anchor are a reference shard. Its suffix automaton counts
    where runs end, and streaming the snippets through it tells which windows
    occur more than once.
-4. Every document gets back the spans of its snippets' repeated windows.
+4. A passage that very many documents hold has a different snippet in nearly
+   each of them, as their own words stand at its edges. The snippets of such a
+   common anchor are not matched in one shard but dealt out one by one, and
+   their windows are counted by digest, which equal windows share.
+5. Every document gets back the spans of its snippets' repeated windows.
 """
 
 from __future__ import annotations
@@ -33,6 +37,8 @@ from castdesk.operators.inference import ship_package
 
 #: Words of an anchor, at most.
 ANCHOR_WORDS = 12
+#: Snippets matched in one shard, at most. An anchor that occurs more often is common.
+SHARD_SNIPPETS = 2000
 
 
 def anchors(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -93,50 +99,86 @@ def _cut_snippets(window: int):
             for first in range(0, whole.num_rows, 500):
                 batch = whole.slice(first, 500)
                 texts = batch.column("text").to_pylist()
-                rows: list[tuple[int, int, int, bytes, bytes]] = []
-                for text, own, mark, wanted in zip(
+                rows: list[tuple[int, int, int, bytes, bytes, bool]] = []
+                for text, own, mark, wanted, common in zip(
                         texts, hash_words(texts), batch.column("mark").to_pylist(),
-                        batch.column("anchors"), strict=True):
+                        batch.column("anchors"), batch.column("common").to_pylist(), strict=True):
                     keys, starts, counts = anchors(own, window)
                     at = np.flatnonzero(np.isin(keys, wanted.values.to_numpy()))
-                    words = text.split() if len(at) else []
+                    words, often = text.split() if len(at) else [], set(common)
                     for key, start, count in zip(keys[at].tolist(), starts[at].tolist(),
                                                  counts[at].tolist(), strict=True):
                         snippet = b" ".join(words[start:start + count + window - 1])
                         digest = hashlib.blake2b(snippet, digest_size=16).digest()
-                        rows.append((key, mark, start, digest, snippet))
-                columns = list(zip(*rows, strict=True)) or [()] * 5
-                kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary()]
+                        rows.append((key, mark, start, digest, snippet, key in often))
+                columns = list(zip(*rows, strict=True)) or [()] * 6
+                kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.bool_()]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
-                    names=["anchor", "mark", "start", "digest", "snippet"])
+                    names=["anchor", "mark", "start", "digest", "snippet", "common"])
     return run
 
 
+def _window_digests(words: list[bytes], window: int) -> list[bytes]:
+    return [hashlib.blake2b(b" ".join(words[at:at + window]), digest_size=16).digest()
+            for at in range(len(words) - window + 1)]
+
+
 def _match_shards(window: int):
+    """Repeated parts of each snippet, or the digests of its windows if its anchor is common."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "anchor"):
-            keys, counts = table.column("anchor").to_numpy(), table.column("n").to_pylist()
+        for table in whole_groups(batches, "shard"):
+            keys, counts = table.column("shard").to_numpy(), table.column("n").to_pylist()
             texts, digests = table.column("snippet").to_pylist(), table.column("digest").to_pylist()
-            found: list[tuple[bytes, list[dict[str, int]]]] = []
+            common = table.column("common").to_pylist()
+            found: list[tuple[bytes, int, list[dict[str, int]] | None, list[bytes] | None]] = []
             bounds = group_bounds(keys).tolist()
             for start, end in zip(bounds[:-1], bounds[1:], strict=True):
                 snippets = [t.split(b" ") for t in texts[start:end]]
+                if common[start]:
+                    found += [(digest, n, None, _window_digests(own, window)) for digest, n, own in
+                              zip(digests[start:end], counts[start:end], snippets, strict=True)]
+                    continue
                 for digest, repeated in zip(digests[start:end], repeated_windows(
                         snippets, counts[start:end], window), strict=True):
                     edges = np.flatnonzero(np.diff(np.concatenate([[0], repeated, [0]])))
                     if len(edges):
-                        found.append((digest, [
+                        found.append((digest, 0, [
                             {"start": a, "end": b + window - 1}
                             for a, b in zip(edges[::2].tolist(), edges[1::2].tolist(),
-                                            strict=True)]))
+                                            strict=True)], None))
             span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
+            kinds = [pa.binary(), pa.int64(), pa.list_(span), pa.list_(pa.binary())]
+            columns = list(zip(*found, strict=True)) or [()] * 4
             yield pa.RecordBatch.from_arrays(
-                [pa.array([d for d, _ in found], pa.binary()),
-                 pa.array([s for _, s in found], pa.list_(span))], names=["digest", "parts"])
+                [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
+                names=["digest", "n", "parts", "windows"])
     return run
 
 
+def deal_snippets(snippets: DataFrame) -> DataFrame:
+    """The different snippets, how often each occurs, and the ``shard`` it is matched in.
+
+    A shard holds all snippets of an anchor, or a single one of a common anchor.
+    """
+    return (snippets.groupBy("anchor", "digest")
+            .agg(F.count(F.lit(1)).alias("n"), F.first("snippet").alias("snippet"),
+                 F.first("common").alias("common"))
+            .withColumn("shard", F.when(F.col("common"), F.xxhash64("anchor", "digest"))
+                        .otherwise(F.col("anchor"))))
+
+
+def _common_parts(matched: DataFrame, window: int) -> DataFrame:
+    """Repeated parts of the snippets of common anchors, from the digests of their windows."""
+    windows = matched.filter("windows is not null").select(
+        "digest", "n", F.posexplode("windows").alias("start", "own"))
+    repeated = windows.groupBy("own").agg(F.sum("n").alias("n")).filter("n > 1").select("own")
+    part = F.struct(F.col("start").cast("long").alias("start"),
+                    (F.col("start") + window).cast("long").alias("end"))
+    return (windows.join(repeated, "own", "left_semi")
+            .groupBy("digest").agg(F.collect_list(part).alias("parts")))
+
+
 def _drop_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         counts, removed, kept = [], [], []
@@ -175,15 +217,19 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     repeated = stage(
         rows.mapInArrow(_list_anchors(window), "anchor long, mark long, n long")
         .withColumn("n", F.sum("n").over(everywhere)).filter(F.col("n") > 1)
-        .groupBy("mark").agg(F.collect_set("anchor").alias("anchors")), "repeated-anchors")
+        .groupBy("mark").agg(
+            F.collect_set("anchor").alias("anchors"),
+            F.collect_set(F.when(F.col("n") > SHARD_SNIPPETS, F.col("anchor"))).alias("common")),
+        "repeated-anchors")
     snippets = rows.join(repeated, "mark").mapInArrow(
         _cut_snippets(window),
-        "anchor long, mark long, start long, digest binary, snippet binary")
-    shards = (snippets.groupBy("anchor", "digest")
-              .agg(F.count(F.lit(1)).alias("n"), F.first("snippet").alias("snippet"))
-              .repartition("anchor").sortWithinPartitions("anchor"))
-    matched = shards.mapInArrow(_match_shards(window),
-                                "digest binary, parts array<struct<start:long,end:long>>")
+        "anchor long, mark long, start long, digest binary, snippet binary, common boolean")
+    shards = deal_snippets(snippets).repartition("shard").sortWithinPartitions("shard")
+    found = stage(shards.mapInArrow(
+        _match_shards(window), "digest binary, n long, parts array<struct<start:long,end:long>>, "
+        "windows array<binary>"), "repeated-parts")
+    matched = (found.filter("parts is not null").select("digest", "parts")
+               .unionByName(_common_parts(found, window)))
     spans = (snippets.select("mark", "start", "digest").join(matched, "digest")
              .select("mark", F.transform("parts", lambda p: F.struct(
                  (p["start"] + F.col("start")).alias("start"),

@@ -81,7 +81,9 @@ def test_components_of_a_long_chain(spark):
     assert got == {i: 10 for i in range(10, 61)} | {70: 70, 80: 70}
 
 
-def test_repeated_passages_equal_brute_force(spark):
+@pytest.mark.parametrize("shard", [2000, 3])
+def test_repeated_passages_equal_brute_force(spark, monkeypatch, shard):
+    monkeypatch.setattr(repeated_passages, "SHARD_SNIPPETS", shard)
     texts, size = _random_texts(2, 60, 50), 12
     words = [(t or "").split() for t in texts]
     seen = Counter(tuple(w[i:i + size]) for w in words for i in range(len(w) - size + 1))
@@ -97,6 +99,24 @@ def test_repeated_passages_equal_brute_force(spark):
     assert sorted(map(tuple, got.collect())) == expected
 
 
+def test_shards_of_a_common_passage_stay_small(spark, monkeypatch):
+    largest = []
+    deal = repeated_passages.deal_snippets
+
+    def watch(snippets):
+        shards = deal(snippets)
+        largest.append(shards.groupBy("shard").count().agg(F.max("count")).first()[0])
+        return shards
+
+    monkeypatch.setattr(repeated_passages, "SHARD_SNIPPETS", 10)
+    monkeypatch.setattr(repeated_passages, "deal_snippets", watch)
+    passage = " ".join(f"w{i}" for i in range(20))
+    texts = [" ".join([*(f"a{n}x{i}" for i in range(9)), passage, f"z{n}"]) for n in range(50)]
+    got = repeated_passages.remove_repeated_passages(_docs(spark, texts), window=15).collect()
+    assert {r.n_removed for r in got} == {20}
+    assert largest[0] <= 10
+
+
 @pytest.mark.parametrize("pass_words", [300_000, 20])
 def test_contamination_equals_brute_force(spark, monkeypatch, pass_words):
     monkeypatch.setattr(decontamination, "PASS_WORDS", pass_words)
