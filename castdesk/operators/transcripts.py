@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from castdesk.functions import text as tx
@@ -116,17 +116,20 @@ def segment_prints(segments: DataFrame) -> DataFrame:
             .select("podcast", F.unhex(F.sha2("_norm", 256)).alias("fingerprint")).distinct())
 
 
-def rerun_originals(prints: DataFrame, min_share: float = RERUN_SHARE) -> DataFrame:
-    """Per rerun episode the earlier episode whose segments it repeats.
+def rerun_originals(prints: DataFrame, min_share: float = RERUN_SHARE,
+                    originals: DataFrame | None = None) -> DataFrame:
+    """Per rerun episode the earlier episode that holds most of its segments.
 
-    Episodes are ordered by the air date in their key (NULL last), then key.
-    The first airing of every fingerprint is found by an aggregation per
-    fingerprint, which combines map-side, and joined back many-to-one; a
-    fingerprint shared by very many episodes never produces pairs among
-    them.  The episode in which most of an episode's other fingerprints first
-    aired (then the earliest) is its candidate.  The fingerprints of these two are then
-    compared in full, and the episode is a rerun if it shares at least
-    ``min_share`` of its own.
+    Episodes are ordered by the air date in their key (NULL last), then key. An
+    episode is a rerun if a single earlier one holds at least ``min_share`` of
+    its fingerprints; of several that hold equally many, the earliest is its
+    original. With ``originals``, only the episodes in its column ``podcast``
+    can be one.
+
+    An episode that holds enough of another's fingerprints holds at least one of
+    the rarest, if so many are taken that the rest alone would be too few. So
+    only episodes that share one of these are compared, and those in full. Of
+    episodes with equal fingerprints only the earliest is compared with others.
 
     Returns ``(podcast, air_date, original, original_date, shared_segments,
     segments, share)``.
@@ -137,17 +140,25 @@ def rerun_originals(prints: DataFrame, min_share: float = RERUN_SHARE) -> DataFr
     ordered = (prints.withColumn("_o", F.struct(air.isNull().alias("n"), air.alias("d"),
                                                 F.col("podcast").alias("p")))
                .checkpoint(eager=True))
-    first = ordered.groupBy("fingerprint").agg(F.min("_o").alias("_h"))
-    candidates = (ordered.join(first, "fingerprint").filter(F.col("_h.p") != F.col("podcast"))
-                  .groupBy("podcast", "_h").agg(F.count(F.lit(1)).alias("_n"))
-                  .groupBy("podcast").agg(F.min(F.struct(-F.col("_n"), "_h")).alias("_b"))
-                  .select("podcast", F.col("_b._h").alias("_h")))
-    theirs = ordered.select(F.col("podcast").alias("_p"), "fingerprint")
-    shared = (ordered.join(candidates, "podcast").withColumn("_p", F.col("_h.p"))
-              .join(theirs, ["_p", "fingerprint"])
-              .groupBy("podcast", "_h").agg(F.count(F.lit(1)).alias("shared_segments")))
-    sizes = ordered.groupBy("podcast", F.col("_o.d").alias("air_date")).agg(
-        F.count(F.lit(1)).alias("segments"))
+    sizes = ordered.groupBy("podcast").agg(F.count(F.lit(1)).alias("segments"))
+    able = ordered if originals is None else ordered.join(
+        originals.select("podcast").distinct(), "podcast", "left_semi")
+    earliest = (able.groupBy("_o").agg(F.sha2(F.array_join(F.array_sort(F.collect_list(
+        F.hex("fingerprint"))), ""), 256).alias("_all"))
+        .groupBy("_all").agg(F.min("_o").alias("_h")).select("_h"))
+    theirs = able.select(F.col("_o").alias("_h"), "fingerprint").join(earliest, "_h", "left_semi")
+    holders = theirs.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("_n"))
+    rarest = Window.partitionBy("podcast").orderBy(F.coalesce("_n", F.lit(0)), "fingerprint")
+    telling = (ordered.join(holders, "fingerprint", "left").join(sizes, "podcast")
+               .withColumn("_left", F.col("segments") - F.row_number().over(rarest) + 1)
+               .filter((F.col("_left") / F.col("segments") >= min_share) & F.col("_n").isNotNull()))
+    candidates = (telling.select("podcast", "_o", "fingerprint").join(theirs, "fingerprint")
+                  .filter(F.col("_h") < F.col("_o")).select("podcast", "_h").distinct())
+    shared = (ordered.join(candidates, "podcast").join(theirs, ["_h", "fingerprint"])
+              .groupBy("podcast", "_o", "_h").agg(F.count(F.lit(1)).alias("_n"))
+              .groupBy("podcast", "_o").agg(F.min(F.struct((-F.col("_n")).alias("_less"), "_h")).alias("_b"))
+              .select("podcast", F.col("_o.d").alias("air_date"), F.col("_b._h").alias("_h"),
+                      (-F.col("_b._less")).alias("shared_segments")))
     return (shared.join(sizes, "podcast")
             .withColumn("share", F.col("shared_segments") / F.col("segments"))
             .filter(F.col("share") >= min_share)

@@ -375,7 +375,7 @@ def rerun_episodes(spark: SparkSession, tables_dir: str,
     return ops.rerun_originals(ops.segment_prints(ops.current_segments(t.transcripts)), min_share)
 
 
-def _reruns_sql(min_share: float) -> str:
+def _reruns_sql(min_share: float, originals: str = "SELECT podcast FROM fp") -> str:
     return f"""
 WITH {SEGMENTS_CTE.strip()},
 fp AS (
@@ -383,25 +383,20 @@ fp AS (
          CAST(try_strptime(right(podcast, 10), '%Y-%m-%d') AS DATE) AS d
   FROM (SELECT podcast, trim(regexp_replace(lower(text_en), '[^\\pL\\pN]+', ' ', 'g')) AS norm
         FROM seg) WHERE norm <> ''),
-heads AS (
-  SELECT norm, podcast AS h, d AS hd FROM (
-    SELECT norm, podcast, d, row_number() OVER (PARTITION BY norm
-                                                ORDER BY d IS NULL, d, podcast) AS rn
-    FROM fp) WHERE rn = 1),
-cand AS (
-  SELECT podcast, h, hd FROM (
-    SELECT podcast, h, hd, row_number() OVER (PARTITION BY podcast
-                                              ORDER BY n DESC, hd IS NULL, hd, h) AS rn
-    FROM (SELECT podcast, h, hd, count(*) AS n FROM fp JOIN heads USING (norm)
-          WHERE h <> podcast GROUP BY podcast, h, hd)) WHERE rn = 1),
 sizes AS (SELECT podcast, d, count(*) AS segments FROM fp GROUP BY podcast, d),
+places AS (SELECT podcast, row_number() OVER (ORDER BY d IS NULL, d, podcast) AS place FROM sizes),
+placed AS (SELECT * FROM fp JOIN places USING (podcast)),
 both_have AS (
-  SELECT c.podcast, c.h, c.hd, count(*) AS shared
-  FROM cand c JOIN fp a ON a.podcast = c.podcast JOIN fp b ON b.podcast = c.h AND b.norm = a.norm
-  GROUP BY c.podcast, c.h, c.hd)
+  SELECT a.podcast, b.podcast AS h, b.d AS hd, b.place, count(*) AS shared
+  FROM placed a JOIN placed b ON b.norm = a.norm AND b.place < a.place
+  WHERE b.podcast IN ({originals}) GROUP BY a.podcast, b.podcast, b.d, b.place),
+best AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY podcast
+                                              ORDER BY shared DESC, place) AS rn
+                 FROM both_have) WHERE rn = 1)
 SELECT podcast, d AS air_date, h AS original, hd AS original_date, shared AS shared_segments,
        segments, shared / segments AS share
-FROM both_have JOIN sizes USING (podcast) WHERE shared / segments >= {min_share}
+FROM best JOIN sizes USING (podcast) WHERE shared / segments >= {min_share}
 """
 
 
@@ -425,8 +420,9 @@ def reusable_articles(spark: SparkSession, tables_dir: str,
     work = (eps_ops.episode_programs(eps_ops.recent_pending(t.podcasts, t.articles, since),
                                      t.programs)
             .select("podcast", episode_label("name", "podcast").alias("episode")))
-    reruns = rerun_episodes(spark, tables_dir, REUSE_SHARE).select("podcast", "original")
     finished = eps_ops.least_article_rows(t.articles.filter(F.col("headline").isNotNull()))
+    reruns = ops.rerun_originals(ops.segment_prints(ops.current_segments(t.transcripts)),
+                                 REUSE_SHARE, finished).select("podcast", "original")
     scores = (t.sentiment.groupBy("podcast")
               .agg(F.min(F.struct("positive", "negative", "neutral")).alias("_s"))
               .select(F.col("podcast").alias("original"), "_s.*"))
@@ -440,7 +436,8 @@ def reusable_articles(spark: SparkSession, tables_dir: str,
 
 REUSABLE_ARTICLES_SQL = f"""
 WITH {EPISODES_CTE.strip()}, {DONE_CTE.strip()},
-rr AS ({_reruns_sql(REUSE_SHARE).strip()}),
+rr AS ({_reruns_sql(
+    REUSE_SHARE, "SELECT podcast FROM articles WHERE headline IS NOT NULL").strip()}),
 work AS (
   SELECT ep.podcast,
          p.name || ' ' || CASE WHEN strpos(ep.podcast, '_') > 0

@@ -42,22 +42,15 @@ def brute_force(rows, min_share=0.5):
         d = _air(p)
         return (d is None, d or dt.date.min, p)
 
-    first = {}
-    for podcast in sorted(episodes, key=order):
-        for text in episodes[podcast]:
-            first.setdefault(text, podcast)
     out = set()
     for podcast, texts in episodes.items():
-        credit = {}
-        for text in texts:
-            if first[text] != podcast:
-                credit[first[text]] = credit.get(first[text], 0) + 1
-        if credit:
-            head = min(credit, key=lambda h: (-credit[h], order(h)))
-            shared = len(texts & episodes[head])
-            if shared / len(texts) >= min_share:
-                out.add((podcast, _air(podcast), head, _air(head), shared, len(texts),
-                         shared / len(texts)))
+        shared = {p: len(texts & own) for p, own in episodes.items()
+                  if order(p) < order(podcast) and texts & own}
+        if shared:
+            head = min(shared, key=lambda h: (-shared[h], order(h)))
+            if shared[head] / len(texts) >= min_share:
+                out.add((podcast, _air(podcast), head, _air(head), shared[head], len(texts),
+                         shared[head] / len(texts)))
     return out
 
 
@@ -124,6 +117,16 @@ def test_a_copied_opening_is_no_rerun_and_a_full_copy_is_found(spark):
     assert got == {"third_2024-01-15": ("second_2024-01-08", 1.0)}
 
 
+def test_a_repeat_of_a_compilation_is_found(spark):
+    one, two = [f"one {k}." for k in range(5)], [f"two {k}." for k in range(5)]
+    mixed = one[:4] + two[:4] + ["new words.", "more new words."]
+    rows = (_episode("one_2024-01-01", one) + _episode("two_2024-01-02", two)
+            + _episode("mixed_2024-01-08", mixed) + _episode("again_2024-01-15", mixed))
+    prints = tr.segment_prints(tr.current_segments(spark.createDataFrame(rows, TRANSCRIPTS)))
+    got = {r.podcast: (r.original, r.share) for r in tr.rerun_originals(prints).collect()}
+    assert got == {"again_2024-01-15": ("mixed_2024-01-08", 1.0)}
+
+
 def test_comparable_text(spark):
     df = spark.createDataFrame([("Hello,  World! \U0001f525",), ("Été 2024\n",), ("",)],
                                "t string")
@@ -153,7 +156,11 @@ def test_reusable_articles_equal_their_sql(spark):
                    + _episode("news_2023-12-01", opening)
                    + _episode("talk_2024-04-01", ["talk " + w for w in opening])
                    + _episode("talk_2024-04-02", ["talk " + w for w in opening])
-                   + _episode("lost_2024-04-03", opening))
+                   + _episode("lost_2024-04-03", opening)
+                   # aired three times, with an article for the second airing only
+                   + _episode("talk_2024-05-01", ["tale " + w for w in opening])
+                   + _episode("talk_2024-05-02", ["tale " + w for w in opening])
+                   + _episode("talk_2024-05-03", ["tale " + w for w in opening]))
     # Reruns of a December episode (one already finished, one of an unknown program), a
     # rerun whose original has only a draft, and a repeated episode row.
     podcasts = [("news_2024-03-01", "news", D(2024, 3, 1)),
@@ -163,6 +170,7 @@ def test_reusable_articles_equal_their_sql(spark):
                 ("talk_2024-04-01", "talk", D(2024, 4, 1)),
                 ("talk_2024-04-02", "talk", D(2024, 4, 2)),
                 ("lost_2024-04-03", "nowhere", D(2024, 4, 3)),
+                ("talk_2024-05-03", "talk", D(2024, 5, 3)),
                 ("news_2024-03-09", "news", D(2024, 3, 9))]
     programs = [("news", "Morning News"), ("talk", None)]
     # Made-up article texts for the test.
@@ -170,12 +178,14 @@ def test_reusable_articles_equal_their_sql(spark):
                 ("news_2023-12-01", "Another headline", "Body two", "", "Morning News y"),
                 ("news_2023-12-01", None, "Draft", None, None),
                 ("news_2024-03-10", "Done already", "Body", "http://img/2", "Morning News z"),
-                ("talk_2024-04-01", None, "Draft only", None, None)]
+                ("talk_2024-04-01", None, "Draft only", None, None),
+                ("talk_2024-05-02", "Tale", "Body", None, "Talk x")]
     sentiment = [("news_2023-12-01", "70", "20", "10"), ("news_2023-12-01", None, "5", "5")]
     folder = os.path.join(tempfile.mkdtemp(prefix="castdesk-test-reuse-"), "tables")
     _write_tables(spark, folder, {"transcripts": transcripts, "podcasts": podcasts,
                                   "programs": programs, "articles": articles,
                                   "sentiment": sentiment})
     got = plans.reusable_articles(spark, folder)
-    assert {r.podcast for r in got.collect()} == {"news_2024-03-01", "news_2024-03-09"}
+    assert {r.podcast for r in got.collect()} == {
+        "news_2024-03-01", "news_2024-03-09", "talk_2024-05-03"}
     assert_same(got, duck(folder), plans.REUSABLE_ARTICLES_SQL)
