@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castdesk.llm import (chat, decontamination, language, mixing, personal_data, sharding, topk,
-                          toxicity)
+from castdesk.llm import (chat, decontamination, language, manifest, mixing, personal_data,
+                          sharding, topk, toxicity)
 from castdesk.llm.near_duplicates import near_duplicate_groups
 from castdesk.llm.repeated_passages import remove_repeated_passages
 
@@ -128,3 +128,23 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = language.identify_language(docs.select("doc_id", "text", F.coalesce(
         _fold(4) == 2, F.lit(False)).alias("held_out")), model)
     return found.select("doc_id", "held_out", "lang_pred", F.col("lang_score").alias("score"))
+
+
+def manifest_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's leaf, proof and root in the manifest, and whether it still verifies.
+
+    For about every 7th id, the check gets a copy whose ``n_chars`` is one too high,
+    which must not verify.
+    """
+    docs = _table(spark, tables_dir, "documents")
+    columns = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")]
+    altered = [F.col("n_chars") + 1 if at == 3 else c for at, c in enumerate(columns)]
+    chosen = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    proved = manifest.dataset_manifest(docs.select(
+        "doc_id", "lang", manifest.leaf_digest(*columns).alias("leaf"),
+        F.when(chosen, manifest.leaf_digest(*altered)).alias("altered")), "lang", ["doc_id"])
+    folded = manifest.fold(F.coalesce("row.altered", "row.leaf"), F.col("path"))
+    return proved.select(
+        "row.doc_id", "row.leaf", "subroot", "root",
+        F.sha2(manifest.siblings(F.col("path")), 256).alias("proof_sha256"),
+        folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
