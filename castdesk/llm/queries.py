@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castdesk.llm import (chat, decontamination, language, manifest, mixing, personal_data,
-                          sharding, topk, toxicity)
+from castdesk.llm import (chat, decontamination, filter_audit, language, manifest, mixing,
+                          personal_data, sharding, topk, toxicity)
 from castdesk.llm.near_duplicates import near_duplicate_groups
 from castdesk.llm.repeated_passages import remove_repeated_passages
 
@@ -148,3 +148,10 @@ def manifest_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
         "row.doc_id", "row.leaf", "subroot", "root",
         F.sha2(manifest.siblings(F.col("path")), 256).alias("proof_sha256"),
         folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five filters remove from each source, in all 120 orders."""
+    counts = filter_audit.count_failures(spark, f"{tables_dir}/documents.parquet",
+                                         _table(spark, tables_dir, "labels"))
+    return filter_audit.audit_orders(counts)
