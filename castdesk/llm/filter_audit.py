@@ -44,6 +44,8 @@ _STATE_STORE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "300",
+    # each partition has a store, which would reserve megabytes of disk for a few rows
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 
