@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 
 #: Bytes of text hashed at once.
 SLICE_BYTES = 1 << 21
+_BLANKS = (b" ", b"\t", b"\n", b"\v", b"\f", b"\r")
 _SPACE = np.zeros(256, dtype=bool)
-_SPACE[[32, 9, 10, 11, 12, 13]] = True
+_SPACE[[ord(blank) for blank in _BLANKS]] = True
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -30,8 +32,32 @@ _LOWER_CODE[65:91] = _CODE[97:123]
 def hash_words(texts: list[bytes], lower: bool = False) -> Iterator[np.ndarray]:
     """64-bit hashes of each text's words, which ASCII white space divides.
 
-    ``lower`` ignores the case of A-Z. The texts are hashed in slices of bounded size.
+    ``lower`` ignores the case of A-Z. The texts are hashed in slices of bounded size;
+    a longer text is cut at blanks.
     """
+    for long, group in groupby(texts, lambda text: len(text) > SLICE_BYTES):
+        if long:
+            yield from (np.concatenate([*_hash_short(_cut(text), lower)]) for text in group)
+        else:
+            yield from _hash_short(list(group), lower)
+
+
+def _cut(text: bytes) -> list[bytes]:
+    """Pieces of at most SLICE_BYTES, or of one word where that is longer."""
+    parts, start = [], 0
+    while start < len(text):
+        end = start + SLICE_BYTES
+        if end < len(text):
+            end = 1 + max(text.rfind(blank, start, end) for blank in _BLANKS)
+            if end <= start:
+                after = [at for blank in _BLANKS if (at := text.find(blank, start)) >= 0]
+                end = min(after, default=len(text)) + 1
+        parts.append(text[start:end])
+        start = end
+    return parts
+
+
+def _hash_short(texts: list[bytes], lower: bool) -> Iterator[np.ndarray]:
     code = _LOWER_CODE if lower else _CODE
     first = 0
     while first < len(texts):

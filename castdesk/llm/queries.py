@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castdesk.llm import (chat, decontamination, filter_audit, language, manifest, mixing,
-                          personal_data, sharding, topk, toxicity)
+                          personal_data, quality_outliers, sharding, topk, toxicity)
 from castdesk.llm.near_duplicates import near_duplicate_groups
 from castdesk.llm.repeated_passages import remove_repeated_passages
 
@@ -155,3 +155,9 @@ def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = filter_audit.count_failures(spark, f"{tables_dir}/documents.parquet",
                                          _table(spark, tables_dir, "labels"))
     return filter_audit.audit_orders(counts)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of each document and whether it passes the quality rules."""
+    return quality_outliers.judge_quality(_table(spark, tables_dir, "documents")).select(
+        "doc_id", *quality_outliers.COUNTS, "base_failed", "kept", "distance")
