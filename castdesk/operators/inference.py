@@ -3,7 +3,8 @@
 ``generate_text`` sends every request row to a user-supplied text backend
 inside ``mapInPandas``: each task builds one backend from a picklable
 factory, calls it for its rows (optionally from a few threads) and returns
-the row's key with ``output`` or ``error``.  A failing call fails only its row.
+the row's key with ``output`` or ``error``.  A failing call is repeated after growing
+pauses; if it still fails, only its row fails.
 The number of partitions times the per-task concurrency bounds the calls in
 flight.  Model output is not repeatable, so callers stage it (write it and
 read it back) before using it twice.
@@ -29,6 +30,11 @@ from castdesk.functions.prompts import DEFAULT_PROMPTS, Prompts, with_messages
 # Sampling temperature of every request.
 TEMPERATURE = 0.9
 
+# Requests whose replies are stored together; at most these are lost with a stopped run.
+BATCH_REQUESTS = 10_000
+# How often a failed call is repeated, and seconds before the first repetition.
+RETRIES, PAUSE = 2, 0.5
+
 REQUEST_KEY = ["podcast", "task", "section_no", "attempt"]
 # Results carry a digest of the request in place of its text.
 RESULT_SCHEMA = T.StructType([
@@ -45,9 +51,10 @@ RESULT_SCHEMA = T.StructType([
 
 
 def _call_rows(factory: Callable[[], object], temperature: float, concurrency: int,
-               chunk: int) -> Callable[[Iterator], Iterator]:
+               chunk: int, retries: int, pause: float) -> Callable[[Iterator], Iterator]:
     def run(batches):
         import datetime as dt
+        import time
 
         import pandas as pd
 
@@ -62,13 +69,16 @@ def _call_rows(factory: Callable[[], object], temperature: float, concurrency: i
                 "messages": [{"role": m["role"], "content": m["content"]}
                              for m in (row["messages"] if row["messages"] is not None else [])],
             }
-            try:
-                out = backend.complete(request)
-                if out is None:
-                    return None, "backend returned no text", dt.datetime.now(dt.timezone.utc)
-                return str(out), None, dt.datetime.now(dt.timezone.utc)
-            except Exception as exc:
-                return None, f"{type(exc).__name__}: {exc}", dt.datetime.now(dt.timezone.utc)
+            for again in range(retries + 1):
+                if again:
+                    time.sleep(pause * 2 ** (again - 1))
+                try:
+                    out, error = backend.complete(request), "backend returned no text"
+                except Exception as exc:
+                    out, error = None, f"{type(exc).__name__}: {exc}"
+                if out is not None:
+                    return str(out), None, dt.datetime.now(dt.timezone.utc)
+            return None, error, dt.datetime.now(dt.timezone.utc)
 
         pool = ThreadPoolExecutor(concurrency) if concurrency > 1 else None
         try:
@@ -142,10 +152,18 @@ def _with_known(requests: DataFrame, known: DataFrame | None) -> DataFrame:
         *[requests[c] for c in requests.columns], "_answer.output", "_answer.replied_at")
 
 
+def _addressed(requests: DataFrame, prompts: Prompts, known: DataFrame | None) -> DataFrame:
+    """Requests with their digest and, where ``known`` results hold it, their answer."""
+    digest = F.sha2(F.to_json(F.struct(F.lit(repr(prompts)).alias("prompts"), "budget", "text")),
+                    256)
+    return _with_known(requests.withColumn("request", digest), known)
+
+
 def generate_text(requests: DataFrame, backend_factory: Callable[[], object],
                   partitions: int | None = None, concurrency: int = 1, chunk: int = 16,
                   temperature: float = TEMPERATURE, prompts: Prompts = DEFAULT_PROMPTS,
-                  known: DataFrame | None = None) -> DataFrame:
+                  known: DataFrame | None = None, retries: int = RETRIES,
+                  pause: float = PAUSE) -> DataFrame:
     """Call the backend for every request row; adds ``output``, ``error``, ``replied_at``.
 
     Rows are hash-partitioned on (podcast, task, section_no, attempt) so the
@@ -154,14 +172,45 @@ def generate_text(requests: DataFrame, backend_factory: Callable[[], object],
     that shuffle.  A request that ``known`` results already answer, with the same
     text, budget and prompts, takes that answer without a call.
     """
-    ship_package(requests.sparkSession)
+    return _generate(_addressed(requests, prompts, known), backend_factory, partitions, concurrency,
+                     chunk, temperature, prompts, retries, pause)
+
+
+def _generate(addressed, backend_factory, partitions, concurrency=1, chunk=16,
+              temperature=TEMPERATURE, prompts=DEFAULT_PROMPTS, retries=RETRIES, pause=PAUSE):
+    ship_package(addressed.sparkSession)
+    n = partitions or int(addressed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return with_messages(addressed.repartition(n, *REQUEST_KEY), prompts).mapInPandas(
+        _call_rows(backend_factory, temperature, concurrency, chunk, retries, pause), RESULT_SCHEMA)
+
+
+def generate_in_batches(requests: DataFrame, store, name: str,
+                        backend_factory: Callable[[], object], partitions: int | None = None,
+                        batch_requests: int = BATCH_REQUESTS, prompts: Prompts = DEFAULT_PROMPTS,
+                        **options) -> DataFrame:
+    """Like ``generate_text``, with the replies stored after every ``batch_requests`` calls.
+
+    The requests are written to ``store`` first and worked off file by file. A
+    call with the same ``name``, after a stop, takes the stored replies whose
+    requests are unchanged. So it repeats at most the calls of the batch that was
+    stopped.
+    """
+    replies = f"{name}_batches"
+    known = store.read_since(replies) if store.exists(replies) else None
+    todo = _addressed(requests, prompts, known)
     n = partitions or int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    digest = F.sha2(F.to_json(F.struct(F.lit(repr(prompts)).alias("prompts"), "budget", "text")),
-                    256)
-    spread = _with_known(requests.withColumn("request", digest), known).repartition(
-        n, *REQUEST_KEY)
-    return with_messages(spread, prompts).mapInPandas(
-        _call_rows(backend_factory, temperature, concurrency, chunk), RESULT_SCHEMA)
+    # an answered request needs no text any more
+    todo = store.write(f"{name}_requests", todo.withColumn(
+        "text", F.when(F.col("output").isNull(), F.col("text"))).repartition(n, *REQUEST_KEY),
+        maxRecordsPerFile=batch_requests)
+    files = store.files(f"{name}_requests")
+    size = max(1, len(files) * batch_requests // max(1, todo.count()))
+    first = store.next_version(replies)
+    for start in range(0, len(files), size):
+        batch = requests.sparkSession.read.schema(todo.schema).parquet(*files[start:start + size])
+        store.write(replies, _generate(batch, backend_factory, partitions, prompts=prompts,
+                                       **options))
+    return store.read_since(replies, first)
 
 
 def stage(df: DataFrame, store, name: str, base_id: int = 0) -> DataFrame:

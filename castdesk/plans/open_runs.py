@@ -1,8 +1,8 @@
 """Runs that have started but not yet stored their results.
 
-A run keeps the model replies of each finished stage in its store.  If it stops,
-the next run of the same kind continues it and takes those replies instead of
-calling the model again.
+A run stores the model replies of each stage batch by batch.  If it stops, the
+next run of the same kind continues it and takes those replies instead of calling
+the model again.
 """
 
 from __future__ import annotations

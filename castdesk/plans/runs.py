@@ -32,7 +32,8 @@ from castdesk.operators import images as img_ops
 from castdesk.operators import replies as rep_ops
 from castdesk.operators import transcripts as tr_ops
 from castdesk.operators.backends import extractive_backend
-from castdesk.operators.inference import TEMPERATURE, generate_text, stage
+from castdesk.operators.inference import (BATCH_REQUESTS, TEMPERATURE, generate_in_batches,
+                                          stage)
 from castdesk.plans import open_runs
 from castdesk.plans.transcripts import corrected_episodes
 from castdesk.sources.working import WorkingTables
@@ -63,6 +64,7 @@ class RunSettings:
     max_image_attempts: int = rep_ops.MAX_IMAGE_ATTEMPTS
     partitions: int | None = None
     concurrency: int = 1
+    batch_requests: int = BATCH_REQUESTS
     temperature: float = TEMPERATURE
     prompts: Prompts = field(default_factory=lambda: DEFAULT_PROMPTS)
 
@@ -84,17 +86,24 @@ class Run:
         self.staged: list[DataFrame] = []
 
     def call(self, reqs: DataFrame, name: str) -> DataFrame:
-        """Run ``reqs`` through the backend and stage the results as ``name``."""
+        """Run ``reqs`` through the backend and stage the results as ``name``.
+
+        Replies are stored batch by batch, so a stopped stage loses at most one.
+        """
         s, store = self.settings, self.tables.store
         table = open_runs.replies_table(self.run_id, name)
         self._stages += 1
-        out = generate_text(reqs, self.backend, s.partitions, s.concurrency,
-                            temperature=s.temperature, prompts=s.prompts,
-                            known=store.read(table) if store.exists(table) else None)
+        out = generate_in_batches(reqs, store, table, self.backend, s.partitions,
+                                  s.batch_requests, concurrency=s.concurrency,
+                                  temperature=s.temperature, prompts=s.prompts)
         staged = stage(out, store, table, self._stages << 52)
         self.staged.append(staged)
         return staged
 
+    def working(self, name: str) -> str:
+        """Name of a working table of this run, so that runs in one store stay apart."""
+        return f"working/{self.run_id}/{name}"
+
     def replies(self) -> DataFrame:
         """All staged replies of the run in the ``model_replies`` layout."""
         return reduce(DataFrame.unionByName, map(open_runs.in_reply_layout, self.staged))
@@ -170,7 +179,8 @@ def find_images_with_model(run: Run, articles: DataFrame, catalog: DataFrame,
         else:
             out = run.call(requests(pending, "image_query", "article", attempt=k),
                            f"image_query_{k}")
-        round_rows = run.tables.store.write(f"image_hits_{k}", _round_hits(out, catalog))
+        round_rows = run.tables.store.write(run.working(f"image_hits_{k}"),
+                                            _round_hits(out, catalog))
         tried = round_rows if tried is None else tried.unionByName(round_rows)
         found = round_rows.filter(F.col("url").isNotNull()).select("podcast")
         pending = pending.join(found, "podcast", "left_anti")
@@ -212,9 +222,9 @@ def summarize(run: Run, work: DataFrame) -> EpisodeResults:
     rows = t.transcripts.join(work.select("podcast"), "podcast", "left_semi")
     # Sections and combined summaries feed several later stages; staging them
     # once keeps the transcripts from being assembled and cut again.
-    secs = t.store.write("sections", tr_ops.split_sections(tr_ops.assemble_current(rows),
-                                                           s.section_limit, s.summary_total))
-    combined = t.store.write("combined", condense(run, secs))
+    secs = t.store.write(run.working("sections"), tr_ops.split_sections(
+        tr_ops.assemble_current(rows), s.section_limit, s.summary_total))
+    combined = t.store.write(run.working("combined"), condense(run, secs))
     blank = combined.filter(F.col("combined").rlike(r"^\s*$")).select("podcast")
     arts = write_articles(run, combined)
     ok_arts = arts.filter(F.col("article").isNotNull()).select("podcast", "article")
@@ -250,14 +260,13 @@ def _work_with_labels(t: WorkingTables, eps: DataFrame) -> DataFrame:
 def store_results(run: Run, res: EpisodeResults) -> DataFrame:
     """Persist a run's results; articles last, since they mark episodes done."""
     t = run.tables
-    batch = t.store.write("article_batch", res.articles)
-    res.summaries = summary_rows(t.store.read("combined"), batch)
+    batch = t.store.write(run.working("article_batch"), res.articles)
+    res.summaries = summary_rows(t.store.read(run.working("combined")), batch)
     t.overwrite("run_errors", res.errors)
     t.overwrite("blank_episodes", res.blank)
     t.upsert("sentiment", res.sentiment, ["podcast"], check_unique=False)
     t.upsert("podcastsummaries", res.summaries, ["podcast", "type"], check_unique=False)
     t.upsert("articles", batch, ["podcast"])
-    open_runs.finish(t.store, run.label)
     return batch
 
 
@@ -317,7 +326,7 @@ def generate_text_job(spark: SparkSession, tables_dir: str, backend=None,
             .unionByName(requests(combined, "sentiment", "combined"))
             .unionByName(requests(arts, "headline", "article"))
             .unionByName(requests(arts, "image_query", "article", attempt=1)))
-    reqs = t.store.write("requests", reqs)
+    reqs = t.store.write(run.working("requests"), reqs)
     out = run.call(reqs, "requests")
     same = out["podcast"].eqNullSafe(reqs["podcast"]) & (out["task"] == reqs["task"])
     return reqs.join(out, same).select(*[reqs[c] for c in reqs.columns],
@@ -412,8 +421,9 @@ def summarize_recent_episodes(spark: SparkSession, tables_dir: str, backend=None
     eps = eps_ops.recent_episodes(t.podcasts, s.since)
     if not redo:
         eps = eps_ops.not_done(eps, t.articles)
-    res = summarize(run, _work_with_labels(t, eps))
-    return store_results(run, res)
+    batch = store_results(run, summarize(run, _work_with_labels(t, eps)))
+    open_runs.finish(t.store, run.label)
+    return batch
 
 
 def redo_recent_episodes(spark: SparkSession, tables_dir: str, backend=None,
@@ -436,15 +446,15 @@ def redo_chosen_episodes(spark: SparkSession, tables_dir: str, backend=None,
               continues=True)
     t = run.tables
     keys = corrected_episodes(t) if keys is None else keys
-    keys = t.store.write("chosen_episodes", keys.select("podcast").distinct())
+    keys = t.store.write(run.working("chosen_episodes"), keys.select("podcast").distinct())
     every = eps_ops.episodes(t.podcasts)
     known = every.join(keys, "podcast", "left_semi")
-    work = t.store.write("chosen_work", _work_with_labels(t, known))
+    work = t.store.write(run.working("chosen_work"), _work_with_labels(t, known))
     batch = store_results(run, summarize(run, work))
     programs = known.join(batch.select("podcast"), "podcast", "left_semi").select("program")
     newest = eps_ops.newest_per_program(every.join(programs, "program", "left_semi"))
     t.upsert("newest", newest.select("podcast", "program"), ["program"])
-    condensed = t.store.read("combined").filter(~F.col("combined").rlike(r"^\s*$"))
+    condensed = t.store.read(run.working("combined")).filter(~F.col("combined").rlike(r"^\s*$"))
     reason = (F.when(F.col("_known").isNull(), "unknown_episode")
               .when(F.col("_named").isNull(), "unknown_program")
               .when(F.col("_text").isNull(), "no_text").otherwise("failed_call"))
@@ -454,6 +464,7 @@ def redo_chosen_episodes(spark: SparkSession, tables_dir: str, backend=None,
         .join(work.select("podcast", F.lit(True).alias("_named")), "podcast", "left")
         .join(condensed.select("podcast", F.lit(True).alias("_text")), "podcast", "left")
         .select("podcast", reason.alias("reason"))))
+    open_runs.finish(t.store, run.label)
     return batch
 
 
@@ -472,9 +483,10 @@ def backfill_missing_images(spark: SparkSession, tables_dir: str, backend=None,
     """
     run = Run(spark, tables_dir, backend, store_dir, label="backfill_missing_images")
     t = run.tables
-    least = eps_ops.least_article_rows(t.articles)
-    no_image_rows = least.filter(F.col("image").isNull() | (F.col("image") == "")) \
-        .select("podcast", F.col("article").alias("_a1"))
+    lacks = F.col("image").isNull() | (F.col("image") == "")
+    # an episode may have several rows; one with an image says nothing about the others
+    no_image_rows = eps_ops.least_article_rows(t.articles.filter(lacks)).select(
+        "podcast", F.col("article").alias("_a1"))
     sums = t.podcastsummaries
     stored_article = (sums.filter((F.col("type") == "article") & F.col("text").isNotNull())
                       .groupBy("podcast").agg(F.min("text").alias("_a2")))
@@ -486,10 +498,9 @@ def backfill_missing_images(spark: SparkSession, tables_dir: str, backend=None,
     if keys is not None:
         cand = cand.join(keys, "podcast", "left_semi")
     found = find_images_with_model(run, cand, t.image_catalog)
-    found = t.store.write("image_batch", found)
+    found = t.store.write(run.working("image_batch"), found)
     hits = found.filter(F.col("image") != "")
     stored = t.articles
-    lacks = F.col("image").isNull() | (F.col("image") == "")
     updated = (stored.join(hits.select("podcast", F.col("image").alias("_new")), "podcast", "left")
                .withColumn("image", F.when(lacks, F.coalesce("_new", "image"))
                            .otherwise(F.col("image"))).select(*stored.columns))

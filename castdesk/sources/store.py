@@ -106,9 +106,12 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return bool(self._versions(name))
 
+    def next_version(self, name: str) -> int:
+        """Number after the last version, whether or not that one was finished."""
+        return max(self._versions(name, unfinished=True), default=0) + 1
+
     def _next_path(self, name: str) -> str:
-        """Path after the last version, whether or not that one was finished."""
-        return self.path(name, max(self._versions(name, unfinished=True), default=0) + 1)
+        return self.path(name, self.next_version(name))
 
     def path(self, name: str, version: int) -> str:
         return f"{self.root}/{name}/v{version:06d}"
@@ -120,10 +123,21 @@ class TableStore:
             raise FileNotFoundError(f"table {name!r} has no version under {self.root}")
         return self.spark.read.parquet(self.path(name, versions[-1]))
 
-    def write(self, name: str, df: DataFrame) -> DataFrame:
+    def read_since(self, name: str, version: int = 1) -> DataFrame:
+        """Rows of all finished versions of ``name`` from ``version`` on, for tables kept as a log."""
+        return self.spark.read.parquet(*[self.path(name, v) for v in self._versions(name)
+                                         if v >= version])
+
+    def files(self, name: str) -> list[str]:
+        """Data files of the current version of ``name``, in order."""
+        fs, folder = hadoop_fs(self.spark, self.path(name, self._versions(name)[-1]))
+        found = [status.getPath() for status in fs.listStatus(folder)]
+        return sorted(at.toString() for at in found if at.getName().startswith("part-"))
+
+    def write(self, name: str, df: DataFrame, **options) -> DataFrame:
         """Write ``df`` as the next version of ``name`` and return it read back."""
         target = self._next_path(name)
-        df.write.mode("errorifexists").parquet(target)
+        df.write.mode("errorifexists").options(**options).parquet(target)
         return self.spark.read.parquet(target)
 
     def write_partitioned(self, name: str, df: DataFrame, column: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from castdesk.functions.prompts import requests
 from castdesk.operators.backends import ExtractiveBackend
-from castdesk.operators.inference import generate_text
+from castdesk.operators.inference import generate_in_batches, generate_text
 from castdesk.plans import episodes, runs, transcripts
 from castdesk.sources.store import TableStore
 from castdesk.sources.tables import load_table
@@ -112,6 +112,74 @@ def test_a_stopped_run_continues_without_repeated_calls(spark):
                                                                    "sentiment"}
 
 
+class CountingBackend:
+    """Echoes texts, notes each call in a file, and ends its process at the text ``last``."""
+
+    def __init__(self, calls: str, last: str | None = None):
+        self.calls, self.last = calls, last
+
+    def __call__(self):
+        return self
+
+    def complete(self, request):
+        os.close(tempfile.mkstemp(prefix=f"{request['text']}-", dir=self.calls)[0])
+        if request["text"] == self.last:
+            os._exit(1)
+        return request["text"].upper()
+
+
+def test_a_stopped_stage_repeats_at_most_one_batch(spark):
+    first, second = (tempfile.mkdtemp(prefix="castdesk-test-calls-") for _ in range(2))
+    store = TableStore(spark, tempfile.mkdtemp(prefix="castdesk-test-batches-"))
+    rows = [(f"p{i:02}", f"text{i:02}") for i in range(40)]
+    reqs = requests(spark.createDataFrame(rows, "podcast string, text string"), "headline", "text")
+
+    def run(backend, reqs=reqs):
+        return generate_in_batches(reqs, store, "replies", backend, partitions=8, batch_requests=5)
+
+    # the text of a request that is worked off late, in the last file
+    run_order = run(CountingBackend(tempfile.mkdtemp(prefix="castdesk-test-calls-"))).count()
+    last = spark.read.parquet(store.files("replies_requests")[-1]).first().text
+    assert run_order == len(rows)
+    store = TableStore(spark, tempfile.mkdtemp(prefix="castdesk-test-batches-"))
+    with pytest.raises(Exception, match="(?i)python worker"):
+        run(CountingBackend(first, last))
+    got = run(CountingBackend(second))
+    assert {(r.podcast, r.output) for r in got.collect()} == {(p, t.upper()) for p, t in rows}
+    called, repeated = ({n.split("-")[0] for n in os.listdir(calls)} for calls in (first, second))
+    assert called | repeated == {t for _, t in rows}
+    assert len(called) > 20 and len(called & repeated) <= 5
+    # nothing is called again, but for a request whose text has changed
+    changed = reqs.withColumn("text", F.when(F.col("podcast") == "p07", "new").otherwise(F.col("text")))
+    third = tempfile.mkdtemp(prefix="castdesk-test-calls-")
+    assert run(CountingBackend(third), changed).count() == len(rows)
+    assert [n.split("-")[0] for n in os.listdir(third)] == ["new"]
+
+
+class RecoveringBackend:
+    """Fails the first two calls of each process, then answers."""
+
+    failures = 0
+
+    def __call__(self):
+        return self
+
+    def complete(self, request):
+        self.failures += 1
+        if self.failures < 3:
+            raise TimeoutError("busy")
+        return "answer"
+
+
+def test_failed_calls_are_repeated(spark):
+    df = spark.createDataFrame([("a", "text")], "podcast string, text string")
+    reqs = requests(df, "headline", "text")
+    got = generate_text(reqs, RecoveringBackend(), partitions=1, pause=0.01).first()
+    assert (got.output, got.error) == ("answer", None)
+    got = generate_text(reqs, RecoveringBackend(), partitions=1, pause=0.01, retries=1).first()
+    assert (got.output, got.error) == (None, "TimeoutError: busy")
+
+
 def test_resume_uses_the_replies_of_a_stopped_run(spark, monkeypatch):
     from castdesk.plans.maintenance import resume_interrupted_run
 

@@ -60,6 +60,22 @@ def test_image_backfill_keeps_every_article_row(spark):
                    ("news_2024-03-01", "Done", "harbour bridge", "http://img/old", "News")}
 
 
+def test_image_backfill_reaches_a_finished_row_beside_a_draft_with_an_image(spark):
+    folder = tempfile.mkdtemp(prefix="castdesk-test-tables-")
+    # Made-up articles: only the finished row lacks an image.
+    draft = ("news_2024-03-01", None, "tall ships", "http://img/draft", None)
+    finished = ("news_2024-03-01", "Done", "harbour bridge opened", "", "News")
+    rows = {"articles": [draft, finished],
+            "image_catalog": [(1, "http://img/new", "harbour bridge opened")]}
+    for name in ("articles", "image_catalog", "podcastsummaries"):
+        spark.createDataFrame(rows.get(name, []), SCHEMAS[name]).write.parquet(
+            os.path.join(folder, f"{name}.parquet"))
+    store = os.path.join(folder, "store")
+    runs.backfill_missing_images(spark, folder, extractive_backend, store)
+    got = {tuple(r) for r in TableStore(spark, store).read("articles").collect()}
+    assert got == {draft, (*finished[:3], "http://img/new", "News")}
+
+
 def test_newest_is_refreshed_for_chosen_programs(spark):
     tables = data_dir("sf0.001")
     before = {r.program: r.podcast for r in Tables(spark, tables).newest.collect()}
