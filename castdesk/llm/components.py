@@ -11,10 +11,11 @@ from castdesk.llm.staging import stage
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest reachable node, ``component``, for each ``node`` of links ``a``, ``b``.
 
-    In each round, every component joins its smallest neighbour, and the
-    links are redrawn between the components that remain. Their number at
-    least halves, so few rounds are needed. Links with a null and from a node
-    to itself are ignored.
+    In each round, every component points to its smallest neighbour if that is
+    smaller. The pointers are followed to their ends, in steps of doubling length,
+    so a chain of n components becomes one in about log2(n) steps. Then the links
+    are redrawn between the components that remain. Links with a null and from a
+    node to itself are ignored.
     """
     links = stage(_distinct(links), "links")
     both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -24,10 +25,13 @@ def connected_components(links: DataFrame) -> DataFrame:
         both = links.unionAll(links.select("b", "a"))
         joined = stage(both.groupBy("a").agg(F.min("b").alias("to"))
                        .select("a", F.least("a", "to").alias("to")), "joined")
-        # follow the neighbour's own choice, which is smaller still
-        onward = joined.select(F.col("a").alias("to"), F.col("to").alias("onward"))
-        joined = stage(joined.join(onward, "to").select("a", F.col("onward").alias("to")),
-                       "joined")
+        moving = True
+        while moving:
+            onward = joined.select(F.col("a").alias("to"), F.col("to").alias("onward"))
+            joined = stage(joined.join(onward, "to").select("a", F.col("onward").alias("to"), (
+                F.col("onward") < F.col("to")).alias("moved")), "joined")
+            moving = not joined.filter("moved").isEmpty()
+            joined = joined.drop("moved")
         nodes = stage(nodes.join(joined, nodes["component"] == joined["a"], "left")
                       .select("node", F.coalesce("to", "component").alias("component")), "nodes")
         ends = joined.select(F.col("a").alias("b"), F.col("to").alias("b_to"))

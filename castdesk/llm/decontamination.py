@@ -153,7 +153,7 @@ class BenchmarkMatcher:
             found, numbers = self.automaton.stream(codes[start:end].tolist())
             items |= numbers
             spans += [(start + a, start + b) for a, b in found]
-        return merge_spans(spans), sorted(self.names[n] for n in items)
+        return merge_spans(spans), sorted({self.names[n] for n in items})
 
 
 def benchmark_matchers(benchmark: DataFrame, window: int) -> list[BenchmarkMatcher]:

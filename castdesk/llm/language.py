@@ -36,6 +36,14 @@ _LETTERS = re.compile(r"[^\W\d_]+")
 _WORD_START = "▁"
 
 
+def letter_words(text: str) -> list[str]:
+    """Lower-case runs of letters. Signs such as ½ and ² count as numbers and divide words."""
+    found = _LETTERS.findall(text.lower())
+    if all(map(str.isalpha, found)):
+        return found
+    return "".join(c if c.isalpha() else " " for c in " ".join(found)).split()
+
+
 def read_pieces(path: str | None = None) -> list[str]:
     """Lower-case pieces of letters of the SentencePiece vocabulary at ``path``.
 
@@ -182,9 +190,11 @@ class _Judge:
         self.prior = np.log(model.priors / model.priors.sum())
 
     def languages(self, texts: list[str]) -> list[tuple[str, float]]:
+        if not self.model.languages:
+            return [("und", 0.0)] * len(texts)
         found = []
         for start in range(0, len(texts), BATCH_TEXTS):
-            words = [_LETTERS.findall(t.lower()) for t in texts[start:start + BATCH_TEXTS]]
+            words = [letter_words(t) for t in texts[start:start + BATCH_TEXTS]]
             self._learn({w for own in words for w in own})
             found += [self._language(own) for own in words]
         return found
@@ -199,7 +209,7 @@ class _Judge:
         self.rows[first:first + len(new)] = self.model.forward(new)
 
     def _language(self, words: list[str]) -> tuple[str, float]:
-        if not words or not self.model.languages:
+        if not words:
             return "und", 0.0
         total = self.prior + self.rows[list(map(self.known.__getitem__, words))].sum(axis=0)
         odds = np.exp(total - total.max())

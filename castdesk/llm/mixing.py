@@ -100,13 +100,18 @@ def plan_mix(sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1), total_sha
 def mix_documents(docs: DataFrame, **options) -> DataFrame:
     """The mixed corpus: each document of ``docs`` as often as the mix takes it.
 
-    Documents are matched to the plan by ``doc_id``; rows that repeat an id
-    stand and fall together, as often as the id's first row in the plan.
+    Rows are matched to the plan by id, text and source. Rows that are equal in
+    all three, with an id or without, share the copies planned for them: each takes
+    its equal part rounded down, and a random draw deals out the rest.
     """
-    plan = plan_mix(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")),
-                    **options)
-    copies = (plan.filter(F.col("copies") > 0)
-              .groupBy(F.col("doc_id").alias("_id")).agg(F.min("copies").alias("_copies")))
-    return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .select(*docs.columns))
+    # the draw is made as the rows are read, so a task that runs again repeats it
+    keyed = docs.select(F.xxhash64("doc_id", "text", "source").alias("key"),
+                        F.rand(29).alias("draw"), F.struct("*").alias("row"))
+    plan = plan_mix(keyed.select(F.col("key").alias("doc_id"), "row.source",
+                                 word_count(F.col("row.text")).alias("size")), **options)
+    shares = (plan.groupBy(F.col("doc_id").alias("key"))
+              .agg((F.sum("copies") / F.count(F.lit(1))).alias("share")).filter("share > 0"))
+    copies = F.floor("share") + (F.col("draw") < F.col("share") - F.floor("share")).cast("int")
+    return (keyed.join(shares, "key").withColumn("copies", copies).filter("copies > 0")
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+            .select("row.*"))

@@ -286,11 +286,11 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     documents of their own even if they share an id. Documents without an id are
     compared like all others, and stay only if no near duplicate has an id.
     """
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
-    groups = near_duplicate_groups(keyed.select(F.col("_key").alias("doc_id"), "text"),
+    keyed = docs.select(F.xxhash64("doc_id", "text").alias("_key"), F.struct("*").alias("row"))
+    groups = near_duplicate_groups(keyed.select(F.col("_key").alias("doc_id"), "row.text"),
                                    words, percent)
     least = F.min(F.struct(F.isnull("doc_id"), "doc_id", "_key"))
-    kept = (keyed.select("_key", "doc_id")
+    kept = (keyed.select("_key", "row.doc_id")
             .join(groups.select(F.col("doc_id").alias("_key"), "component_id").distinct(), "_key")
             .groupBy("component_id").agg(least["_key"].alias("_key")).select("_key"))
-    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
+    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select("row.*")

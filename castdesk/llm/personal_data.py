@@ -25,7 +25,8 @@ from castdesk.operators.inference import ship_package
 
 KINDS = ("email", "ip", "card", "phone")
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# a number is tried from its first digit only, so a long one is read once
+_IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _TELLING = re.compile(r"[0-9@]")
@@ -94,7 +95,8 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
     if "@" in text:
         spans += [("email", *m.span()) for m in _emails(text)]
     for m in _IP.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+        parts = [p.lstrip("0") or "0" for p in m[0].split(".")]
+        if all(len(p) <= 3 and int(p) <= 255 for p in parts):
             spans.append(("ip", *m.span()))
     for m in _CARD.finditer(text):
         digits = re.sub(r"[^0-9]", "", m[0]) if m.end() - m.start() >= 13 else ""

@@ -36,8 +36,9 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
     formatted = chat.format_conversations(turns.withColumn("parts", chat.text_parts(F.col("text"))))
     read = formatted.select("conv_id", "formatted", "spans",
                             chat.read_turns(F.col("formatted")).alias("turns"))
-    learnt = F.filter(F.arrays_zip("turns", "spans"), lambda t: t["spans"]["learn"])
-    loss = F.array_join(F.transform(learnt, lambda t: t["turns"]["text"]), "")
+    learnt = F.transform(F.filter("spans", lambda s: s["learn"]), lambda s: chat.unescape(
+        F.col("formatted").substr(s["start"].cast("int") + 1, (s["end"] - s["start"]).cast("int"))))
+    loss = F.array_join(learnt, "")
     whole = F.array_join(F.transform("turns", lambda t: F.concat(
         t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     return read.select(

@@ -44,6 +44,7 @@ NEGATIONS = frozenset("not never isn't aren't wasn't nicht kein keine nie pas ja
 REPORTS = frozenset("said says quoted called wrote claims sagte schrieb dit écrit dijo "
                     "escribió".split())
 _CLAUSE_END = ".!?;\n"
+_FIRST_CLAUSE_END = re.compile(f"[{_CLAUSE_END}]")
 _WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 #: Weight of a threat, and what the other marks do to the weight of a clause's match.
 THREAT_WEIGHT, WITH_TARGET, NEGATED, REPORTED = 6.0, 1.25, 0.25, 0.5
@@ -103,8 +104,8 @@ class Grammar:
             if at < done or (at and text[at - 1].isalpha()):
                 continue
             start = max(max(text.rfind(mark, done, at) for mark in _CLAUSE_END) + 1, done)
-            done = min((end for mark in _CLAUSE_END if (end := text.find(mark, at)) >= 0),
-                       default=len(text))
+            end = _FIRST_CLAUSE_END.search(text, at)
+            done = end.start() if end else len(text)
             total += self.clause_weight(_WORD.findall(text, start, done))
         return total
 

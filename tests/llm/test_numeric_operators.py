@@ -57,6 +57,20 @@ def test_mix_meets_its_targets(spark):
     assert mixing.plan_mix(sizes.limit(0)).count() == 0
 
 
+def test_mixed_rows_without_ids_come_near_their_target(spark):
+    rows = [(i if i % 2 else None, f"w{i} " * 10 if i % 3 else "same text", "ab"[i % 5 == 0], 7)
+            for i in range(3_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, key int")
+    plan = mixing.plan_mix(docs.select("doc_id", "source", mixing.word_count(docs.text).alias("size")))
+    target = {r.source: r.target for r in plan.select("source", "target").distinct().collect()}
+    got = mixing.mix_documents(docs)
+    assert got.columns == docs.columns
+    taken = Counter()
+    for r in got.collect():
+        taken[r.source] += len(r.text.split())
+    assert all(abs(taken[s] - target[s]) < 0.05 * target[s] for s in target)
+
+
 def test_shards_are_contiguous_and_balanced(spark):
     rng = np.random.default_rng(7)
     rows = [(i, "é" * int(rng.integers(0, 200)), "x") for i in range(1_000)]

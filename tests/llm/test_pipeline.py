@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -60,6 +61,19 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert shards.filter("shard is null or shard not between 0 and 15").isEmpty()
 
 
+def test_columns_of_any_name_pass_every_stage(spark, tmp_path):
+    names = ["_id", "_key", "_copy", "_copies", "key", "row", "copies", "draw", "size", "toxicity"]
+    rng = random.Random(12)
+    folder = _tables(spark, tmp_path, {i: _text(rng, 50) for i in range(12)})
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    docs = docs.select("*", *[F.concat("doc_id", F.lit(name)).alias(name) for name in names])
+    for name, apply in corpus_pipeline.STAGES:
+        docs = corpus_pipeline.stage(apply(spark, docs, folder), "test")
+        rows = docs.collect()
+        assert rows, name
+        assert all(r[c] == f"{r.doc_id}{c}" for r in rows for c in names), name
+
+
 @pytest.mark.parametrize("texts", [{}, {1: None, 2: None, 3: ""}])
 def test_tables_without_text(spark, tmp_path, texts):
     folder = _tables(spark, tmp_path, texts)

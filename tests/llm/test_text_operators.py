@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -74,6 +76,16 @@ def test_texts_that_share_an_id_or_have_none_are_judged_by_themselves(spark):
         (1, one), (2, two), (4, None), (5, "")}
 
 
+def test_a_chain_of_a_thousand_nodes_takes_few_steps(spark, monkeypatch):
+    written, write = [], components.stage
+    monkeypatch.setattr(components, "stage",
+                        lambda df, label: written.append(label) or write(df, label))
+    links = spark.range(1, 1_000).selectExpr("id a", "id + 1 b")
+    got = components.connected_components(links)
+    assert got.count() == 1_000 and {r[0] for r in got.select("component").distinct().collect()} == {1}
+    assert written.count("joined") <= 15
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(10, 60)] + [(5, 5), (80, 70)],
                                   "a long, b long")
@@ -122,7 +134,7 @@ def test_contamination_equals_brute_force(spark, monkeypatch, pass_words):
     monkeypatch.setattr(decontamination, "PASS_WORDS", pass_words)
     texts, window = _random_texts(3, 60, 40, "ab"), 6
     items = {1: texts[12], 2: "aa bb", 3: None, 4: "", 5: texts[20], 6: texts[20], 7: "-- !"}
-    benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    benchmark = spark.createDataFrame([*items.items(), *items.items()], "item_id long, text string")
     runs = {}
     for name, text in items.items():
         own = [w.decode() for w in decontamination.words_of(text)]
@@ -213,6 +225,39 @@ def test_personal_data_of_both_kinds(spark):
     assert got[0].spans == got[1].spans == got[5].spans == []
 
 
+def _plain_spans(text):
+    """What the four patterns find, each run over the text as it stands."""
+    spans = [("email", *m.span()) for m in re.finditer(
+        r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
+    spans += [("ip", *m.span()) for m in re.finditer(
+        r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text) if all(int(p) <= 255 for p in m[0].split("."))]
+    for m in re.finditer(r"[0-9]([\x20-]?[0-9])+", text):
+        digits = [int(d) for d in m[0] if d.isdigit()]
+        total = sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(digits[::-1]))
+        if 13 <= len(digits) <= 19 and total % 10 == 0:
+            spans.append(("card", *m.span()))
+    return spans + [("phone", *m.span()) for m in re.finditer(r"\+[0-9][\x20().0-9-]+[0-9]", text)
+                    if 9 <= sum(c.isdigit() for c in m[0]) <= 15]
+
+
+@pytest.mark.parametrize("letters", ["01.", "19.@a+ ", "0123456789 -", "+12() .-", "a.@-é\n1"])
+def test_patterns_equal_plain_regular_expressions(letters):
+    rng = random.Random(letters)
+    for _ in range(400):
+        text = "".join(rng.choices(letters, k=rng.randint(0, 60)))
+        assert personal_data.pattern_spans(text) == _plain_spans(text)
+
+
+def test_long_numbers_are_read_once():
+    start = time.perf_counter()
+    assert personal_data.pattern_spans("7" * 1_000_000) == []
+    assert personal_data.pattern_spans("0" * 5_000 + "1.2.3.4") == [("ip", 0, 5_007)]
+    assert personal_data.pattern_spans("1.2.3." + "9" * 5_000) == []
+    assert toxicity.Grammar({"idiot": 5.0}).weigh(
+        "you idiot. " * 50_000, toxicity.Grammar({"idiot": 5.0}).matcher()) > 0
+    assert time.perf_counter() - start < 10
+
+
 def test_toxicity_reads_clauses(spark):
     grammar = toxicity.Grammar({"idiot": 5.0})
     matcher = grammar.matcher()
@@ -251,6 +296,18 @@ def test_forward_sums_all_segmentations():
     assert np.isfinite(model.forward(["ü" * 5_000])).all()
 
 
+def test_without_known_languages_every_text_is_undetermined(spark):
+    rows = spark.createDataFrame([("some words", None), (None, "en")], "text string, lang string")
+    model = language.learn_languages(rows, language.read_pieces())
+    got = language.identify_language(_docs(spark, ["some words", None]), model).collect()
+    assert [(r.lang_pred, r.lang_score) for r in got] == [("und", 0.0)] * 2
+
+
+def test_number_signs_are_no_letters():
+    assert language.letter_words("½ ² ① 12_") == []
+    assert language.letter_words("Ab x²y Été_3") == ["ab", "x", "y", "été"]
+
+
 def test_languages_are_told_apart(spark):
     rng = random.Random(4)
     sounds = {"xx": ["ka", "to", "mi"], "yy": ["sch", "ung", "ber"]}
