@@ -20,8 +20,10 @@ SHARDS = 16
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the clause grammar, learnt from ``labels``, does not call toxic."""
     grammar = toxicity.learn_grammar(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return toxicity.score_toxicity(docs, grammar).filter(F.col("toxicity") < TOXIC).select(
-        *docs.columns)
+    # the score would replace a column of its name
+    named = docs.withColumnRenamed("toxicity", "_own_toxicity")
+    kept = toxicity.score_toxicity(named, grammar).filter(F.col("toxicity") < TOXIC)
+    return kept.select(*named.columns).toDF(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
