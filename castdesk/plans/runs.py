@@ -501,10 +501,11 @@ def backfill_missing_images(spark: SparkSession, tables_dir: str, backend=None,
     found = t.store.write(run.working("image_batch"), found)
     hits = found.filter(F.col("image") != "")
     stored = t.articles
-    updated = (stored.join(hits.select("podcast", F.col("image").alias("_new")), "podcast", "left")
+    # all rows of an episode are replaced together, so its other rows are kept as they are
+    updated = (stored.join(hits.select("podcast", F.col("image").alias("_new")), "podcast")
                .withColumn("image", F.when(lacks, F.coalesce("_new", "image"))
                            .otherwise(F.col("image"))).select(*stored.columns))
     t.upsert("podcastsummaries", hits.select("podcast", F.lit("image").alias("type"),
                                              F.col("image").alias("text")), ["podcast", "type"])
-    t.overwrite("articles", updated)
+    t.upsert("articles", updated, ["podcast"], check_unique=False)
     return found

@@ -3,9 +3,12 @@
 Plain Parquet cannot ``DELETE`` or overwrite a table that the same job is
 reading.  Each write therefore goes to a new version directory
 ``<root>/<table>/v<NNNNNN>``; a version is visible once Spark has written its
-``_SUCCESS`` marker, and readers take the highest visible version.  A merge
-reads the current version and writes the next one, so a failed job leaves
-the previous version intact and a rerun starts from it again.
+``_SUCCESS`` marker, and readers take the highest visible version.  A failed
+job leaves the previous version intact and a rerun starts from it again.
+
+Tables that are merged by key are dealt into buckets by a hash of the key.  Their
+versions are lists of bucket folders: a merge writes only the buckets that hold
+its keys, and the new version names the old folders of all others.
 
 The store root must be a folder every executor can reach (HDFS, object
 storage, a shared mount).  It comes from the session setting
@@ -23,6 +26,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 STORE_CONF = "castdesk.store.dir"
+# Rows of a bucket, on average, when a table is first dealt into buckets.
+BUCKET_ROWS = 100_000
+# Versions of a merged table whose folders outlast the run that made them.
+KEPT_VERSIONS = 2
+_BUCKET = "castdesk_bucket"
+_LISTED = [_BUCKET, "buckets", "keys", "folder"]
 
 
 def hadoop_fs(spark: SparkSession, path: str):
@@ -88,6 +97,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._made: dict[str, list[str]] = {}
 
     def _versions(self, name: str, unfinished: bool = False) -> list[int]:
         """Numbers of the finished versions, or of all folders."""
@@ -121,7 +131,93 @@ class TableStore:
         versions = self._versions(name)
         if not versions:
             raise FileNotFoundError(f"table {name!r} has no version under {self.root}")
-        return self.spark.read.parquet(self.path(name, versions[-1]))
+        return self._read_version(name, versions[-1])
+
+    def _read_version(self, name: str, version: int) -> DataFrame:
+        rows = self.spark.read.parquet(self.path(name, version))
+        if rows.columns != _LISTED:
+            return rows
+        return self._read_folders(name, [r["folder"] for r in rows.collect()])
+
+    def _read_folders(self, name: str, folders: list[str]) -> DataFrame:
+        return self.spark.read.parquet(*[f"{self.root}/{name}/{f}" for f in sorted(folders)])
+
+    def _buckets(self, name: str, keys: list[str]) -> dict[int, str] | None:
+        """Folder of each bucket by number, if the current version is dealt by ``keys``.
+
+        Buckets without rows have no folder; the number of buckets is under -1.
+        """
+        versions = self._versions(name)
+        rows = self.spark.read.parquet(self.path(name, versions[-1])) if versions else None
+        if rows is None or rows.columns != _LISTED:
+            return None
+        listed = rows.collect()  # one row per bucket
+        if listed[0]["keys"] != ",".join(keys):
+            return None
+        return {r[_BUCKET]: r["folder"] for r in listed} | {-1: listed[0]["buckets"]}
+
+    def upsert(self, name: str, current: DataFrame, batch: DataFrame,
+               keys: list[str]) -> DataFrame:
+        """Merge ``batch`` into ``name`` by ``keys`` (see ``merge_by_key``) as a new version.
+
+        Only the buckets that hold a key of the batch are read and written.  ``current``
+        is the table's content where it is not yet dealt by these keys; then all of it
+        is dealt once.  Folders that this store object made and that none of the last
+        KEPT_VERSIONS versions names are removed.
+        """
+        folders = self._buckets(name, keys)
+        if folders is None:
+            count = 1 + current.count() // BUCKET_ROWS
+            folders, old = {}, current
+        else:
+            count = folders.pop(-1)
+        bucket = F.pmod(F.xxhash64(*keys), F.lit(count)).cast("int")
+        if folders:
+            touched = {r[0] for r in batch.select(bucket).distinct().collect()}
+            old = self._read_folders(name, [f for b, f in folders.items() if b in touched]
+                                     or list(folders.values())[:1])
+            if touched.isdisjoint(folders):
+                old = old.limit(0)
+        version = self.next_version(name)
+        data = f"data/v{version:06d}-{uuid.uuid4().hex[:8]}"
+        merged = merge_by_key(old, batch, keys).withColumn(_BUCKET, bucket)
+        merged.repartition(_BUCKET).write.partitionBy(_BUCKET).parquet(
+            f"{self.root}/{name}/{data}")
+        fs, at = hadoop_fs(self.spark, f"{self.root}/{name}/{data}")
+        written = [status.getPath().getName() for status in fs.listStatus(at)]
+        folders |= {int(w.partition("=")[2]): f"{data}/{w}" for w in written if "=" in w}
+        if not folders:
+            return self.write(name, current.limit(0))
+        listed = [(b, count, ",".join(keys), f) for b, f in sorted(folders.items())]
+        self.spark.createDataFrame(listed, f"{_BUCKET} int, buckets int, keys string, folder string"
+                                   ).coalesce(1).write.parquet(self.path(name, version))
+        self._made.setdefault(name, []).extend(f"{data}/{w}" for w in written if "=" in w)
+        self._remove_superseded(name)
+        return self.read(name)
+
+    def superseded(self, name: str) -> list[str]:
+        """Bucket folders of ``name`` that none of its last KEPT_VERSIONS versions names.
+
+        They may be deleted once no reader of an older version is left.
+        """
+        fs, at = hadoop_fs(self.spark, f"{self.root}/{name}/data")
+        if not fs.exists(at):
+            return []
+        named = set()
+        for version in self._versions(name)[-KEPT_VERSIONS:]:
+            rows = self.spark.read.parquet(self.path(name, version))
+            if rows.columns == _LISTED:
+                named |= {r["folder"] for r in rows.collect()}
+        every = [f"data/{v.getPath().getName()}/{b.getPath().getName()}"
+                 for v in fs.listStatus(at) for b in fs.listStatus(v.getPath()) if b.isDirectory()]
+        return sorted(set(every) - named)
+
+    def _remove_superseded(self, name: str) -> None:
+        made = self._made.get(name, [])
+        for folder in set(self.superseded(name)) & set(made):
+            fs, at = hadoop_fs(self.spark, f"{self.root}/{name}/{folder}")
+            fs.delete(at, True)
+            made.remove(folder)
 
     def read_since(self, name: str, version: int = 1) -> DataFrame:
         """Rows of all finished versions of ``name`` from ``version`` on, for tables kept as a log."""

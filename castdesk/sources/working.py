@@ -3,14 +3,15 @@
 A job reads each table's current version from its store if the store holds
 one, and otherwise from the input tables folder.  Writes always go to the
 store as a new version, so input tables are never modified and a job can
-merge into a table while reading its previous version.
+merge into a table while reading its previous version.  A merge rewrites only
+the buckets of the table that hold its keys.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from castdesk.sources.store import (TableStore, lasting_root, merge_by_key, new_run_root,
+from castdesk.sources.store import (TableStore, lasting_root, new_run_root,
                                     reject_repeated_keys)
 from castdesk.sources.tables import load_table, validate
 
@@ -40,7 +41,7 @@ class WorkingTables:
         """Merge ``batch`` into ``name`` by ``keys`` and persist the new version."""
         if check_unique:
             reject_repeated_keys(batch, keys, name)
-        return self.store.write(name, merge_by_key(self.read(name), batch, keys))
+        return validate(self.store.upsert(name, self.read(name), batch, keys), name)
 
     def overwrite(self, name: str, df: DataFrame) -> DataFrame:
         """Replace ``name`` with ``df`` (as a new version) and return it read back."""
