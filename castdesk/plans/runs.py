@@ -36,6 +36,7 @@ from castdesk.operators.inference import (BATCH_REQUESTS, TEMPERATURE, generate_
                                           stage)
 from castdesk.plans import open_runs
 from castdesk.plans.transcripts import corrected_episodes
+from castdesk.sources.segments import episode_rows
 from castdesk.sources.working import WorkingTables
 
 BACKEND_CONF = "castdesk.model.backend"
@@ -219,7 +220,7 @@ def summarize(run: Run, work: DataFrame) -> EpisodeResults:
     a failed article or headline get no article and stay pending.
     """
     t, s = run.tables, run.settings
-    rows = t.transcripts.join(work.select("podcast"), "podcast", "left_semi")
+    rows = episode_rows(run.spark, t.tables_dir, t.transcripts, work.select("podcast"))
     # Sections and combined summaries feed several later stages; staging them
     # once keeps the transcripts from being assembled and cut again.
     secs = t.store.write(run.working("sections"), tr_ops.split_sections(

@@ -12,7 +12,8 @@ from castdesk.operators import episodes as eps_ops
 from castdesk.operators import transcripts as ops
 from castdesk.plans.sql import (ASSEMBLED_CTE, DONE_CTE, EPISODES_CTE, SECTIONS_CTE,
                                 SEGMENTS_CTE)
-from castdesk.sources.store import TableStore, checkpoint_dir, new_run_root
+from castdesk.sources.segments import episode_rows, input_mark, mark_current, write_segments
+from castdesk.sources.store import TableStore, checkpoint_dir, lasting_root, new_run_root
 from castdesk.sources.tables import Tables
 
 DEFAULT_SINCE = eps_ops.DEFAULT_SINCE
@@ -133,7 +134,7 @@ def episode_segments(spark: SparkSession, tables_dir: str,
     """Current transcript segments of the recent pending episodes."""
     t = Tables(spark, tables_dir)
     keys = eps_ops.recent_pending(t.podcasts, t.articles, since).select("podcast")
-    return ops.current_segments(t.transcripts.join(keys, "podcast", "left_semi"))
+    return ops.current_segments(episode_rows(spark, tables_dir, t.transcripts, keys))
 
 
 EPISODE_SEGMENTS_SQL = f"""
@@ -300,14 +301,19 @@ UNKNOWN_EPISODE, NULL_TEXT, CLEAN = "unknown_episode", "null_text", "clean"
 
 
 def ingest_transcripts(spark: SparkSession, tables_dir: str,
-                       out_dir: str | None = None) -> DataFrame:
+                       out_dir: str | None = None, files: int | None = None) -> DataFrame:
     """Load raw segments into a clean segment table, quarantining the rest.
 
     Checks the input schema, keeps one current row per ``(podcast, id)``
     with its delivery count, and writes every segment once, partitioned by
     ``status`` (``clean``, ``unknown_episode``, ``null_text``) under
     ``<out_dir>/segments``.  Returns the clean partition read back.
+
+    The table is sorted by episode.  With ``castdesk.store.dir`` set and no
+    ``out_dir``, jobs that need only some episodes read them from it, until a
+    transcript file changes.  ``files`` is the number of key ranges it is cut into.
     """
+    mark = input_mark(spark, tables_dir)
     t = Tables(spark, tables_dir)
     current = ops.current_segment_rows(t.transcripts)
     keys = t.podcasts.select("podcast").distinct().withColumn("_known", F.lit(True))
@@ -317,9 +323,10 @@ def ingest_transcripts(spark: SparkSession, tables_dir: str,
     classified = (current.join(keys, "podcast", "left")
                   .select("podcast", "id", "text_en", "ingested_at", "deliveries",
                           status.alias("status")))
-    root = out_dir or new_run_root(spark, "ingest_transcripts")
-    store = TableStore(spark, root)
-    written = store.write_partitioned("segments", classified, "status")
+    store = TableStore(spark, out_dir or lasting_root(spark, tables_dir)
+                       or new_run_root(spark, "ingest_transcripts"))
+    written = write_segments(store, classified, files)
+    mark_current(spark, store, mark)
     return (written.filter(F.col("status") == CLEAN)
             .select("podcast", "id", "text_en", "ingested_at", "deliveries"))
 

@@ -236,11 +236,11 @@ class TableStore:
         df.write.mode("errorifexists").options(**options).parquet(target)
         return self.spark.read.parquet(target)
 
-    def write_partitioned(self, name: str, df: DataFrame, column: str) -> DataFrame:
+    def write_partitioned(self, name: str, df: DataFrame, column: str, **options) -> DataFrame:
         """Like ``write``, with one folder per value of ``column`` so readers
         filtering on it scan only that folder."""
         target = self._next_path(name)
-        df.write.mode("errorifexists").partitionBy(column).parquet(target)
+        df.write.mode("errorifexists").options(**options).partitionBy(column).parquet(target)
         return self.spark.read.parquet(target)
 
 
