@@ -36,6 +36,7 @@ BATCH_REQUESTS = 10_000
 RETRIES, PAUSE = 2, 0.5
 
 REQUEST_KEY = ["podcast", "task", "section_no", "attempt"]
+REQUEST_DIGEST_KEY = ["task", "attempt", "request"]
 # Results carry a digest of the request in place of its text.
 RESULT_SCHEMA = T.StructType([
     T.StructField("podcast", T.StringType()),
@@ -140,11 +141,15 @@ def ship_package(spark) -> None:
 
 
 def _with_known(requests: DataFrame, known: DataFrame | None) -> DataFrame:
-    """Requests with the ``output`` and ``replied_at`` of an equal, answered request."""
+    """Requests with the ``output`` and ``replied_at`` of an equal, answered request.
+
+    Requests are equal by task, attempt and digest, whatever their episode and section
+    number: a section keeps its reply when the sections before it have changed.
+    """
     if known is None:
         return requests.withColumns({"output": F.lit(None).cast("string"),
                                      "replied_at": F.lit(None).cast("timestamp")})
-    key = [*REQUEST_KEY, "request"]
+    key = REQUEST_DIGEST_KEY
     answers = (known.filter(F.col("output").isNotNull()).groupBy(*key)
                .agg(F.max(F.struct("replied_at", "output")).alias("_answer")))
     same = reduce(and_, (requests[c].eqNullSafe(answers[c]) for c in key))
@@ -187,16 +192,18 @@ def _generate(addressed, backend_factory, partitions, concurrency=1, chunk=16,
 def generate_in_batches(requests: DataFrame, store, name: str,
                         backend_factory: Callable[[], object], partitions: int | None = None,
                         batch_requests: int = BATCH_REQUESTS, prompts: Prompts = DEFAULT_PROMPTS,
-                        **options) -> DataFrame:
+                        memory: DataFrame | None = None, **options) -> DataFrame:
     """Like ``generate_text``, with the replies stored after every ``batch_requests`` calls.
 
     The requests are written to ``store`` first and worked off file by file. A
     call with the same ``name``, after a stop, takes the stored replies whose
     requests are unchanged. So it repeats at most the calls of the batch that was
-    stopped.
+    stopped.  ``memory`` holds replies of earlier runs, which are taken in the same way.
     """
     replies = f"{name}_batches"
     known = store.read_since(replies) if store.exists(replies) else None
+    if memory is not None:
+        known = memory if known is None else known.select(*memory.columns).unionByName(memory)
     todo = _addressed(requests, prompts, known)
     n = partitions or int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # an answered request needs no text any more

@@ -32,14 +32,16 @@ from castdesk.operators import images as img_ops
 from castdesk.operators import replies as rep_ops
 from castdesk.operators import transcripts as tr_ops
 from castdesk.operators.backends import extractive_backend
-from castdesk.operators.inference import (BATCH_REQUESTS, TEMPERATURE, generate_in_batches,
-                                          stage)
+from castdesk.operators.inference import (BATCH_REQUESTS, REQUEST_DIGEST_KEY, TEMPERATURE,
+                                          generate_in_batches, stage)
 from castdesk.plans import open_runs
 from castdesk.plans.transcripts import corrected_episodes
 from castdesk.sources.segments import episode_rows
 from castdesk.sources.working import WorkingTables
 
 BACKEND_CONF = "castdesk.model.backend"
+# Table of replies by request digest that outlasts the runs.
+REPLY_MEMORY = "reply_memory"
 
 
 def resolve_backend(spark: SparkSession, backend=None):
@@ -66,6 +68,8 @@ class RunSettings:
     partitions: int | None = None
     concurrency: int = 1
     batch_requests: int = BATCH_REQUESTS
+    # Keep replies beyond the run, and take kept ones for equal requests instead of calling.
+    remember: bool = False
     temperature: float = TEMPERATURE
     prompts: Prompts = field(default_factory=lambda: DEFAULT_PROMPTS)
 
@@ -95,12 +99,30 @@ class Run:
         table = open_runs.replies_table(self.run_id, name)
         self._stages += 1
         out = generate_in_batches(reqs, store, table, self.backend, s.partitions,
-                                  s.batch_requests, concurrency=s.concurrency,
+                                  s.batch_requests, memory=self._memory(),
+                                  concurrency=s.concurrency,
                                   temperature=s.temperature, prompts=s.prompts)
         staged = stage(out, store, table, self._stages << 52)
         self.staged.append(staged)
         return staged
 
+    def _memory(self) -> DataFrame | None:
+        kept = self.settings.remember and self.tables.store.exists(REPLY_MEMORY)
+        return self.tables.store.read(REPLY_MEMORY) if kept else None
+
+    def finish(self) -> None:
+        """Close the run, whose results are stored, and remember its replies if asked to."""
+        store = self.tables.store
+        if self.settings.remember:
+            columns = [*REQUEST_DIGEST_KEY, "replied_at", "output"]
+            every = reduce(DataFrame.unionByName, [out.select(*columns) for out in self.staged])
+            new = (every.filter(F.col("output").isNotNull()).groupBy(*REQUEST_DIGEST_KEY)
+                   .agg(F.max(F.struct("replied_at", "output")).alias("_r"))
+                   .select(*REQUEST_DIGEST_KEY, "_r.*"))
+            old = store.read(REPLY_MEMORY) if store.exists(REPLY_MEMORY) else new.limit(0)
+            store.upsert(REPLY_MEMORY, old, new, REQUEST_DIGEST_KEY)
+        open_runs.finish(store, self.label)
+
     def working(self, name: str) -> str:
         """Name of a working table of this run, so that runs in one store stay apart."""
         return f"working/{self.run_id}/{name}"
@@ -423,7 +445,7 @@ def summarize_recent_episodes(spark: SparkSession, tables_dir: str, backend=None
     if not redo:
         eps = eps_ops.not_done(eps, t.articles)
     batch = store_results(run, summarize(run, _work_with_labels(t, eps)))
-    open_runs.finish(t.store, run.label)
+    run.finish()
     return batch
 
 
@@ -465,7 +487,7 @@ def redo_chosen_episodes(spark: SparkSession, tables_dir: str, backend=None,
         .join(work.select("podcast", F.lit(True).alias("_named")), "podcast", "left")
         .join(condensed.select("podcast", F.lit(True).alias("_text")), "podcast", "left")
         .select("podcast", reason.alias("reason"))))
-    open_runs.finish(t.store, run.label)
+    run.finish()
     return batch
 
 

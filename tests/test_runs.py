@@ -156,6 +156,35 @@ def test_a_stopped_stage_repeats_at_most_one_batch(spark):
     assert [n.split("-")[0] for n in os.listdir(third)] == ["new"]
 
 
+def test_a_redo_with_memory_calls_the_model_for_changed_sections_only(spark):
+    folder = tempfile.mkdtemp(prefix="castdesk-test-memory-")
+    for name in os.listdir(data_dir("sf0.001")):
+        if name != "transcripts.parquet":
+            os.symlink(f"{data_dir('sf0.001')}/{name}", f"{folder}/{name}")
+    old = load_table(spark, data_dir("sf0.001"), "transcripts")
+    old.write.parquet(f"{folder}/transcripts.parquet")
+    pending = transcripts.section_worklist(spark, folder).groupBy("podcast").count()
+    podcast, sections = pending.orderBy(F.desc("count"), "podcast").first()
+    assert sections > 3
+    keys = spark.createDataFrame([(podcast,)], "podcast string")
+    settings, store = runs.RunSettings(remember=True), f"{folder}/store"
+    calls = [tempfile.mkdtemp(prefix="castdesk-test-calls-") for _ in range(3)]
+
+    def redo(at):
+        runs.redo_chosen_episodes(spark, folder, StoppingBackend(calls[at], None), store, keys, settings)
+        return [name.split("-")[0] for name in os.listdir(calls[at])]
+
+    assert redo(0).count("section") == sections
+    assert redo(1) == []
+    # a corrected delivery of the last segment arrives
+    last = old.filter((F.col("podcast") == podcast) & F.col("text_en").isNotNull()).orderBy(
+        F.desc("id"), F.desc("ingested_at")).limit(1)
+    last.withColumn("text_en", F.lit("The harbour bridge closed.")).withColumn(
+        "ingested_at", F.expr("ingested_at + interval 300 days")).write.mode("append").parquet(
+        f"{folder}/transcripts.parquet")
+    assert redo(2).count("section") in (1, 2)
+
+
 class RecoveringBackend:
     """Fails the first two calls of each process, then answers."""
 
