@@ -1,8 +1,10 @@
 """Score toxicity by matching clauses with a weighted finite-state grammar.
 
-Small transducers rewrite a clause's words into marks: insult, threat, target,
-negation and reported speech. Composed, they are one finite-state machine that reads a
-clause word by word and adds up what it says about someone. "You are not an
+A clause is read as the marks of its words. Five small weighted transducers for
+insults, threats, negation, targets and reported speech each pass the marks on: the first two
+pick one word that offends, the others weigh it by what else the clause says.
+Composed, they are one machine, and a clause weighs the sum of all the machine's
+paths, so every offending word counts once. "You are not an
 idiot" and "she said he was an idiot" weigh less than "you idiot"; a threat
 counts only with a target. A document's score is a
 logistic function of the weight of all its clauses and of its length.
@@ -17,6 +19,8 @@ import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache, cached_property
+from itertools import product
 
 import ahocorasick
 import numpy as np
@@ -26,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from castdesk.llm.staging import stage
+from castdesk.llm.transducers import Transducer
 from castdesk.operators.inference import ship_package
 
 #: Labelled documents of either class that are learnt from, at most about.
@@ -52,6 +57,92 @@ THREAT_WEIGHT, WITH_TARGET, NEGATED, REPORTED = 6.0, 1.25, 0.25, 0.5
 NEGATION_REACH = 3
 
 
+#: What a word can do in a clause: one mark of each group, or none.
+_MARKS = [frozenset(marks) - {""} for marks in product(
+    ("", "insult", "threat"), ("", "target"), ("", "negation"), ("", "report"))]
+_NO_MARKS: frozenset[str] = frozenset()
+_GROUPS = {"threat": THREATS, "target": TARGETS, "negation": NEGATIONS, "report": REPORTS}
+_WORD_MARKS = {word: frozenset(mark for mark, words in _GROUPS.items() if word in words)
+               for word in frozenset().union(*_GROUPS.values())}
+#: A mark that the machine puts on the word it picked.
+PICKED = "picked"
+
+
+def insult_picker() -> Transducer:
+    """Picks one insult, or none."""
+    def step(state, marks):
+        stay = [(marks, state, 1.0)]
+        if "insult" in marks and state == "open":
+            return [*stay, (marks | {PICKED}, "done", 1.0)]
+        return stay
+
+    return Transducer.of("open", _MARKS, step, lambda state: 1.0)
+
+
+def threat_picker() -> Transducer:
+    """Picks one threat if no insult is picked; refuses a clause without any pick."""
+    def step(state, marks):
+        if PICKED in marks:
+            return [(marks, "done", 1.0)] if state == "open" else []
+        stay = [(marks, state, 1.0)]
+        if "threat" in marks and state == "open":
+            return [*stay, (marks | {PICKED}, "done", 1.0)]
+        return stay
+
+    return Transducer.of("open", _picked_marks(), step, lambda state: float(state == "done"))
+
+
+def negation_weigher() -> Transducer:
+    """Weakens a picked word that is at most NEGATION_REACH words after a negation."""
+    def step(left, marks):
+        left = NEGATION_REACH + 1 if "negation" in marks else left
+        return [(marks, max(0, left - 1), NEGATED if left and PICKED in marks else 1.0)]
+
+    return Transducer.of(0, _picked_marks(), step, lambda state: 1.0)
+
+
+def target_weigher() -> Transducer:
+    """Strengthens an insult in a clause with a target; drops a threat in one without."""
+    def step(state, marks):
+        kind, target = state
+        if PICKED in marks:
+            kind = "insult" if "insult" in marks else "threat"
+        return [(marks, (kind, target or "target" in marks), 1.0)]
+
+    ends = {("insult", True): WITH_TARGET, ("insult", False): 1.0, ("threat", True): 1.0}
+    return Transducer.of(("", False), _picked_marks(), step, lambda state: ends.get(state, 0.0))
+
+
+def report_weigher() -> Transducer:
+    """Weakens a clause that reports what someone said."""
+    return Transducer.of(
+        False, _picked_marks(), lambda state, marks: [(marks, state or "report" in marks, 1.0)],
+        lambda state: REPORTED if state else 1.0)
+
+
+def _picked_marks() -> list[frozenset[str]]:
+    return _MARKS + [marks | {PICKED} for marks in _MARKS if marks & {"insult", "threat"}]
+
+
+@cache
+def clause_machine() -> Transducer:
+    """The five transducers composed."""
+    return (insult_picker().then(threat_picker()).then(negation_weigher())
+            .then(target_weigher()).then(report_weigher()))
+
+
+@cache
+def _numbered_machine() -> tuple[dict[frozenset[str], list[list[tuple[int, float, bool]]]],
+                                 list[float], int]:
+    """The composed machine with numbered states: steps by marks and state, ends, start."""
+    machine = clause_machine()
+    number = {state: n for n, state in enumerate(dict.fromkeys(s for s, _ in machine.arcs))}
+    steps = {marks: [[(number[after], factor, PICKED in written)
+                      for written, after, factor in machine.arcs[state, marks]]
+                     for state in number] for marks in _MARKS}
+    return steps, [machine.final.get(state, 0.0) for state in number], number[machine.start]
+
+
 @dataclass(frozen=True)
 class Grammar:
     """Insult stems with their weights, and the logistic function of a document.
@@ -71,29 +162,37 @@ class Grammar:
         starts.make_automaton()
         return starts
 
+    @cached_property
+    def _longest(self) -> int:
+        return max(map(len, self.stems), default=0)
+
     def insult(self, word: str) -> float:
         """Weight of the longest stem that ``word`` begins with, or 0."""
-        for end in range(len(word), 2, -1):
+        for end in range(min(len(word), self._longest), 2, -1):
             if (weight := self.stems.get(word[:end])) is not None:
                 return weight
         return 0.0
 
+    def marks(self, word: str) -> tuple[frozenset[str], float]:
+        """What ``word`` can do in a clause, and its weight if it offends."""
+        marks = _WORD_MARKS.get(word, _NO_MARKS)
+        if "threat" in marks:
+            return marks, THREAT_WEIGHT
+        weight = self.insult(word)
+        return (marks | {"insult"} if weight else marks), weight
+
     def clause_weight(self, words: list[str]) -> float:
-        """Run the composed transducers over one clause."""
-        insults, threat, target, reported, negated = 0.0, 0.0, False, False, 0
+        """Sum of the composed machine's paths over one clause."""
+        steps, ends, start = _numbered_machine()
+        live = {start: 1.0}
         for word in words:
-            if word in NEGATIONS:
-                negated = NEGATION_REACH + 1
-            target = target or word in TARGETS
-            reported = reported or word in REPORTS
-            force = NEGATED if negated else 1.0
-            if word in THREATS:
-                threat += THREAT_WEIGHT * force
-            else:
-                insults += self.insult(word) * force
-            negated = max(0, negated - 1)
-        weight = insults * (WITH_TARGET if target else 1.0) + (threat if target else 0.0)
-        return weight * (REPORTED if reported else 1.0)
+            marks, own = self.marks(word)
+            table, after = steps[marks], {}
+            for state, weight in live.items():
+                for to, factor, picked in table[state]:
+                    after[to] = after.get(to, 0.0) + weight * factor * (own if picked else 1.0)
+            live = after
+        return sum(weight * ends[state] for state, weight in live.items())
 
     def weigh(self, text: str | None, matcher: ahocorasick.Automaton) -> float:
         """Weight of all clauses of ``text``."""

@@ -272,6 +272,49 @@ def test_toxicity_reads_clauses(spark):
     assert scores[0] == scores[1] < 0.5 < scores[2]
 
 
+def test_composed_clause_machine_equals_its_parts_in_turn():
+    grammar = toxicity.Grammar({"idiot": 5.0, "moro": 3.0})
+    parts = [toxicity.insult_picker(), toxicity.threat_picker(), toxicity.negation_weigher(),
+             toxicity.target_weigher(), toxicity.report_weigher()]
+    rng = random.Random(8)
+    words = "idiotic moron kill hurt you not never said a b c".split()
+    for _ in range(300):
+        clause = rng.choices(words, k=rng.randint(0, 7))
+        marks, own = zip(*map(grammar.marks, clause), strict=True) if clause else ((), ())
+        tapes = {marks: 1.0}
+        for part in parts:
+            written = Counter()
+            for tape, weight in tapes.items():
+                for after, factor in part.rewrite(tape).items():
+                    written[after] += weight * factor
+            tapes = written
+        assert tapes == pytest.approx(toxicity.clause_machine().rewrite(marks))
+        total = sum(weight * own[[toxicity.PICKED in m for m in tape].index(True)]
+                    for tape, weight in tapes.items())
+        assert grammar.clause_weight(clause) == pytest.approx(total)
+        assert grammar.clause_weight(clause) == pytest.approx(_plain_weight(grammar, clause))
+
+
+def _plain_weight(grammar, clause):
+    """The weight of a clause, stated word by word."""
+    target, total = any(w in toxicity.TARGETS for w in clause), 0.0
+    for at, word in enumerate(clause):
+        near = clause[max(0, at - toxicity.NEGATION_REACH):at + 1]
+        force = toxicity.NEGATED if toxicity.NEGATIONS & set(near) else 1.0
+        if word in toxicity.THREATS:
+            total += toxicity.THREAT_WEIGHT * force * target
+        else:
+            total += grammar.insult(word) * force * (toxicity.WITH_TARGET if target else 1.0)
+    return total * (toxicity.REPORTED if toxicity.REPORTS & set(clause) else 1.0)
+
+
+def test_very_long_words_are_weighed_at_once():
+    grammar = toxicity.Grammar({"idiot": 5.0})
+    start = time.perf_counter()
+    assert grammar.weigh("idiot" + "x" * 3_000_000, grammar.matcher()) == 5.0
+    assert time.perf_counter() - start < 5
+
+
 def test_toxicity_without_labels_keeps_the_built_in_insults(spark):
     docs = _docs(spark, ["a harmless text", None])
     for rows in ([], [(0, 1)], [(0, 0), (1, 1)], [(7, 0), (8, 1), (None, 1), (0, None)]):
