@@ -4,12 +4,14 @@ Queries and vectors are dealt into blocks of bounded size, and each pair of a
 query block with a vector block is one task's work. There, both blocks are
 indexed by cover trees. The search walks the two trees together: a pair of
 nodes is dropped once no vector of the one can reach the worst kth score of the
-queries of the other, judged by the nodes' centres and covering radii. What is
-left is scored exactly. The best k of each block are then merged per query.
+queries of the other, judged by the nodes' centres and covering radii. Inner nodes
+are dropped with all below them. What is left is scored exactly. The best k of each block are then merged per query.
 """
 
 from __future__ import annotations
 
+import heapq
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -82,51 +84,87 @@ class CoverTree:
         return groups
 
 
-def search_block(queries: np.ndarray, own: np.ndarray, vectors: np.ndarray, ids: np.ndarray,
-                 k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Best k of ``vectors`` for each query: query position, id and score.
+class DualTreeSearch:
+    """The best ``k`` of ``vectors`` for each of ``queries``, found by a walk over both trees.
 
     ``own`` holds, for each query, the position of its own row among the
     vectors, or -1. Ties go to the smaller id. Scores are exact integers if the
     vectors hold integers and no score exceeds 2**53.
+
+    The walk starts from the pair of roots and takes the pair with the highest bound
+    next. A pair is dropped, with all pairs below it, if its bound is under the
+    worst kth score of the queries below its query node. Otherwise its wider node is
+    divided. ``dropped`` lists the dropped pairs of a query node and a vector node.
     """
-    left, right = CoverTree(queries), CoverTree(vectors)
-    centres, radii = np.array(right.centres), np.array(right.radii)
-    norms = np.sqrt((centres ** 2).sum(axis=1))
-    best = np.full((len(queries), k), -np.inf)
-    best_id = np.full((len(queries), k), np.iinfo(np.int64).max)
-    for node, below in enumerate(left.children):
-        if below:
-            continue
-        group = left.order[slice(*left.runs[node])]
-        centre, radius = left.centres[node], left.radii[node]
-        norm = float(np.sqrt(centre @ centre))
-        # q.v <= c.d + r|d| + s|c| + rs for q, v within r, s of the centres c, d
-        bounds = centres @ centre + radius * norms + radii * norm + radius * radii
-        bounds += 1e-9 * (norm + radius) * (norms + radii) + 1e-9
-        frontier = [0]
-        while frontier:
-            frontier.sort(key=lambda n: bounds[n])
-            other = frontier.pop()
-            if bounds[other] < best[group, -1].min():
-                break
-            if right.children[other]:
-                frontier += right.children[other]
+
+    def __init__(self, queries: np.ndarray, own: np.ndarray, vectors: np.ndarray,
+                 ids: np.ndarray, k: int):
+        self.queries, self.own, self.vectors, self.ids, self.k = queries, own, vectors, ids, k
+        self.left, self.right = CoverTree(queries), CoverTree(vectors)
+        self.best = np.full((len(queries), k), -np.inf)
+        self.best_id = np.full((len(queries), k), np.iinfo(np.int64).max)
+        self.worst = [-np.inf] * len(self.left.radii)
+        self.parent = {child: node for node, below in enumerate(self.left.children)
+                       for child in below}
+        self.dropped: list[tuple[int, int]] = []
+        self._walk()
+
+    def _bounds(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each pair of nodes, its highest possible score, and whether to divide the query node.
+
+        q.v <= c.d + r|d| + s|c| + rs for q, v within r, s of the centres c, d.
+        """
+        c, d = np.array(self.left.centres), np.array(self.right.centres)
+        r, s = np.array(self.left.radii)[:, None], np.array(self.right.radii)
+        from_c, from_d = np.sqrt((c ** 2).sum(axis=1))[:, None], np.sqrt((d ** 2).sum(axis=1))
+        bounds = c @ d.T + r * from_d + s * from_c + r * s
+        return bounds + 1e-9 * (from_c + r) * (from_d + s) + 1e-9, r * from_d > s * from_c
+
+    def _walk(self) -> None:
+        bounds, wide = self._bounds()
+        pairs = [(-bounds[0, 0], 0, 0)]
+        while pairs:
+            bound, node, other = heapq.heappop(pairs)
+            if -bound < self.worst[node]:
+                self.dropped.append((node, other))
                 continue
-            run = right.order[slice(*right.runs[other])]
-            scores = queries[group] @ vectors[run].T
-            scores[own[group][:, None] == run] = -np.inf
-            rows = np.flatnonzero(scores.max(axis=1) >= best[group, -1])
-            if not len(rows):
+            below, beside = self.left.children[node], self.right.children[other]
+            if below and (wide[node, other] or not beside):
+                new = [(child, other) for child in below]
+            elif beside:
+                new = [(node, child) for child in beside]
+            else:
+                self._score(node, other)
                 continue
-            at = group[rows]
-            scores = np.hstack([best[at], scores[rows]])
-            names = np.hstack([best_id[at], np.broadcast_to(ids[run], (len(rows), len(run)))])
-            top = np.lexsort((names, -scores), axis=1)[:, :k]
-            best[at] = np.take_along_axis(scores, top, axis=1)
-            best_id[at] = np.take_along_axis(names, top, axis=1)
-    query, rank = np.nonzero(np.isfinite(best))
-    return query, best_id[query, rank], best[query, rank]
+            for pair in new:
+                heapq.heappush(pairs, (-bounds[pair], *pair))
+
+    def _score(self, node: int, other: int) -> None:
+        """Compare the queries of a leaf with the vectors of a leaf."""
+        group = self.left.order[slice(*self.left.runs[node])]
+        run = self.right.order[slice(*self.right.runs[other])]
+        scores = self.queries[group] @ self.vectors[run].T
+        scores[self.own[group][:, None] == run] = -np.inf
+        rows = np.flatnonzero(scores.max(axis=1) >= self.best[group, -1])
+        if not len(rows):
+            return
+        at = group[rows]
+        scores = np.hstack([self.best[at], scores[rows]])
+        names = np.hstack([self.best_id[at],
+                           np.broadcast_to(self.ids[run], (len(rows), len(run)))])
+        top = np.lexsort((names, -scores), axis=1)[:, :self.k]
+        self.best[at] = np.take_along_axis(scores, top, axis=1)
+        self.best_id[at] = np.take_along_axis(names, top, axis=1)
+        self.worst[node] = self.best[group, -1].min()
+        while node := self.parent.get(node, 0):
+            self.worst[node] = min(self.worst[child] for child in self.left.children[node])
+        self.worst[0] = min((self.worst[child] for child in self.left.children[0]),
+                            default=self.worst[0])
+
+    def found(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query position, id and score of every match."""
+        query, rank = np.nonzero(np.isfinite(self.best))
+        return query, self.best_id[query, rank], self.best[query, rank]
 
 
 def _search(k: int):
@@ -141,7 +179,7 @@ def _search(k: int):
             places.setdefault(ids[at], []).append(at)
         own = np.array([next((at for at in places.get(i, []) if (vectors[at] == q).all()), -1)
                         for i, q in zip(left["vec_id"], queries, strict=True)])
-        query, found, score = search_block(queries, own, vectors, ids, k)
+        query, found, score = DualTreeSearch(queries, own, vectors, ids, k).found()
         return pd.DataFrame({"query_id": left["vec_id"].to_numpy()[query],
                              "copy": left["copy"].to_numpy()[query],
                              "vec_id": found, "score": score.astype("int64")})

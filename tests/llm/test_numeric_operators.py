@@ -32,6 +32,22 @@ def test_top_k_equals_brute_force(spark, monkeypatch, clusters):
     assert not got
 
 
+def test_pairs_of_inner_nodes_are_dropped_whole():
+    rng = np.random.default_rng(9)
+    centres = rng.normal(0, 500, (8, 6))
+    vectors = (centres[np.arange(8_000) % 8] + rng.normal(0, 5, (8_000, 6))).round()
+    queries, ids = vectors[:1_600], np.arange(8_000)
+    search = topk.DualTreeSearch(queries, ids[:1_600], vectors, ids, 5)
+    inner = [(a, b) for a, b in search.dropped
+             if search.left.children[a] and search.right.children[b]]
+    assert len(inner) >= 8
+    scores = queries @ vectors.T
+    scores[ids[:1_600], ids[:1_600]] = -np.inf
+    best = np.lexsort((np.broadcast_to(ids, scores.shape), -scores), axis=1)[:, :5]
+    query, found, _ = search.found()
+    assert (query == np.repeat(ids[:1_600], 5)).all() and (found == best.ravel()).all()
+
+
 def test_mix_meets_its_targets(spark):
     rng = np.random.default_rng(6)
     rows = [(i, "abcd"[min(3, int(rng.exponential(1)))], int(rng.integers(0, 500)))
