@@ -57,14 +57,13 @@ def assemble(segments: DataFrame, block: int = ASSEMBLY_BLOCK) -> DataFrame:
                  F.sum("_n").alias("segments")))
 
 
-def assemble_current(transcripts: DataFrame, block: int = ASSEMBLY_BLOCK) -> DataFrame:
-    """``assemble(current_segments(transcripts))`` with one shuffle fewer.
+def current_blocks(transcripts: DataFrame, block: int = ASSEMBLY_BLOCK) -> DataFrame:
+    """``(podcast, _blk, _t, _n)``: current texts joined per block of ids, and their number.
 
     The id block is a function of the id, so deduplicating per
     ``(podcast, block, id)`` equals deduplicating per ``(podcast, id)``.  After
     one hash repartition on ``(podcast, block)`` both the deduplication and
-    the block concatenation find their groups in place; only the per-block
-    strings are shuffled again for the final per-episode join.
+    the block concatenation find their groups in place.
     """
     blk = F.floor(F.col("id") / F.lit(block))
     latest = F.max(F.struct("ingested_at", "text_en"))
@@ -72,10 +71,17 @@ def assemble_current(transcripts: DataFrame, block: int = ASSEMBLY_BLOCK) -> Dat
                .repartition("podcast", "_blk")
                .groupBy("podcast", "_blk", "id").agg(latest["text_en"].alias("text_en"))
                .filter(F.col("text_en").isNotNull()))
-    blocks = current.groupBy("podcast", "_blk").agg(
+    return current.groupBy("podcast", "_blk").agg(
         F.expr("listagg(text_en, ' ') WITHIN GROUP (ORDER BY id)").alias("_t"),
         F.count(F.lit(1)).alias("_n"))
-    return (blocks.groupBy("podcast")
+
+
+def assemble_current(transcripts: DataFrame, block: int = ASSEMBLY_BLOCK) -> DataFrame:
+    """``assemble(current_segments(transcripts))`` with one shuffle fewer.
+
+    Only the per-block strings are shuffled again for the final per-episode join.
+    """
+    return (current_blocks(transcripts, block).groupBy("podcast")
             .agg(F.expr("listagg(_t, ' ') WITHIN GROUP (ORDER BY _blk)").alias("transcript"),
                  F.sum("_n").alias("segments")))
 

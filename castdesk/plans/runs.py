@@ -34,6 +34,7 @@ from castdesk.operators import transcripts as tr_ops
 from castdesk.operators.backends import extractive_backend
 from castdesk.operators.inference import (BATCH_REQUESTS, REQUEST_DIGEST_KEY, TEMPERATURE,
                                           generate_in_batches, stage)
+from castdesk.operators.sections import cut_transcripts
 from castdesk.plans import open_runs
 from castdesk.plans.transcripts import corrected_episodes
 from castdesk.sources.segments import episode_rows
@@ -245,8 +246,8 @@ def summarize(run: Run, work: DataFrame) -> EpisodeResults:
     rows = episode_rows(run.spark, t.tables_dir, t.transcripts, work.select("podcast"))
     # Sections and combined summaries feed several later stages; staging them
     # once keeps the transcripts from being assembled and cut again.
-    secs = t.store.write(run.working("sections"), tr_ops.split_sections(
-        tr_ops.assemble_current(rows), s.section_limit, s.summary_total))
+    secs = t.store.write(run.working("sections"), cut_transcripts(
+        rows, s.section_limit, s.summary_total))
     combined = t.store.write(run.working("combined"), condense(run, secs))
     blank = combined.filter(F.col("combined").rlike(r"^\s*$")).select("podcast")
     arts = write_articles(run, combined)
@@ -297,7 +298,7 @@ def summarize_sections(spark: SparkSession, tables_dir: str, backend=None,
                        store_dir: str | None = None) -> DataFrame:
     """Summary of every section of every transcript in about its budget."""
     run = Run(spark, tables_dir, backend, store_dir, label="summarize_sections")
-    secs = tr_ops.split_sections(tr_ops.assemble_current(run.tables.transcripts))
+    secs = cut_transcripts(run.tables.transcripts)
     return section_summaries(run, secs)
 
 
@@ -305,7 +306,7 @@ def condense_transcripts(spark: SparkSession, tables_dir: str, backend=None,
                          store_dir: str | None = None) -> DataFrame:
     """Every transcript shrunk to about 3000 characters of section summaries."""
     run = Run(spark, tables_dir, backend, store_dir, label="condense_transcripts")
-    secs = tr_ops.split_sections(tr_ops.assemble_current(run.tables.transcripts))
+    secs = cut_transcripts(run.tables.transcripts)
     return condense(run, secs)
 
 
@@ -326,7 +327,7 @@ def build_requests(spark: SparkSession, tables_dir: str,
     requests from the staged articles.
     """
     t = WorkingTables(spark, tables_dir, label="build_requests")
-    secs = tr_ops.split_sections(tr_ops.assemble_current(t.transcripts))
+    secs = cut_transcripts(t.transcripts)
     combined = _staged_combined(t)
     arts = _staged_articles(t)
     reqs = (requests(secs.filter(F.col("chars") > 0), "section", "section", budget="budget",

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from castdesk.functions.text import SECTION_LIMIT, episode_label, sections, word_count
 from castdesk.operators import episodes as eps_ops
 from castdesk.operators import transcripts as ops
+from castdesk.operators.sections import cut_transcripts
 from castdesk.plans.sql import (ASSEMBLED_CTE, DONE_CTE, EPISODES_CTE, SECTIONS_CTE,
                                 SEGMENTS_CTE)
 from castdesk.sources.segments import episode_rows, input_mark, mark_current, write_segments
@@ -37,7 +38,7 @@ SELECT podcast, transcript, segments FROM asm
 def split_sections(spark: SparkSession, tables_dir: str,
                    limit: int = SECTION_LIMIT) -> DataFrame:
     """Every assembled transcript cut into sections ending at a full stop."""
-    return (ops.split_sections(_assembled(Tables(spark, tables_dir)), limit)
+    return (cut_transcripts(Tables(spark, tables_dir).transcripts, limit)
             .select("podcast", "section_no", "section", "chars"))
 
 
@@ -67,13 +68,13 @@ def worklist_sections(t: Tables, since: dt.date = DEFAULT_SINCE,
 
     Returns ``(podcast, episode, section_no, section, chars, sections,
     budget)``.  Segments are semi-joined to the work list before assembly,
-    so only pending transcripts are concatenated and cut.
+    so only pending transcripts are cut.
     """
     work = eps_ops.episode_programs(eps_ops.recent_pending(t.podcasts, t.articles, since),
                                     t.programs)
     labels = work.select("podcast", episode_label("name", "podcast").alias("episode"))
     rows = t.transcripts.join(work.select("podcast"), "podcast", "left_semi")
-    cut = ops.split_sections(ops.assemble_current(rows), limit, total)
+    cut = cut_transcripts(rows, limit, total)
     return cut.join(labels, "podcast")
 
 

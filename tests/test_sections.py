@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import random
+
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from castdesk.functions.text import sections, word_count
-from castdesk.operators.transcripts import split_sections
+from castdesk.operators.sections import cut_transcripts
+from castdesk.operators.transcripts import assemble_current, current_blocks, split_sections
 
 CASES = [
     ("", [" "]),
@@ -77,3 +81,35 @@ def test_budget_integer_division(spark):
 def test_word_count_counts_empty_pieces(spark):
     df = spark.createDataFrame([("a  b ",), ("",), ("one",)], "t string")
     assert [r[0] for r in df.select(word_count("t")).collect()] == [4, 1, 1]
+
+
+@pytest.mark.parametrize("block,limit", [(1, 4), (3, 12), (7, 40), (1000, 9)])
+def test_blocks_cut_at_once_equal_the_sequential_rule(spark, block, limit):
+    rng = random.Random(block)
+    rows, texts = [], {}
+    for n in range(60):
+        own = ["".join(rng.choices("ab.  \n\U0001F600", k=rng.randint(0, 14))) + rng.choice(["", "."])
+               for _ in range(rng.randint(1, 30))]
+        name = f"e{n}" if n else None
+        texts[name] = " ".join(["no id.", *own] if n % 9 == 1 else own)
+        rows += [(name, None, "no id.", 5)] * (n % 9 == 1)
+        rows += [(name, i * 2, text, 5) for i, text in enumerate(own)]
+        rows += [(name, 0, "an older text.", 4), (name, 1, None, 5)]
+    transcripts = spark.createDataFrame(rows, "podcast string, id long, text_en string, ingested_at int")
+    got = {}
+    for r in cut_transcripts(transcripts, limit, 3000, block).orderBy("section_no").collect():
+        got.setdefault(r.podcast, []).append(r.section)
+        assert r.section_no == len(got[r.podcast]) and r.chars == len(r.section)
+        assert r.sections == len(sequential(texts[r.podcast], limit))
+        assert r.budget == 3000 // r.sections
+    assert got == {name: sequential(text, limit) for name, text in texts.items()}
+
+
+def test_no_row_holds_a_whole_long_transcript(spark):
+    rows = [("e", i, f"segment number {i}.", 1) for i in range(2_000)]
+    transcripts = spark.createDataFrame(rows, "podcast string, id long, text_en string, ingested_at int")
+    longest = max(len(r._t) for r in current_blocks(transcripts, 100).collect())
+    cut = cut_transcripts(transcripts, 300, block=100)
+    assert longest < 2_500 and max(r.chars for r in cut.collect()) < 330
+    plans = [df._jdf.queryExecution().toString() for df in (cut, assemble_current(transcripts))]
+    assert ["listagg(_t" in plan for plan in plans] == [False, True]
