@@ -156,6 +156,18 @@ def test_a_stopped_stage_repeats_at_most_one_batch(spark):
     assert [n.split("-")[0] for n in os.listdir(third)] == ["new"]
 
 
+def test_the_requests_of_a_batch_spread_over_tasks(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="castdesk-test-spread-"))
+    rows = spark.range(400).selectExpr("concat('p', id) AS podcast", "concat('text', id) AS text")
+    got = generate_in_batches(requests(rows, "headline", "text"), store, "replies",
+                              runs.extractive_backend, partitions=4, batch_requests=200)
+    assert got.count() == 400
+    for version in range(1, store.next_version("replies_batches")):
+        batch = spark.read.parquet(store.path("replies_batches", version))
+        # each task writes a file of its own
+        assert batch.select(F.input_file_name()).distinct().count() == 4
+
+
 def test_a_redo_with_memory_calls_the_model_for_changed_sections_only(spark):
     folder = tempfile.mkdtemp(prefix="castdesk-test-memory-")
     for name in os.listdir(data_dir("sf0.001")):
