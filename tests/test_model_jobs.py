@@ -47,6 +47,11 @@ def test_summarize_sections_matches_brute_force(spark):
         assert got[key] == expected
 
 
+def test_section_summaries_do_not_cut_the_transcripts_again(spark):
+    got = runs.summarize_sections(spark, data_dir("sf0.001"), runs.extractive_backend)
+    assert not [name for name in got.inputFiles() if "transcripts.parquet" in name]
+
+
 def test_condense_joins_summaries_with_spaces(spark):
     tables = data_dir("sf0.001")
     sums = runs.summarize_sections(spark, tables, runs.extractive_backend).collect()
