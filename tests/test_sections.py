@@ -113,3 +113,22 @@ def test_no_row_holds_a_whole_long_transcript(spark):
     assert longest < 2_500 and max(r.chars for r in cut.collect()) < 330
     plans = [df._jdf.queryExecution().toString() for df in (cut, assemble_current(transcripts))]
     assert ["listagg(_t" in plan for plan in plans] == [False, True]
+
+
+def test_block_texts_are_not_shuffled_again_to_be_cut(spark):
+    rows = spark.range(50).selectExpr("concat('p', id % 3) AS podcast", "id", "'One. Two' AS text_en",
+                                      "timestamp '2024-01-01' AS ingested_at")
+    changed = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in changed}
+    try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        plan = cut_transcripts(rows, 10, 100, 8)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    lines = plan.splitlines()
+    join = next(at for at, line in enumerate(lines) if "SortMergeJoin" in line)
+    # from the join down to the joining of segment texts there is no exchange
+    texts = next(at for at, line in enumerate(lines) if at > join and "listagg" in line)
+    assert not [line for line in lines[join:texts] if "Exchange" in line]
