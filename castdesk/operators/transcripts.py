@@ -116,11 +116,12 @@ def comparable_text(col: str | Column) -> Column:
 def segment_prints(segments: DataFrame) -> DataFrame:
     """``(podcast, fingerprint)`` of every different segment with visible text.
 
-    The fingerprint is the SHA-256 digest of the comparable text.
+    The fingerprint is the first half of the SHA-256 digest of the comparable text: 128
+    bits tell all segments apart, and digests make up most of what is shuffled.
     """
     return (segments.select("podcast", comparable_text("text_en").alias("_norm"))
             .filter(F.col("_norm") != "")
-            .select("podcast", F.unhex(F.sha2("_norm", 256)).alias("fingerprint")).distinct())
+            .select("podcast", F.unhex(F.substring(F.sha2("_norm", 256), 1, 32)).alias("fingerprint")).distinct())
 
 
 def rerun_originals(prints: DataFrame, min_share: float = RERUN_SHARE,

@@ -189,3 +189,9 @@ def test_reusable_articles_equal_their_sql(spark):
     assert {r.podcast for r in got.collect()} == {
         "news_2024-03-01", "news_2024-03-09", "talk_2024-05-03"}
     assert_same(got, duck(folder), plans.REUSABLE_ARTICLES_SQL)
+
+
+def test_fingerprints_are_short_and_tell_segments_apart(spark):
+    df = spark.createDataFrame(_episode("show_2024-01-01", WORDS), TRANSCRIPTS)
+    prints = [bytes(r.fingerprint) for r in tr.segment_prints(tr.current_segments(df)).collect()]
+    assert len(set(prints)) == len(WORDS) and {len(p) for p in prints} == {16}
