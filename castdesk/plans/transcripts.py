@@ -281,11 +281,18 @@ GROUP BY podcast
 """
 
 
+# Parts that an episode's segments are dealt into where they only meet one row each.
+EPISODE_PARTS = 16
+
+
 def segments_after_processing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transcript rows that landed after the stopped run began on their episode."""
     t = Tables(spark, tables_dir)
-    start = t.model_replies.groupBy("podcast").agg(F.min("replied_at").alias("_start"))
-    late = (t.transcripts.join(start, "podcast")
+    # the segments of a long episode meet its start in several tasks
+    start = (t.model_replies.groupBy("podcast").agg(F.min("replied_at").alias("_start"))
+             .withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(EPISODE_PARTS - 1)))))
+    part = F.pmod(F.xxhash64("id"), F.lit(EPISODE_PARTS)).cast("int")
+    late = (t.transcripts.withColumn("_part", part).join(start, ["podcast", "_part"])
             .filter(F.col("ingested_at") > F.col("_start")))
     return late.select("podcast", "id", "ingested_at", "text_en").distinct()
 

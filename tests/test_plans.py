@@ -33,3 +33,9 @@ def test_cutoff_is_pushed_to_the_scan(spark):
     scan = [line for line in plan.splitlines() if "podcasts.parquet" in line][0]
     assert "GreaterThan(date,2024-02-16)" in scan
     assert "ReadSchema: struct<podcast:string,program:string,date:date>" in scan
+
+
+def test_late_segments_of_a_long_episode_spread_over_tasks(spark):
+    plan = _plan(transcripts.segments_after_processing(spark, data_dir("sf0.001")))
+    join = next(line for line in plan.splitlines() if "Join" in line)
+    assert "_part" in join
