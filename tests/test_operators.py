@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
 
 from castdesk.functions.text import episode_label, key_date, tokens
 from castdesk.operators import episodes as eps
@@ -133,3 +134,24 @@ def test_progress_and_error_report(spark):
     assert errs == {("e", "section", "timeout"): (1, 1),
                     ("e", "sentiment", "unparseable sentiment"): (1, 0),
                     ("f", "section", "timeout"): (1, 0)}
+
+
+def test_segments_of_many_episodes_spread_a_long_one(spark):
+    segments = spark.range(4_000).selectExpr(
+        "if(id < 3000, 'long', concat('e', id % 50)) AS podcast", "if(id = 7, NULL, id) AS id",
+        "'text' AS text_en", "timestamp '2024-01-01' AS ingested_at")
+    keys = spark.createDataFrame([("long",), ("long",), ("e1",), ("gone",), (None,)], "podcast string")
+    changed = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in changed}
+    try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        wanted = sorted(map(str, segments.filter("podcast IN ('long', 'e1')").collect()))
+        for sent in (1, 100):
+            found = tr.segments_of(segments, keys, sent_keys=sent)
+            assert sorted(map(str, found.collect())) == wanted
+            sizes = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+            assert max(sizes) < 1_800
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
