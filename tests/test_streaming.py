@@ -128,3 +128,27 @@ def test_compaction_replayed_for_the_same_batch_keeps_the_snapshot(spark):
     current = keyed_log.latest(keyed_log.read_log(spark, log_dir, schema, base_dir), ["k"])
     assert _rows(current) == [("a", 2), ("b", 4), ("c", 3)]
     assert keyed_log.base_upto(spark, base_dir) == 1
+
+
+def test_a_long_episode_is_assembled_block_by_block(spark):
+    schema = "podcast string, id bigint, text_en string, ingested_at int, batch_id int"
+    rows = [("long", i, f"t{i}", 5, 0) for i in range(7)]
+    rows += [("long", 3, "late", 4, 1), ("long", 4, "new", 6, 1), ("long", 5, None, 7, 1),
+             ("gone", 1, "x", 5, 0), ("gone", 1, None, 6, 1), ("empty", 9, "", 5, 1)]
+    got = jobs.assembled_log(spark.createDataFrame(rows, schema).repartition(3), block=2)
+    assert _rows(got.select("podcast", F.coalesce("transcript", F.lit("none")), "segments",
+                            "last_ingested_at", "tombstone")) == [
+        ("empty", "", 1, 5, False), ("gone", "none", 0, 6, True),
+        ("long", "t0 t1 t2 t3 new t6", 6, 7, False)]
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression [podcast" in plan and "_blk" in plan.split("RepartitionByExpression")[1].split("]")[0]
+
+
+def test_newest_rows_of_a_log_are_found_without_sorting_them(spark):
+    from castdesk.streaming import keyed_log
+
+    log = spark.createDataFrame([("a", "old", 0), ("a", "new", 2), ("b", "only", 1)],
+                                "k string, v string, batch_id int")
+    newest = keyed_log.latest_rows(log, "k")
+    assert _rows(newest) == [("a", "new"), ("b", "only")]
+    assert "Sort" not in newest._jdf.queryExecution().sparkPlan().toString()
