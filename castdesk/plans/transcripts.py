@@ -73,7 +73,7 @@ def worklist_sections(t: Tables, since: dt.date = DEFAULT_SINCE,
     work = eps_ops.episode_programs(eps_ops.recent_pending(t.podcasts, t.articles, since),
                                     t.programs)
     labels = work.select("podcast", episode_label("name", "podcast").alias("episode"))
-    rows = t.transcripts.join(work.select("podcast"), "podcast", "left_semi")
+    rows = ops.segments_of(t.transcripts, work)
     cut = cut_transcripts(rows, limit, total)
     return cut.join(labels, "podcast")
 
@@ -259,7 +259,7 @@ def corrected_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 def corrected_episodes(t) -> DataFrame:
     """``corrected_segments`` over the tables ``t``."""
     done = eps_ops.done_episodes(t.articles).select("podcast")
-    finished = t.transcripts.join(done, "podcast", "left_semi")
+    finished = ops.segments_of(t.transcripts, done)
     per_id = finished.groupBy("podcast", "id").agg(
         F.min("text_en").alias("_lo"), F.max("text_en").alias("_hi"),
         F.max(F.col("text_en").isNull()).alias("_null"),
@@ -281,17 +281,13 @@ GROUP BY podcast
 """
 
 
-# Parts that an episode's segments are dealt into where they only meet one row each.
-EPISODE_PARTS = 16
-
-
 def segments_after_processing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transcript rows that landed after the stopped run began on their episode."""
     t = Tables(spark, tables_dir)
     # the segments of a long episode meet its start in several tasks
     start = (t.model_replies.groupBy("podcast").agg(F.min("replied_at").alias("_start"))
-             .withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(EPISODE_PARTS - 1)))))
-    part = F.pmod(F.xxhash64("id"), F.lit(EPISODE_PARTS)).cast("int")
+             .withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(ops.EPISODE_PARTS - 1)))))
+    part = F.pmod(F.xxhash64("id"), F.lit(ops.EPISODE_PARTS)).cast("int")
     late = (t.transcripts.withColumn("_part", part).join(start, ["podcast", "_part"])
             .filter(F.col("ingested_at") > F.col("_start")))
     return late.select("podcast", "id", "ingested_at", "text_en").distinct()
