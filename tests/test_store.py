@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from castdesk.sources.store import TableStore, merge_by_key
 from castdesk.sources.working import WorkingTables
@@ -68,6 +69,21 @@ def test_a_small_upsert_writes_one_bucket_and_leaves_old_readers_alone(spark, mo
         (rows | {"p7": change} | {b[0]: b for b in batch}).values())
 
 
+def test_a_large_bucket_is_written_by_several_tasks(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="castdesk-test-store-"))
+    batch = spark.range(0, 20_000, 1, 8).select(
+        F.sha2(F.col("id").cast("string"), 256).alias("podcast"),
+        *[F.col("id").cast("string").alias(c) for c in ("positive", "negative", "neutral")])
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256k")
+    try:
+        merged = store.upsert("t", batch.limit(0), batch, ["podcast"])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert len(_bucket_folders(store, "t")) == 1
+    assert len(merged.inputFiles()) > 2
+    assert _rows(merged) == _rows(batch)
+
+
 def test_repeated_upserts_do_not_grow_the_store(spark):
     store = TableStore(spark, tempfile.mkdtemp(prefix="castdesk-test-store-"))
     current = spark.createDataFrame([("a", "1", "1", "1"), ("b", "2", "2", "2")], SCHEMA)
