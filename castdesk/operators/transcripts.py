Cut episodes of one block where they are joined in split_sections

Symptom: split_sections wrote 3.4 times its input to shuffles and read 5.3 times its input from them.
Evidence: every text was shuffled to be joined into blocks, read again to be cut, and shuffled again to merge sections across blocks. Only episodes longer than one block need the last two steps.
Fix: a scan of keys and ids finds the longer episodes. All others are cut right where their block is joined. The cutting pattern also ran twice on each text, because Spark looked for empty lists first; it now runs once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 576 -> 400 s, shuffle 3.39 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 2.04 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 286 -> 151 MB; at 6 GB of input CPU 2286 -> 1292 s, shuffle 20.48 -> 12.36 GB, spill 0.00 -> 0.00 GB, read 6.07 -> 12.29 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 286 -> 185 MB; with hot keys, at 1 GB of input CPU 529 -> 419 s, shuffle 3.39 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 2.04 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 286 -> 151 MB.

@@ -117,11 +117,15 @@ def split_sections(transcripts: DataFrame, limit: int = tx.SECTION_LIMIT,
 
     ``sections`` is the episode's section count (an empty last section
     included) and ``budget`` is ``total div sections``.  The count comes from
-    the array size before exploding, so no window or shuffle is needed.
+    the array size before exploding, so no window or shuffle is needed.  A NULL
+    transcript has no sections.
     """
-    cut = transcripts.select("podcast", tx.sections("transcript", limit).alias("_s"))
-    return (cut.select("podcast", F.size("_s").cast("int").alias("sections"),
-                       F.posexplode("_s").alias("_pos", "section"))
+    cut = (transcripts.filter(F.col("transcript").isNotNull())
+           .select("podcast", tx.sections("transcript", limit).alias("_s"))
+           .select("podcast", F.size("_s").cast("int").alias("sections"), "_s"))
+    # Every text has a section. Without "outer", Spark would look for empty lists first, and
+    # cut each text twice.
+    return (cut.select("podcast", "sections", F.posexplode_outer("_s").alias("_pos", "section"))
             .select("podcast", (F.col("_pos") + 1).cast("int").alias("section_no"),
                     "section", F.length("section").cast("int").alias("chars"), "sections",
                     F.expr(f"{int(total)} div sections").cast("int").alias("budget")))

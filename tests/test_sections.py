@@ -132,3 +132,25 @@ def test_block_texts_are_not_shuffled_again_to_be_cut(spark):
     # from the join down to the joining of segment texts there is no exchange
     texts = next(at for at, line in enumerate(lines) if at > join and "listagg" in line)
     assert not [line for line in lines[join:texts] if "Exchange" in line]
+
+
+def test_texts_of_an_episode_in_one_block_are_shuffled_once(spark):
+    rows = spark.range(50).selectExpr("concat('p', id % 3) AS podcast", "id", "'One. Two' AS text_en",
+                                      "timestamp '2024-01-01' AS ingested_at")
+    lines = cut_transcripts(rows, 10)._jdf.queryExecution().executedPlan().toString().splitlines()
+    cut = next(at for at, line in enumerate(lines) if "posexplode" in line)
+    texts = next(at for at, line in enumerate(lines) if at > cut and "LeftAnti" in line)
+    assert len([line for line in lines[:texts] if "Exchange hashpartitioning" in line]) == 1
+
+
+def test_many_long_episodes_are_cut_alike(spark, monkeypatch):
+    rows = spark.range(400).selectExpr("nullif(concat('p', id % 7), 'p0') AS podcast", "id * (id % 7) AS id",
+                                       "concat('Text ', id, '.') AS text_en", "timestamp '2024-01-01' AS ingested_at")
+    few = sorted(map(str, cut_transcripts(rows, 30, 500, 600).collect()))
+    monkeypatch.setattr("castdesk.operators.sections.SENT_KEYS", 1)
+    assert few == sorted(map(str, cut_transcripts(rows, 30, 500, 600).collect()))
+
+
+def test_no_transcript_gives_no_section(spark):
+    df = spark.createDataFrame([("e", None), ("f", "")], "podcast string, transcript string")
+    assert [(r.podcast, r.section, r.sections) for r in split_sections(df).collect()] == [("f", " ", 1)]
