Choose episodes where they are cut in model_call_estimate

Symptom: model_call_estimate wrote 1.4 times its input to shuffles, and more once over 50,000 episodes wait for an article.
Evidence: with so many episodes all texts were shuffled to select them, then those selected were shuffled again to be joined. Since episodes of one block are cut apart from longer ones, the first shuffle even ran twice: 5146 MB over 100 copies of the sf0.1 tables, 3328 MB before that.
Fix: cut_transcripts takes the episodes to cut and selects them itself. Short episodes are selected and joined in one shuffle by episode. Model runs use this too.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 519 -> 475 s, shuffle 3.44 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 2.06 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 189 -> 210 MB; at 6 GB of input CPU 1826 -> 1222 s, shuffle 20.84 -> 13.68 GB, spill 0.00 -> 0.00 GB, read 6.15 -> 12.42 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 256 -> 278 MB; with hot keys, at 1 GB of input CPU 523 -> 473 s, shuffle 3.45 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 2.06 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 189 -> 210 MB.

@@ -23,15 +23,20 @@ SENT_KEYS = 50_000
 EPISODE_PARTS = 16
 
 
-def segments_of(transcripts: DataFrame, keys: DataFrame, sent_keys: int = SENT_KEYS) -> DataFrame:
+def segments_of(transcripts: DataFrame, keys: DataFrame, sent_keys: int = SENT_KEYS,
+                short: bool = False) -> DataFrame:
     """Segment rows of the episodes in ``keys`` (column ``podcast``).
 
     Many keys meet the segments by episode and part, so no task gets all of a long
-    episode. Only the keys are held in memory; the texts pass by unsorted.
+    episode. Where all episodes are known to be ``short``, they meet by episode, so
+    that what follows finds each episode in one task. Only the keys are held in memory;
+    the texts pass by unsorted.
     """
     keys = keys.select("podcast").distinct()
     if keys.limit(sent_keys + 1).count() <= sent_keys:
         return transcripts.join(F.broadcast(keys), "podcast", "left_semi")
+    if short:
+        return transcripts.join(keys.hint("shuffle_hash"), "podcast", "left_semi")
     parts = keys.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(EPISODE_PARTS - 1))))
     part = F.pmod(F.xxhash64("id"), F.lit(EPISODE_PARTS)).cast("int")
     return (transcripts.withColumn("_part", part)
@@ -82,18 +87,20 @@ def id_block(block: int = ASSEMBLY_BLOCK) -> Column:
     return F.coalesce(F.floor(F.col("id") / F.lit(block)), F.lit(-1 << 63))
 
 
-def current_blocks(transcripts: DataFrame, block: int = ASSEMBLY_BLOCK) -> DataFrame:
+def current_blocks(transcripts: DataFrame, block: int = ASSEMBLY_BLOCK, short: bool = False) -> DataFrame:
     """``(podcast, _blk, _t, _n)``: current texts joined per block of ids, and their number.
 
     The id block is a function of the id, so deduplicating per
     ``(podcast, block, id)`` equals deduplicating per ``(podcast, id)``.  After
     one hash repartition on ``(podcast, block)`` both the deduplication and
-    the block concatenation find their groups in place.  Segments without an id
-    have a block of their own before all others.
+    the block concatenation find their groups in place.  ``short`` episodes, which
+    have few blocks, are dealt whole.  Segments without an id have a block of their own
+    before all others.
     """
+    dealt_by = ["podcast"] if short else ["podcast", "_blk"]
     latest = F.max(F.struct("ingested_at", "text_en"))
     current = (transcripts.withColumn("_blk", id_block(block))
-               .repartition("podcast", "_blk")
+               .repartition(*dealt_by)
                .groupBy("podcast", "_blk", "id").agg(latest["text_en"].alias("text_en"))
                .filter(F.col("text_en").isNotNull()))
     return current.groupBy("podcast", "_blk").agg(

@@ -73,8 +73,7 @@ def worklist_sections(t: Tables, since: dt.date = DEFAULT_SINCE,
     work = eps_ops.episode_programs(eps_ops.recent_pending(t.podcasts, t.articles, since),
                                     t.programs)
     labels = work.select("podcast", episode_label("name", "podcast").alias("episode"))
-    rows = ops.segments_of(t.transcripts, work)
-    cut = cut_transcripts(rows, limit, total)
+    cut = cut_transcripts(t.transcripts, limit, total, episodes=work)
     return cut.join(labels, "podcast")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from functools import partial
 
 import pytest
 from hypothesis import given, settings
@@ -10,7 +11,8 @@ from hypothesis import strategies as st
 
 from castdesk.functions.text import sections, word_count
 from castdesk.operators.sections import cut_transcripts
-from castdesk.operators.transcripts import assemble_current, current_blocks, split_sections
+from castdesk.operators.transcripts import (assemble_current, current_blocks, segments_of,
+                                            split_sections)
 
 CASES = [
     ("", [" "]),
@@ -154,3 +156,20 @@ def test_many_long_episodes_are_cut_alike(spark, monkeypatch):
 def test_no_transcript_gives_no_section(spark):
     df = spark.createDataFrame([("e", None), ("f", "")], "podcast string, transcript string")
     assert [(r.podcast, r.section, r.sections) for r in split_sections(df).collect()] == [("f", " ", 1)]
+
+
+def test_texts_of_many_chosen_short_episodes_are_shuffled_once(spark, monkeypatch):
+    rows = spark.range(900).selectExpr(
+        "nullif(concat('p', id % 9), 'p0') AS podcast", "if(id % 9 = 1, id, id div 9) AS id",
+        "concat('Text ', id, '.') AS text_en", "timestamp '2024-01-01' AS ingested_at")
+    keys = spark.createDataFrame([("p1",), ("p2",), ("p2",), ("p3",), ("gone",), (None,)], "podcast string")
+    want = sorted(map(str, cut_transcripts(segments_of(rows, keys), 30, 500, 200).collect()))
+    assert {row.split("'")[1] for row in want} == {"p1", "p2", "p3"}
+    for sent in (100, 1):
+        monkeypatch.setattr("castdesk.operators.sections.segments_of", partial(segments_of, sent_keys=sent))
+        found = cut_transcripts(rows, 30, 500, 200, keys)
+        assert sorted(map(str, found.collect())) == want
+    lines = cut_transcripts(rows, 30, 500, 200, keys)._jdf.queryExecution().executedPlan().toString().splitlines()
+    cut = next(at for at, line in enumerate(lines) if "posexplode" in line)
+    texts = next(at for at, line in enumerate(lines) if at > cut and "LeftAnti" in line)
+    assert len([line for line in lines[:texts] if "Exchange hashpartitioning" in line]) == 1
